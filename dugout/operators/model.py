@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import features, tree
+from dugout.operators import tree
 from dugout.sources.sinks import write_table
 
 
@@ -52,19 +52,13 @@ def fit_outcome_model(
     max_depth: int = 5,
     min_leaf: int = 10,
 ) -> OutcomeModel:
-    """Weigh classes by ``scheme`` on ``train`` and grow the tree over ``vocab``.
+    """Grow the tree over ``vocab`` with rows weighted by class under ``scheme``.
 
-    The class table is a handful of rows, collected to pass its weights to
-    the tree as constants.
+    The vocabulary is kept in memory for the fit and for reporting its size.
     """
-    weights = {
-        int(r["label"]): float(r["weight"])
-        for r in features.class_weight_table(features.class_priors(train), scheme).collect()
-    }
     vocab = vocab.persist()
-    size = vocab.count()
-    fitted = tree.fit_tree(train, vocab, weights, max_depth=max_depth, min_leaf=min_leaf)
-    return OutcomeModel(vocab, fitted, int(size))
+    fitted = tree.fit_tree(train, vocab, scheme, max_depth=max_depth, min_leaf=min_leaf)
+    return OutcomeModel(vocab, fitted, int(vocab.count()))
 
 
 def tree_rules(model: OutcomeModel, scored: DataFrame) -> DataFrame:

@@ -206,65 +206,138 @@ class DecisionTree:
         return cls(nodes, params)
 
 
-def _global_next_values(stats: DataFrame, n_rows: int) -> DataFrame:
-    """For every token and count value ``a`` seen in training, the next larger value.
+def class_weights_for(n0: int, n1: int, scheme: str) -> dict[int, float]:
+    """Per-class row weights from the training class counts.
 
-    Values are the distinct counts over all training rows, with 0 for tokens
-    some row lacks. A split between ``a`` and the next value reports their
-    midpoint, as Spark ML places its thresholds.
+    ``prior``: each class's own share (the majority weighs more);
+    ``balanced``: the other class's share (1 when one class is absent);
+    ``none``: 1 for every row.
     """
-    present = stats.groupBy("token", "cnt").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("token").orderBy("cnt")
-    positive = present.select("token", F.col("cnt").alias("a"), F.lead("cnt").over(w).alias("next"))
-    zero = present.groupBy("token").agg(
-        F.min("cnt").alias("next"), F.sum("n").alias("n_present")
-    ).where(F.col("n_present") < F.lit(n_rows)).select("token", F.lit(0).alias("a"), "next")
-    return positive.where(F.col("next").isNotNull()).unionByName(zero)
+    n = n0 + n1
+    if scheme == "none" or n == 0:
+        return {0: 1.0, 1: 1.0}
+    share = {0: n0 / n, 1: n1 / n}
+    if scheme == "prior":
+        return share
+    if scheme == "balanced":
+        if n0 == 0 or n1 == 0:
+            return {0: 1.0, 1: 1.0}
+        return {0: 1.0 - share[0], 1: 1.0 - share[1]}
+    raise ValueError(f"unknown weight scheme {scheme!r}")
+
+
+def _level_stats(rows: DataFrame, tree_so_far: DecisionTree, open_ids: list[int], max_count: int) -> DataFrame:
+    """Per open node and token: rows holding the token ``c`` times, per class, for c = 1..max_count.
+
+    Grouping by ``(node, token)`` with one conditional count per (count
+    value, class) is a fixed-width hash aggregation with a map-side partial
+    step; hot tokens are combined inside each task before the shuffle.
+    """
+    routed = rows.select("label", tree_so_far.route("tokens").alias("node"), "tokens")
+    exploded = routed.where(F.col("node").isin(open_ids)).select(
+        "node", "label", F.explode(counted_tokens("tokens")).alias("tc")
+    )
+    cnt, label = F.col("tc.cnt"), F.col("label")
+    sums = [
+        F.count_if((cnt == c) & (label == y)).alias(f"c{c}_{y}")
+        for c in range(1, max_count + 1)
+        for y in (0, 1)
+    ]
+    return exploded.groupBy("node", F.col("tc.token").alias("token")).agg(*sums)
+
+
+def _candidates(stats: DataFrame, nodes: Mapping[int, TreeNode], open_ids: list[int], params: TreeParams, max_count: int) -> DataFrame:
+    """Every allowed split ``count >= v`` of every open node and token, with its gain.
+
+    ``a`` is the largest count below ``v`` present at the node, so the split
+    sends counts up to ``a`` left; only values present at the node are
+    candidates, one per distinct partition. The arithmetic is staged over
+    successive projections so every intermediate is computed once.
+    """
+    w0, w1 = params.class_weights.get(0, 1.0), params.class_weights.get(1, 1.0)
+    node = F.col("node")
+    n0_expr = n1_expr = None
+    for k in open_ids:
+        n0_expr = (F.when(node == k, F.lit(nodes[k].n0)) if n0_expr is None else n0_expr.when(node == k, F.lit(nodes[k].n0)))
+        n1_expr = (F.when(node == k, F.lit(nodes[k].n1)) if n1_expr is None else n1_expr.when(node == k, F.lit(nodes[k].n1)))
+    counts = [F.col(f"c{c}_{y}") for c in range(1, max_count + 1) for y in (0, 1)]
+    with_totals = stats.select(
+        "node", "token", "idx", *counts, n0_expr.cast("bigint").alias("n0"), n1_expr.cast("bigint").alias("n1")
+    )
+    holding = sum((F.col(f"c{c}_0") + F.col(f"c{c}_1") for c in range(1, max_count + 1)), F.lit(0))
+    present = [(F.col("n0") + F.col("n1") - holding) > 0] + [
+        (F.col(f"c{c}_0") + F.col(f"c{c}_1")) > 0 for c in range(1, max_count + 1)
+    ]
+    options = []
+    for v in range(1, max_count + 1):
+        r0 = sum((F.col(f"c{c}_0") for c in range(v, max_count + 1)), F.lit(0))
+        r1 = sum((F.col(f"c{c}_1") for c in range(v, max_count + 1)), F.lit(0))
+        below = None
+        for c in range(v - 1, -1, -1):
+            below = F.when(present[c], F.lit(c)) if below is None else below.when(present[c], F.lit(c))
+        options.append(
+            F.when(
+                present[v] & below.isNotNull(),
+                F.struct(F.lit(v).alias("v"), below.alias("a"), r0.alias("r0"), r1.alias("r1")),
+            )
+        )
+    split = (
+        with_totals.select("node", "token", "idx", "n0", "n1", F.explode(F.array(*options)).alias("s"))
+        .where(F.col("s").isNotNull())
+        .select("node", "token", "idx", "n0", "n1", "s.v", "s.a", "s.r0", "s.r1")
+        .withColumn("l0", F.col("n0") - F.col("r0"))
+        .withColumn("l1", F.col("n1") - F.col("r1"))
+        .where(
+            (F.col("l0") + F.col("l1") >= params.min_leaf) & (F.col("r0") + F.col("r1") >= params.min_leaf)
+        )
+    )
+    lw0, lw1 = F.col("l0") * F.lit(w0), F.col("l1") * F.lit(w1)
+    rw0, rw1 = F.col("r0") * F.lit(w0), F.col("r1") * F.lit(w1)
+    pw0, pw1 = F.col("n0") * F.lit(w0), F.col("n1") * F.lit(w1)
+    total = pw0 + pw1
+    gain = _gini(pw0, pw1) - ((lw0 + lw1) / total) * _gini(lw0, lw1) - ((rw0 + rw1) / total) * _gini(rw0, rw1)
+    return split.select("node", "token", "idx", "v", "a", "l0", "l1", "r0", "r1", gain.alias("gain")).where(
+        F.col("gain") >= F.lit(params.min_info_gain)
+    )
 
 
 def fit_tree(
     train: DataFrame,
     vocab: DataFrame,
-    class_weights: Mapping[int, float],
+    scheme: str = "prior",
     max_depth: int = 5,
     min_leaf: int = 10,
     min_info_gain: float = 0.0,
     tokens: str = "tokens",
     label: str = "label",
+    class_weights: Mapping[int, float] | None = None,
 ) -> DecisionTree:
     """Grow a weighted binary tree on ``train`` (``label`` 0/1 and a token bag).
 
     Only tokens of ``vocab`` (``token, idx``) are features; others are
-    ignored. ``class_weights`` maps each label to the weight of its rows.
+    ignored. Rows weigh by their class under ``scheme`` (see
+    ``class_weights_for``) unless ``class_weights`` gives the weights.
     """
-    params = TreeParams(max_depth, min_leaf, min_info_gain, {int(k): float(v) for k, v in class_weights.items()})
-    w0, w1 = params.class_weights.get(0, 1.0), params.class_weights.get(1, 1.0)
     rows = train.select(F.col(label).cast("int").alias("label"), F.col(tokens).alias("tokens")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    vocab_ids = broadcast_if_small(vocab.select("token", "idx")).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab_ids = broadcast_if_small(vocab.select("token", "idx"))
     try:
         root = rows.agg(
-            F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")
+            F.count_if(F.col("label") == 0).alias("n0"),
+            F.count_if(F.col("label") == 1).alias("n1"),
+            F.max(F.array_max(F.transform(counted_tokens("tokens"), lambda x: x["cnt"]))).alias("k"),
         ).first()
-        nodes: dict[int, TreeNode] = {1: TreeNode(1, 0, int(root["n0"]), int(root["n1"]), w0, w1)}
-        n_rows = nodes[1].n_rows
-
-        def node_stats(tree_so_far: DecisionTree, open_ids: list[int]) -> DataFrame:
-            routed = rows.select("label", tree_so_far.route("tokens").alias("node"), "tokens")
-            return (
-                routed.where(F.col("node").isin(open_ids))
-                .select("node", "label", F.explode(counted_tokens("tokens")).alias("tc"))
-                .groupBy("node", F.col("tc.token").alias("token"), F.col("tc.cnt").alias("cnt"))
-                .agg(
-                    F.count_if(F.col("label") == 0).alias("n0"),
-                    F.count_if(F.col("label") == 1).alias("n1"),
-                )
-                .withColumn("n", F.col("n0") + F.col("n1"))
-                .join(vocab_ids, "token")
-            )
-
-        next_values = None
+        n0, n1, max_count = int(root["n0"]), int(root["n1"]), int(root["k"] or 1)
+        weights = (
+            {int(k): float(v) for k, v in class_weights.items()}
+            if class_weights is not None
+            else class_weights_for(n0, n1, scheme)
+        )
+        params = TreeParams(max_depth, min_leaf, min_info_gain, weights)
+        w0, w1 = weights.get(0, 1.0), weights.get(1, 1.0)
+        nodes: dict[int, TreeNode] = {1: TreeNode(1, 0, n0, n1, w0, w1)}
+        root_stats = None
         open_ids = [1]
         depth = 0
         while open_ids and depth < max_depth:
@@ -273,97 +346,54 @@ def fit_tree(
             ]
             if not splittable:
                 break
-            stats = node_stats(DecisionTree(nodes, params), splittable)
-            if next_values is None:
-                next_values = _global_next_values(
-                    node_stats(DecisionTree(nodes, params), [1]), n_rows
-                ).persist(StorageLevel.MEMORY_AND_DISK)
-            best = _best_splits(stats, next_values, nodes, splittable, params)
+            stats = _level_stats(rows, DecisionTree(nodes, params), splittable, max_count).join(vocab_ids, "token")
+            if root_stats is None:
+                # Count values seen anywhere in training: the root's statistics.
+                root_stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+                stats = root_stats
+            cands = _candidates(stats, nodes, splittable, params, max_count)
+            pick = Window.partitionBy("node").orderBy(F.desc("gain"), F.asc("idx"), F.asc("a"))
+            best = cands.withColumn("rank", F.row_number().over(pick)).where("rank = 1").collect()
+            chosen = [r for r in best if r["gain"] > 0.0]
+            thresholds = _thresholds(root_stats, [(r["token"], int(r["a"])) for r in chosen], n0 + n1, max_count)
             children = []
-            for r in best:
+            for r in chosen:
                 k = int(r["node"])
-                if r["gain"] is None or r["gain"] <= 0.0:
-                    continue
                 parent = nodes[k]
                 parent.is_leaf = False
-                parent.token, parent.idx, parent.threshold = r["token"], int(r["idx"]), float(r["threshold"])
+                parent.token, parent.idx = r["token"], int(r["idx"])
+                parent.threshold = thresholds[(r["token"], int(r["a"]))]
                 nodes[2 * k] = TreeNode(2 * k, depth + 1, int(r["l0"]), int(r["l1"]), w0, w1)
                 nodes[2 * k + 1] = TreeNode(2 * k + 1, depth + 1, int(r["r0"]), int(r["r1"]), w0, w1)
                 children += [2 * k, 2 * k + 1]
             open_ids = children
             depth += 1
-        if next_values is not None:
-            next_values.unpersist()
+        if root_stats is not None:
+            root_stats.unpersist()
     finally:
         rows.unpersist()
-        vocab_ids.unpersist()
     return DecisionTree(_prune(nodes), params)
 
 
-def _best_splits(
-    stats: DataFrame,
-    next_values: DataFrame,
-    nodes: Mapping[int, TreeNode],
-    open_ids: list[int],
-    params: TreeParams,
-) -> list:
-    """The best allowed split of every open node, with both children's class counts."""
-    w0, w1 = params.class_weights.get(0, 1.0), params.class_weights.get(1, 1.0)
-
-    def per_node(value) -> Column:
-        expr = None
-        for k in open_ids:
-            v = F.lit(value(nodes[k]))
-            expr = F.when(F.col("node") == k, v) if expr is None else expr.when(F.col("node") == k, v)
-        return expr
-
-    right = Window.partitionBy("node", "token").orderBy(F.desc("cnt")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    prev = Window.partitionBy("node", "token").orderBy("cnt")
-    cand = (
-        stats.select(
-            "node",
-            "token",
-            "idx",
-            "cnt",
-            F.sum("n0").over(right).alias("r0"),
-            F.sum("n1").over(right).alias("r1"),
-            F.coalesce(F.lag("cnt").over(prev), F.lit(0)).alias("a"),
-        )
-        .withColumn("l0", per_node(lambda n: n.n0).cast("bigint") - F.col("r0"))
-        .withColumn("l1", per_node(lambda n: n.n1).cast("bigint") - F.col("r1"))
-        .where(
-            (F.col("l0") + F.col("l1") >= params.min_leaf)
-            & (F.col("r0") + F.col("r1") >= params.min_leaf)
-        )
-        .join(next_values, ["token", "a"])
-    )
-    lw0, lw1 = F.col("l0") * F.lit(w0), F.col("l1") * F.lit(w1)
-    rw0, rw1 = F.col("r0") * F.lit(w0), F.col("r1") * F.lit(w1)
-    pw0 = per_node(lambda n: n.n0 * w0).cast("double")
-    pw1 = per_node(lambda n: n.n1 * w1).cast("double")
-    total = pw0 + pw1
-    gain = (
-        _gini(pw0, pw1)
-        - ((lw0 + lw1) / total) * _gini(lw0, lw1)
-        - ((rw0 + rw1) / total) * _gini(rw0, rw1)
-    )
-    scored = cand.select(
-        "node",
-        "token",
-        "idx",
-        ((F.col("a") + F.col("next")) / F.lit(2.0)).alias("threshold"),
-        "l0",
-        "l1",
-        "r0",
-        "r1",
-        gain.alias("gain"),
-    ).where(F.col("gain") >= F.lit(params.min_info_gain))
-    pick = Window.partitionBy("node").orderBy(F.desc("gain"), F.asc("idx"), F.asc("threshold"))
-    return (
-        scored.withColumn("rank", F.row_number().over(pick)).where(F.col("rank") == 1).drop("rank").collect()
-    )
+def _thresholds(root_stats: DataFrame, wanted: list[tuple[str, int]], n_rows: int, max_count: int) -> dict:
+    """Spark ML's threshold for splitting after count ``a`` of a token: the midpoint
+    of ``a`` and the next count value seen in the training rows."""
+    if not wanted:
+        return {}
+    tokens = sorted({t for t, _ in wanted})
+    rows = root_stats.where(F.col("token").isin(tokens)).collect()
+    seen: dict[str, set[int]] = {}
+    for r in rows:
+        values = {c for c in range(1, max_count + 1) if r[f"c{c}_0"] + r[f"c{c}_1"] > 0}
+        holding = sum(r[f"c{c}_0"] + r[f"c{c}_1"] for c in range(1, max_count + 1))
+        if holding < n_rows:
+            values.add(0)
+        seen[r["token"]] = values
+    out = {}
+    for token, a in wanted:
+        nxt = min(v for v in seen[token] if v > a)
+        out[(token, a)] = (a + nxt) / 2.0
+    return out
 
 
 def _prune(nodes: dict[int, TreeNode]) -> dict[int, TreeNode]:
@@ -383,3 +413,45 @@ def _prune(nodes: dict[int, TreeNode]) -> dict[int, TreeNode]:
 
     visit(1)
     return nodes
+
+
+def presence_split_gains(
+    train: DataFrame,
+    vocab: DataFrame,
+    class_weights: Mapping[int, float],
+    min_leaf: int = 10,
+    tokens: str = "tokens",
+    label: str = "label",
+) -> DataFrame:
+    """Weighted Gini gain of splitting all training rows on each token's presence.
+
+    One row per vocabulary token with at least ``min_leaf`` rows on each
+    side: ``token, n_present, n_absent, gain``. This is the choice the tree
+    makes at its root when no token repeats within a bag.
+    """
+    w0, w1 = float(class_weights.get(0, 1.0)), float(class_weights.get(1, 1.0))
+    rows = train.select(F.col(label).cast("int").alias("label"), F.col(tokens).alias("tokens"))
+    totals = rows.agg(
+        F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")
+    ).first()
+    n0, n1 = int(totals["n0"]), int(totals["n1"])
+    known = broadcast_if_small(vocab.select("token"))
+    present = (
+        rows.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+        .join(known, "token")
+        .groupBy("token")
+        .agg(F.count_if(F.col("label") == 0).alias("p0"), F.count_if(F.col("label") == 1).alias("p1"))
+    )
+    pw0, pw1 = F.col("p0") * F.lit(w0), F.col("p1") * F.lit(w1)
+    aw0, aw1 = (F.lit(n0) - F.col("p0")) * F.lit(w0), (F.lit(n1) - F.col("p1")) * F.lit(w1)
+    tw0, tw1 = F.lit(n0 * w0), F.lit(n1 * w1)
+    total = tw0 + tw1
+    gain = _gini(tw0, tw1) - ((aw0 + aw1) / total) * _gini(aw0, aw1) - ((pw0 + pw1) / total) * _gini(pw0, pw1)
+    n_present = F.col("p0") + F.col("p1")
+    n_absent = F.lit(n0 + n1) - n_present
+    return present.select(
+        "token",
+        n_present.cast("bigint").alias("n_present"),
+        n_absent.cast("bigint").alias("n_absent"),
+        gain.cast("double").alias("gain"),
+    ).where((F.col("n_present") >= min_leaf) & (F.col("n_absent") >= min_leaf))
