@@ -1,7 +1,9 @@
 """Column expressions over delivered game-log lines.
 
-Everything here is a built-in Spark SQL expression, so it runs inside
-whole-stage code generation with no Python in the data path.
+Everything here is a built-in Spark SQL expression, so it runs in the JVM
+with no Python in the data path. Trimming and key cleaning use ``btrim`` and
+``translate`` rather than regular expressions, since they run on every
+needed field of every line.
 """
 
 from __future__ import annotations
@@ -11,11 +13,9 @@ from pyspark.sql import functions as F
 
 from dugout import layout
 
-# Java regular expressions used on field texts.
-_TRAILING_CR = r"\r\z"
-_EDGE_SPACE = r"^\s+|\s+$"
-_QUOTES_AND_SPACE = r"[\"\s]"
-_ENCLOSED = r'^"(.*)"$'
+# White-space characters trimmed from field texts: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 _DIGITS = r"^[0-9]+$"
 
 
@@ -25,7 +25,8 @@ def col_of(c: Column | str) -> Column:
 
 def strip_cr(value: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(col_of(value), _TRAILING_CR, "")
+    v = col_of(value)
+    return F.when(v.endswith("\r"), F.substring(v, F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def split_line(value: Column | str) -> Column:
@@ -39,19 +40,20 @@ def field(fields: Column | str, pos: int) -> Column:
 
 
 def trim_space(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, carriage returns)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def bare(c: Column) -> Column:
     """Trim white space and one pair of enclosing double quotes, then white space again."""
     t = trim_space(c)
-    return trim_space(F.when(t.rlike(_ENCLOSED), F.regexp_extract(t, _ENCLOSED, 1)).otherwise(t))
+    enclosed = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    return trim_space(F.when(enclosed, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
 
 
 def squeeze(c: Column) -> Column:
     """Remove every double quote and white-space character (used for keys and codes)."""
-    return F.regexp_replace(c, _QUOTES_AND_SPACE, "")
+    return F.translate(c, '"' + WHITE_SPACE, "")
 
 
 def is_digits(c: Column) -> Column:
@@ -102,33 +104,45 @@ def line_check(fields: Column | str) -> Column:
 
     The rules, in order: the line has at least 157 fields; no token or score
     field is empty after trimming white space and enclosing quotes; both
-    scores are digit strings. The check walks the field array once and names
-    the array once, so when Spark pushes a filter on it below the projection
-    that split the line, the split is copied once rather than once per field.
+    scores are digit strings.
+
+    The field array is the argument of one ``filter`` (keeping the 35 needed
+    fields by a positional mask) and one ``aggregate`` folds those into the
+    code. The array is never named inside a lambda, so when Spark pushes a
+    filter on the code below the projection that split the line, the line is
+    split once per row, not once per field. Since the last needed field is
+    field 157, a line is too short exactly when fewer than 35 fields remain.
     """
-    needed = F.array(*[F.lit(p) for p in sorted(set(layout.NEEDED_POSITIONS))])
-    scores = F.array(F.lit(layout.VIS_SCORE_POS), F.lit(layout.HOME_SCORE_POS))
+    positions = sorted(set(layout.NEEDED_POSITIONS))
+    mask = F.array(*[F.lit(p in positions) for p in range(1, layout.MIN_FIELDS + 1)])
+    score_slots = [i + 1 for i, p in enumerate(positions) if p in (layout.VIS_SCORE_POS, layout.HOME_SCORE_POS)]
+    picked = F.filter(col_of(fields), lambda x, i: F.coalesce(F.get(mask, i), F.lit(False)))
     start = F.struct(
-        F.lit(0).alias("pos"), F.lit(False).alias("empty"), F.lit(False).alias("bad")
+        F.lit(0).alias("i"),
+        F.lit(False).alias("empty"),
+        F.lit(False).alias("bad"),
     )
 
     def step(acc: Column, x: Column) -> Column:
-        pos = acc["pos"] + 1
+        i = acc["i"] + 1
+        is_score = F.lit(False)
+        for k in score_slots:
+            is_score = is_score | (i == k)
         return F.struct(
-            pos.alias("pos"),
-            (acc["empty"] | (F.array_contains(needed, pos) & (bare(x) == ""))).alias("empty"),
-            (acc["bad"] | (F.array_contains(scores, pos) & ~is_digits(x))).alias("bad"),
+            i.alias("i"),
+            (acc["empty"] | (bare(x) == "")).alias("empty"),
+            (acc["bad"] | (is_score & ~is_digits(x))).alias("bad"),
         )
 
     def finish(acc: Column) -> Column:
         return (
-            F.when(acc["pos"] < layout.MIN_FIELDS, F.lit(SHORT))
+            F.when(acc["i"] < len(positions), F.lit(SHORT))
             .when(acc["empty"], F.lit(EMPTY_FIELD))
             .when(acc["bad"], F.lit(BAD_SCORE))
             .otherwise(F.lit(VALID))
         )
 
-    return F.aggregate(col_of(fields), start, step, finish)
+    return F.aggregate(picked, start, step, finish)
 
 
 def reason_name(code: Column | str) -> Column:

@@ -97,27 +97,36 @@ def filter_complete(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
     return once_per_line(kept.select("file_name", "line_no"))
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines passing every cleaning rule, with numeric scores and the home-win label.
+def labelled_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its check code, numeric scores, home-win label and game key.
 
-    Every version and copy of a game is kept; columns: ``season, file_name,
-    line_no, loaded_at, fields, vis_score, home_score, label, game_key``.
+    Columns: ``season, file_name, line_no, loaded_at, fields, check,
+    vis_score, home_score, label, game_key``; the scores and label are only
+    meaningful when ``check`` is 0 (valid).
     """
-    ok = checked_lines(lines).where(F.col("check") == fx.VALID)
     vis = fx.as_score(fx.field("fields", layout.VIS_SCORE_POS))
     home = fx.as_score(fx.field("fields", layout.HOME_SCORE_POS))
-    return ok.select(
+    return checked_lines(lines).select(
         "season",
         "file_name",
         "line_no",
         "loaded_at",
         "fields",
+        "check",
         vis.alias("vis_score"),
         home.alias("home_score"),
         fx.game_key("fields").alias("game_key"),
     ).withColumn("label", (F.col("home_score") > F.col("vis_score")).cast("int"))
 
 
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Lines passing every cleaning rule, with numeric scores and the home-win label.
+
+    Every version and copy of a game is kept; columns as ``labelled_lines``.
+    """
+    return labelled_lines(lines).where(F.col("check") == fx.VALID)
+
+
 def derive_label(lines: DataFrame) -> DataFrame:
     """Complete lines with digit scores, labelled 1 when the home score is greater."""
     out = valid_lines(lines).select("file_name", "line_no", "vis_score", "home_score", "label")

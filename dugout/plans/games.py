@@ -5,7 +5,9 @@ corrections in a later file. The current version of a game is its valid
 line with the latest ``loaded_at`` (ties: greatest ``file_name``, then
 ``line_no``). Choosing it is one ``groupBy(game_key)`` with ``max_by``, a
 declarative aggregate with a map-side partial step, so copies and old
-versions collapse before the shuffle and no game's versions are sorted.
+versions collapse before the shuffle. Its payload (label, scores, tokens) is
+variable width, so Spark runs it as a sort aggregate over that narrow
+payload, never over whole lines.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators.ingest import checked_lines, valid_lines
+from dugout.operators.ingest import checked_lines, labelled_lines
 
 LABELLED_COLUMNS = ["season", "game_key", "label", "tokens"]
 DELIVERY_ORDER = ["loaded_at", "file_name", "line_no"]
@@ -28,7 +30,8 @@ def chosen_lines(lines: DataFrame, **extras: Column) -> DataFrame:
     one column per keyword in ``extras``, each an expression over the split
     line ``fields`` evaluated before the shuffle.
     """
-    v = valid_lines(lines)
+    v = labelled_lines(lines)
+    ok = F.col("check") == fx.VALID
     payload = F.struct(
         F.col("season"),
         F.col("label"),
@@ -37,14 +40,15 @@ def chosen_lines(lines: DataFrame, **extras: Column) -> DataFrame:
         fx.token_bag("fields").alias("tokens"),
         *[c.alias(name) for name, c in extras.items()],
     )
+    # Invalid lines carry no payload and no ordering, so max_by skips them;
+    # validity is decided inside the aggregation rather than by a filter,
+    # which Spark would push below the scan's spreading repartition.
     order = F.struct(*DELIVERY_ORDER)
-    # Build the payload before aggregating, so the sort under max_by (a sort
-    # aggregate, since the payload is variable width) carries the tokens and
-    # a few fields, not the whole split line.
-    narrow = v.select("game_key", payload.alias("p"), order.alias("o"))
+    narrow = v.select("game_key", F.when(ok, payload).alias("p"), F.when(ok, order).alias("o"))
     return (
         narrow.groupBy("game_key")
         .agg(F.max_by("p", "o").alias("g"))
+        .where(F.col("g").isNotNull())
         .select("game_key", "g.*")
     )
 
