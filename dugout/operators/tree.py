@@ -226,16 +226,45 @@ def class_weights_for(n0: int, n1: int, scheme: str) -> dict[int, float]:
     raise ValueError(f"unknown weight scheme {scheme!r}")
 
 
-def _level_stats(rows: DataFrame, tree_so_far: DecisionTree, open_ids: list[int], max_count: int) -> DataFrame:
-    """Per open node and token: rows holding the token ``c`` times, per class, for c = 1..max_count.
+def _keyed(pairs: Mapping[tuple[int, int], object], model: Column, node: Column) -> Column:
+    """A CASE expression giving a per-(model, node) constant."""
+    expr = None
+    for (m, k), v in pairs.items():
+        cond = (model == F.lit(m)) & (node == F.lit(k))
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr
 
-    Grouping by ``(node, token)`` with one conditional count per (count
-    value, class) is a fixed-width hash aggregation with a map-side partial
-    step; hot tokens are combined inside each task before the shuffle.
+
+def _by_model(values: Mapping[int, object], model: Column) -> Column:
+    expr = None
+    for m, v in values.items():
+        expr = F.when(model == F.lit(m), F.lit(v)) if expr is None else expr.when(model == F.lit(m), F.lit(v))
+    return expr
+
+
+def _route_all(trees: Mapping[int, DecisionTree], model: Column, tokens: Column) -> Column:
+    expr = None
+    for m, t in trees.items():
+        r = t.route(tokens)
+        expr = F.when(model == F.lit(m), r) if expr is None else expr.when(model == F.lit(m), r)
+    return expr
+
+
+NODE_INFO = "model int, node int, n0 bigint, n1 bigint, w0 double, w1 double, min_leaf int, min_gain double"
+SPLITS = "model int, node int, split_token string, threshold double"
+
+
+def _level_stats(rows: DataFrame, open_nodes: DataFrame, max_count: int) -> DataFrame:
+    """Per model, open node and token: rows holding the token ``c`` times, per class, c = 1..max_count.
+
+    ``open_nodes`` (one row per open node, at most models x 2**depth rows) is
+    broadcast to select the rows still being split. Grouping by ``(model,
+    node, token)`` with one conditional count per (count value, class) is a
+    fixed-width hash aggregation with a map-side partial step; hot tokens are
+    combined inside each task before the shuffle.
     """
-    routed = rows.select("label", tree_so_far.route("tokens").alias("node"), "tokens")
-    exploded = routed.where(F.col("node").isin(open_ids)).select(
-        "node", "label", F.explode(counted_tokens("tokens")).alias("tc")
+    exploded = rows.join(F.broadcast(open_nodes.select("model", "node")), ["model", "node"]).select(
+        "model", "node", "label", F.explode(counted_tokens("tokens")).alias("tc")
     )
     cnt, label = F.col("tc.cnt"), F.col("label")
     sums = [
@@ -243,27 +272,19 @@ def _level_stats(rows: DataFrame, tree_so_far: DecisionTree, open_ids: list[int]
         for c in range(1, max_count + 1)
         for y in (0, 1)
     ]
-    return exploded.groupBy("node", F.col("tc.token").alias("token")).agg(*sums)
+    return exploded.groupBy("model", "node", F.col("tc.token").alias("token")).agg(*sums)
 
 
-def _candidates(stats: DataFrame, nodes: Mapping[int, TreeNode], open_ids: list[int], params: TreeParams, max_count: int) -> DataFrame:
+def _candidates(stats: DataFrame, open_nodes: DataFrame, max_count: int) -> DataFrame:
     """Every allowed split ``count >= v`` of every open node and token, with its gain.
 
     ``a`` is the largest count below ``v`` present at the node, so the split
     sends counts up to ``a`` left; only values present at the node are
-    candidates, one per distinct partition. The arithmetic is staged over
-    successive projections so every intermediate is computed once.
+    candidates, one per distinct partition. Node totals and class weights
+    come from the broadcast ``open_nodes`` table, so the expressions keep one
+    size however many models and nodes are open.
     """
-    w0, w1 = params.class_weights.get(0, 1.0), params.class_weights.get(1, 1.0)
-    node = F.col("node")
-    n0_expr = n1_expr = None
-    for k in open_ids:
-        n0_expr = (F.when(node == k, F.lit(nodes[k].n0)) if n0_expr is None else n0_expr.when(node == k, F.lit(nodes[k].n0)))
-        n1_expr = (F.when(node == k, F.lit(nodes[k].n1)) if n1_expr is None else n1_expr.when(node == k, F.lit(nodes[k].n1)))
-    counts = [F.col(f"c{c}_{y}") for c in range(1, max_count + 1) for y in (0, 1)]
-    with_totals = stats.select(
-        "node", "token", "idx", *counts, n0_expr.cast("bigint").alias("n0"), n1_expr.cast("bigint").alias("n1")
-    )
+    with_totals = stats.join(F.broadcast(open_nodes), ["model", "node"])
     holding = sum((F.col(f"c{c}_0") + F.col(f"c{c}_1") for c in range(1, max_count + 1)), F.lit(0))
     present = [(F.col("n0") + F.col("n1") - holding) > 0] + [
         (F.col(f"c{c}_0") + F.col(f"c{c}_1")) > 0 for c in range(1, max_count + 1)
@@ -281,118 +302,189 @@ def _candidates(stats: DataFrame, nodes: Mapping[int, TreeNode], open_ids: list[
                 F.struct(F.lit(v).alias("v"), below.alias("a"), r0.alias("r0"), r1.alias("r1")),
             )
         )
+    keep = ["model", "node", "token", "idx", "n0", "n1", "w0", "w1", "min_leaf", "min_gain"]
     split = (
-        with_totals.select("node", "token", "idx", "n0", "n1", F.explode(F.array(*options)).alias("s"))
+        with_totals.select(*keep, F.explode(F.array(*options)).alias("s"))
         .where(F.col("s").isNotNull())
-        .select("node", "token", "idx", "n0", "n1", "s.v", "s.a", "s.r0", "s.r1")
+        .select(*keep, "s.v", "s.a", "s.r0", "s.r1")
         .withColumn("l0", F.col("n0") - F.col("r0"))
         .withColumn("l1", F.col("n1") - F.col("r1"))
         .where(
-            (F.col("l0") + F.col("l1") >= params.min_leaf) & (F.col("r0") + F.col("r1") >= params.min_leaf)
+            (F.col("l0") + F.col("l1") >= F.col("min_leaf")) & (F.col("r0") + F.col("r1") >= F.col("min_leaf"))
         )
     )
-    lw0, lw1 = F.col("l0") * F.lit(w0), F.col("l1") * F.lit(w1)
-    rw0, rw1 = F.col("r0") * F.lit(w0), F.col("r1") * F.lit(w1)
-    pw0, pw1 = F.col("n0") * F.lit(w0), F.col("n1") * F.lit(w1)
+    w0, w1 = F.col("w0"), F.col("w1")
+    lw0, lw1 = F.col("l0") * w0, F.col("l1") * w1
+    rw0, rw1 = F.col("r0") * w0, F.col("r1") * w1
+    pw0, pw1 = F.col("n0") * w0, F.col("n1") * w1
     total = pw0 + pw1
     gain = _gini(pw0, pw1) - ((lw0 + lw1) / total) * _gini(lw0, lw1) - ((rw0 + rw1) / total) * _gini(rw0, rw1)
-    return split.select("node", "token", "idx", "v", "a", "l0", "l1", "r0", "r1", gain.alias("gain")).where(
-        F.col("gain") >= F.lit(params.min_info_gain)
+    return split.select("model", "node", "token", "idx", "a", "l0", "l1", "r0", "r1", "min_gain", gain.alias("gain")).where(
+        F.col("gain") >= F.col("min_gain")
     )
 
 
-def fit_tree(
+def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move rows at split nodes to their child; rows at leaves keep their node.
+
+    ``splits`` has one row per node split at this level and is broadcast.
+    """
+    moved = rows.join(F.broadcast(splits), ["model", "node"], "left")
+    count = F.size(F.filter(F.col("tokens"), lambda t: t == F.col("split_token")))
+    child = F.when(F.col("split_token").isNull(), F.col("node")).when(
+        count <= F.col("threshold"), F.col("node") * 2
+    ).otherwise(F.col("node") * 2 + 1)
+    return moved.select("model", "label", "tokens", child.cast("int").alias("node"))
+
+
+def fit_trees(
     train: DataFrame,
     vocab: DataFrame,
     scheme: str = "prior",
     max_depth: int = 5,
     min_leaf: int = 10,
     min_info_gain: float = 0.0,
-    tokens: str = "tokens",
-    label: str = "label",
-    class_weights: Mapping[int, float] | None = None,
-) -> DecisionTree:
-    """Grow a weighted binary tree on ``train`` (``label`` 0/1 and a token bag).
-
-    Only tokens of ``vocab`` (``token, idx``) are features; others are
-    ignored. Rows weigh by their class under ``scheme`` (see
-    ``class_weights_for``) unless ``class_weights`` gives the weights.
+    class_weights: Mapping[int, Mapping[int, float]] | None = None,
+) -> dict[int, DecisionTree]:
+    """Grow one tree per ``model`` key in the same passes over the data.
+
+    ``train`` has ``model int, label int, tokens array<string>``; ``vocab``
+    has ``model, token, idx``: each model's features are its own vocabulary's
+    tokens. Every level is one aggregation keyed by ``(model, node, token)``,
+    so training many models (one per season, say) costs the jobs of one.
+    Each row carries its current node, moved down once per level by a join
+    with that level's splits. Rows weigh by their class under ``scheme``
+    (see ``class_weights_for``) unless ``class_weights`` gives the weights
+    per model.
     """
-    rows = train.select(F.col(label).cast("int").alias("label"), F.col(tokens).alias("tokens")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    vocab_ids = broadcast_if_small(vocab.select("token", "idx"))
+    spark = train.sparkSession
+    rows = train.select(
+        F.col("model").cast("int").alias("model"),
+        F.col("label").cast("int").alias("label"),
+        "tokens",
+        F.lit(1).alias("node"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab_ids = broadcast_if_small(vocab.select(F.col("model").cast("int").alias("model"), "token", "idx"))
+    held = [rows]
+    root_stats = None
     try:
-        root = rows.agg(
+        roots = rows.groupBy("model").agg(
             F.count_if(F.col("label") == 0).alias("n0"),
             F.count_if(F.col("label") == 1).alias("n1"),
             F.max(F.array_max(F.transform(counted_tokens("tokens"), lambda x: x["cnt"]))).alias("k"),
-        ).first()
-        n0, n1, max_count = int(root["n0"]), int(root["n1"]), int(root["k"] or 1)
-        weights = (
-            {int(k): float(v) for k, v in class_weights.items()}
-            if class_weights is not None
-            else class_weights_for(n0, n1, scheme)
-        )
-        params = TreeParams(max_depth, min_leaf, min_info_gain, weights)
-        w0, w1 = weights.get(0, 1.0), weights.get(1, 1.0)
-        nodes: dict[int, TreeNode] = {1: TreeNode(1, 0, n0, n1, w0, w1)}
-        root_stats = None
-        open_ids = [1]
+        ).collect()
+        if not roots:
+            raise ValueError("no training rows")
+        params: dict[int, TreeParams] = {}
+        nodes: dict[int, dict[int, TreeNode]] = {}
+        for r in roots:
+            m, n0, n1 = int(r["model"]), int(r["n0"]), int(r["n1"])
+            w = (
+                {int(k): float(v) for k, v in class_weights[m].items()}
+                if class_weights is not None
+                else class_weights_for(n0, n1, scheme)
+            )
+            params[m] = TreeParams(max_depth, min_leaf, min_info_gain, w)
+            nodes[m] = {1: TreeNode(1, 0, n0, n1, w.get(0, 1.0), w.get(1, 1.0))}
+        max_count = max(int(r["k"] or 1) for r in roots)
+        open_ids = {m: [1] for m in nodes}
         depth = 0
-        while open_ids and depth < max_depth:
-            splittable = [
-                k for k in open_ids if nodes[k].n_rows >= 2 * min_leaf and nodes[k].n0 > 0 and nodes[k].n1 > 0
+        while depth < max_depth:
+            info = [
+                (m, k, nodes[m][k].n0, nodes[m][k].n1, nodes[m][k].w0, nodes[m][k].w1, min_leaf, float(min_info_gain))
+                for m, ids in open_ids.items()
+                for k in ids
+                if nodes[m][k].n_rows >= 2 * min_leaf and nodes[m][k].n0 > 0 and nodes[m][k].n1 > 0
             ]
-            if not splittable:
+            if not info:
                 break
-            stats = _level_stats(rows, DecisionTree(nodes, params), splittable, max_count).join(vocab_ids, "token")
+            open_nodes = spark.createDataFrame(info, NODE_INFO)
+            stats = _level_stats(rows, open_nodes, max_count).join(vocab_ids, ["model", "token"])
             if root_stats is None:
-                # Count values seen anywhere in training: the root's statistics.
+                # Count values seen anywhere in training: the roots' statistics.
                 root_stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
                 stats = root_stats
-            cands = _candidates(stats, nodes, splittable, params, max_count)
-            pick = Window.partitionBy("node").orderBy(F.desc("gain"), F.asc("idx"), F.asc("a"))
+            cands = _candidates(stats, open_nodes, max_count)
+            pick = Window.partitionBy("model", "node").orderBy(F.desc("gain"), F.asc("idx"), F.asc("a"))
             best = cands.withColumn("rank", F.row_number().over(pick)).where("rank = 1").collect()
             chosen = [r for r in best if r["gain"] > 0.0]
-            thresholds = _thresholds(root_stats, [(r["token"], int(r["a"])) for r in chosen], n0 + n1, max_count)
-            children = []
+            if not chosen:
+                break
+            thresholds = _thresholds(
+                root_stats,
+                [(int(r["model"]), r["token"], int(r["a"])) for r in chosen],
+                {m: nodes[m][1].n_rows for m in nodes},
+                max_count,
+            )
+            open_ids = {}
+            split_rows = []
             for r in chosen:
-                k = int(r["node"])
-                parent = nodes[k]
+                m, k = int(r["model"]), int(r["node"])
+                parent = nodes[m][k]
                 parent.is_leaf = False
                 parent.token, parent.idx = r["token"], int(r["idx"])
-                parent.threshold = thresholds[(r["token"], int(r["a"]))]
-                nodes[2 * k] = TreeNode(2 * k, depth + 1, int(r["l0"]), int(r["l1"]), w0, w1)
-                nodes[2 * k + 1] = TreeNode(2 * k + 1, depth + 1, int(r["r0"]), int(r["r1"]), w0, w1)
-                children += [2 * k, 2 * k + 1]
-            open_ids = children
+                parent.threshold = thresholds[(m, r["token"], int(r["a"]))]
+                nodes[m][2 * k] = TreeNode(2 * k, depth + 1, int(r["l0"]), int(r["l1"]), parent.w0, parent.w1)
+                nodes[m][2 * k + 1] = TreeNode(2 * k + 1, depth + 1, int(r["r0"]), int(r["r1"]), parent.w0, parent.w1)
+                open_ids.setdefault(m, []).extend([2 * k, 2 * k + 1])
+                split_rows.append((m, k, parent.token, parent.threshold))
             depth += 1
+            if depth < max_depth:
+                rows = _descend(rows, spark.createDataFrame(split_rows, SPLITS)).persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(rows)
+    finally:
+        for r in held:
+            r.unpersist()
         if root_stats is not None:
             root_stats.unpersist()
-    finally:
-        rows.unpersist()
-    return DecisionTree(_prune(nodes), params)
+    return {m: DecisionTree(_prune(nodes[m]), params[m]) for m in nodes}
+
+
+def fit_tree(
+    train: DataFrame,
+    vocab: DataFrame,
+    scheme: str = "prior",
+    max_depth: int = 5,
+    min_leaf: int = 10,
+    min_info_gain: float = 0.0,
+    tokens: str = "tokens",
+    label: str = "label",
+    class_weights: Mapping[int, float] | None = None,
+) -> DecisionTree:
+    """Grow a weighted binary tree on ``train`` (``label`` 0/1 and a token bag).
+
+    Only tokens of ``vocab`` (``token, idx``) are features; others are
+    ignored. Rows weigh by their class under ``scheme`` (see
+    ``class_weights_for``) unless ``class_weights`` gives the weights.
+    """
+    one = train.select(F.lit(0).alias("model"), F.col(label).alias("label"), F.col(tokens).alias("tokens"))
+    weights = None if class_weights is None else {0: class_weights}
+    trees = fit_trees(
+        one, vocab.select(F.lit(0).alias("model"), "token", "idx"), scheme, max_depth, min_leaf, min_info_gain, weights
+    )
+    return trees[0]
 
 
-def _thresholds(root_stats: DataFrame, wanted: list[tuple[str, int]], n_rows: int, max_count: int) -> dict:
+def _thresholds(
+    root_stats: DataFrame, wanted: list[tuple[int, str, int]], n_rows: Mapping[int, int], max_count: int
+) -> dict:
     """Spark ML's threshold for splitting after count ``a`` of a token: the midpoint
-    of ``a`` and the next count value seen in the training rows."""
+    of ``a`` and the next count value seen in that model's training rows."""
     if not wanted:
         return {}
-    tokens = sorted({t for t, _ in wanted})
-    rows = root_stats.where(F.col("token").isin(tokens)).collect()
-    seen: dict[str, set[int]] = {}
+    tokens = sorted({t for _, t, _ in wanted})
+    rows = root_stats.where((F.col("node") == 1) & F.col("token").isin(tokens)).collect()
+    seen: dict[tuple[int, str], set[int]] = {}
     for r in rows:
         values = {c for c in range(1, max_count + 1) if r[f"c{c}_0"] + r[f"c{c}_1"] > 0}
         holding = sum(r[f"c{c}_0"] + r[f"c{c}_1"] for c in range(1, max_count + 1))
-        if holding < n_rows:
+        if holding < n_rows[int(r["model"])]:
             values.add(0)
-        seen[r["token"]] = values
+        seen[(int(r["model"]), r["token"])] = values
     out = {}
-    for token, a in wanted:
-        nxt = min(v for v in seen[token] if v > a)
-        out[(token, a)] = (a + nxt) / 2.0
+    for m, token, a in wanted:
+        nxt = min(v for v in seen[(m, token)] if v > a)
+        out[(m, token, a)] = (a + nxt) / 2.0
     return out
 
 
@@ -455,3 +547,21 @@ def presence_split_gains(
         n_absent.cast("bigint").alias("n_absent"),
         gain.cast("double").alias("gain"),
     ).where((F.col("n_present") >= min_leaf) & (F.col("n_absent") >= min_leaf))
+
+
+def predict_many(trees: Mapping[int, DecisionTree], games: DataFrame, model: str = "model", tokens: str = "tokens") -> DataFrame:
+    """Score each row with the tree of its ``model`` key: adds ``leaf``, ``prediction``, ``probability``.
+
+    One projection for all models; rows whose key has no tree get nulls.
+    """
+    m, t = F.col(model), F.col(tokens)
+    leaf = _route_all(trees, m, t)
+    scored = games.withColumn("leaf", leaf)
+
+    def per_leaf(value) -> Column:
+        pairs = {(k, n.node_id): value(n) for k, tr in trees.items() for n in tr.leaves()}
+        return _keyed(pairs, m, F.col("leaf"))
+
+    return scored.withColumn("prediction", per_leaf(lambda n: n.prediction).cast("double")).withColumn(
+        "probability", per_leaf(lambda n: n.probability).cast("double")
+    )

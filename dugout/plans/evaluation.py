@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators import features, metrics
+from dugout.operators import features, metrics, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
 from dugout.operators.tables import split_frames, train_test_split
 from dugout.plans.games import games_of
@@ -138,36 +138,42 @@ def rolling_backtest(
 ) -> DataFrame:
     """For each season T, train on all of T-1 and score all of T.
 
-    Seasons are few and each fit needs the one before, so the loop runs on
-    the driver while every fit and score is a distributed job. Seasons with
-    no training or no test games are skipped.
+    All seasons' trees grow together: every row carries the season it is
+    used to predict as its model key, each key has its own vocabulary, and
+    each tree level is one aggregation over all keys. Scoring is one
+    projection and the metrics one aggregation grouped by test season.
+    Seasons with no training or no test games are skipped.
     """
-    present = sorted(
+    present = {
         r["season"]
-        for r in games.where(F.col("season").between(first_test - 1, last_test))
-        .select("season")
-        .distinct()
-        .collect()
-    )
-    rows = []
-    for t in range(first_test, last_test + 1):
-        if t not in present or (t - 1) not in present:
-            continue
-        model, scored = train_and_test(games, [t - 1], t, scheme)
-        m = metrics.evaluate(metrics.prediction_pairs(scored))
-        rows.append(
-            m.select(
-                F.lit(t - 1).cast("int").alias("train_season"),
-                F.lit(t).cast("int").alias("test_season"),
-                F.lit(model.tree.nodes[1].n_rows).cast("bigint").alias("n_train"),
-                (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),
-                F.lit(model.vocabulary_size).cast("int").alias("vocabulary_size"),
-                *METRIC_COLUMNS,
-            )
-        )
-    if not rows:
+        for r in games.where(F.col("season").between(first_test - 1, last_test)).select("season").distinct().collect()
+    }
+    tests = [t for t in range(first_test, last_test + 1) if t in present and (t - 1) in present]
+    if not tests:
         raise ValueError("no pair of consecutive seasons to train and test on")
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    train = games.where(F.col("season").isin([t - 1 for t in tests])).select(
+        (F.col("season") + 1).cast("int").alias("model"), "label", "tokens"
+    )
+    vocab = None
+    for t in tests:
+        v = features.fit_vocabulary(games_of(games, t - 1)).select(F.lit(t).alias("model"), "token", "idx")
+        vocab = v if vocab is None else vocab.unionByName(v)
+    vocab = vocab.persist()
+    trees = tree.fit_trees(train, vocab, scheme)
+    sizes = {int(r["model"]): int(r["n"]) for r in vocab.groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = tree.predict_many(trees, games_of(games, *tests).withColumn("model", F.col("season")))
+    pairs = scored.select(
+        F.col("season").cast("int").alias("test_season"),
+        F.col("label").cast("double").alias("label"),
+        F.col("prediction").cast("double").alias("prediction"),
+    )
+    m = metrics.evaluate(pairs, ["test_season"])
+    n_train = {k: t.nodes[1].n_rows for k, t in trees.items()}
+    return m.select(
+        (F.col("test_season") - 1).cast("int").alias("train_season"),
+        "test_season",
+        tree._by_model(n_train, F.col("test_season")).cast("bigint").alias("n_train"),
+        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),
+        tree._by_model(sizes, F.col("test_season")).cast("int").alias("vocabulary_size"),
+        *METRIC_COLUMNS,
+    )
