@@ -62,3 +62,20 @@ def forecast_pairs(standing: DataFrame, games: DataFrame, extra: tuple[str, ...]
         F.col("prediction").cast("double").alias("prediction"),
         *extra,
     )
+
+
+def calibration(standing: DataFrame, games: DataFrame, buckets: int = 10) -> DataFrame:
+    """Per source and stated-probability bucket: how often the home side actually won.
+
+    Standing forecasts with a stated probability are joined to labelled
+    games; ``prob_bucket`` is the lower edge of the probability's bucket
+    (width ``1 / buckets``, the last bucket closed at 1).
+    """
+    p = F.col("home_win_prob")
+    bucket = F.least(F.floor(p * buckets), F.lit(buckets - 1)) / F.lit(float(buckets))
+    joined = standing.where(p.isNotNull()).join(games.select("game_key", "label"), "game_key")
+    return joined.groupBy("source", bucket.alias("prob_bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_forecasts"),
+        F.avg(p).alias("mean_stated"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )

@@ -283,3 +283,24 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("delay_days") > 30).cast("bigint").alias("n_over_30_days"),
         F.max("delay_days").cast("int").alias("max_delay_days"),
     ).select(F.col("season").cast("int"), "n_lines", "n_over_7_days", "n_over_30_days", "max_delay_days")
+
+
+def home_win_rate_by_surface(chosen: DataFrame, parks: DataFrame) -> DataFrame:
+    """Home-win counts and rate per playing surface of the game's park.
+
+    Surfaces are normalised (trimmed, lower case); games at parks missing
+    from the directory count under a null surface. Games are counted per
+    park first, so the directory join sees one row per park.
+    """
+    per_park = chosen.groupBy("park_id").agg(
+        F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("label") == 1).alias("n_home_wins")
+    )
+    surface = broadcast_if_small(
+        parks.select("park_id", F.lower(fx.trim_space(F.col("surface"))).alias("surface"))
+    )
+    return (
+        per_park.join(surface, "park_id", "left")
+        .groupBy("surface")
+        .agg(F.sum("n_games").cast("bigint").alias("n_games"), F.sum("n_home_wins").cast("bigint").alias("n_home_wins"))
+        .select("surface", "n_games", "n_home_wins", _rate("n_home_wins", "n_games").alias("home_win_rate"))
+    )

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the result of jobs whose output SQL can express.
+"""DuckDB SQL stating the expected result of jobs whose output SQL can express.
 
 Each ``sql/<job>.sql`` file holds the body of one query over the delivered
 tables registered as views under their names; ``sql/labelled_games.sql``

@@ -18,6 +18,7 @@ from dugout.operators import features, forecasts, ingest, metrics, profiles, rec
 from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
 from dugout.plans import evaluation
 from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_of, labelled_games
+from dugout.plans.games import rejected_lines as _rejected
 from dugout.plans.games import season_cleaning_audit as _audit
 from dugout.sources import tables as src
 from dugout.sources.sinks import fresh_dir, write_table
@@ -99,6 +100,10 @@ def season_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit(_lines(spark, tables_dir))
 
 
+def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rejected(_lines(spark, tables_dir))
+
+
 def ingest_game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed game records, written partitioned by season; failing lines go to quarantine."""
     lines = _lines(spark, tables_dir)
@@ -164,6 +169,11 @@ def home_win_rate_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.home_win_rate_by_league(chosen)
 
 
+def home_win_rate_by_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chosen = _chosen(spark, tables_dir, park_id=field_of(layout.PARK_POS))
+    return profiles.home_win_rate_by_surface(chosen, src.parks(spark, tables_dir))
+
+
 def games_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.games_per_season(_chosen(spark, tables_dir, home_league=field_of(layout.HOME_LEAGUE_POS)))
 
@@ -377,13 +387,14 @@ def score_season_with_frozen_model(spark: SparkSession, tables_dir: str, season:
     return score_with_saved_model(spark, model_path, _games(spark, tables_dir), season)
 
 
-def reference_faithful_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2021 holdout as the original script ran it.
+def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2021 holdout over raw lines with text-compared labels and a role-swapped report.
 
     Every long enough line is a row (repeats and all versions kept, empty
     fields allowed), labels compare score texts, the split is a seeded
-    random draw, weights are the class shares, and the report swaps the
-    roles of label and prediction as the original printout did.
+    random draw, weights are the class shares, and the report passes label
+    and prediction in swapped roles; useful to compare with the cleaned,
+    numerically labelled holdout.
     """
     lines = _lines(spark, tables_dir).where(F.col("season") == HOLDOUT_SEASON)
     f = F.col("fields")
@@ -457,10 +468,15 @@ def accuracy_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.accuracy(_forecast_pairs(spark, tables_dir), ["source"])
 
 
-def reference_swapped_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def swapped_role_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.swapped_report(_forecast_pairs(spark, tables_dir), ["source"])
 
 
+def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    standing = forecasts.latest_forecasts(src.forecasts(spark, tables_dir))
+    return forecasts.calibration(standing, labelled_games(_lines(spark, tables_dir)))
+
+
 def metrics_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _forecast_pairs(spark, tables_dir, "day_night")
     return metrics.evaluate(pairs, ["source", "season", "day_night"])

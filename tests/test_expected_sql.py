@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, in DuckDB."""
+"""Every job with expected-result SQL returns exactly what the SQL returns, in DuckDB."""
 
 from __future__ import annotations
 
@@ -6,19 +6,19 @@ import os
 
 import pytest
 
-from dugout.plans import jobs, reference_sql
+from dugout.plans import expected_sql, jobs
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import data_root
 
-JOB_NAMES = reference_sql.names()
+JOB_NAMES = expected_sql.names()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, tables_dir)
-    cols, expected = duck_rows(duck(tables_dir), reference_sql.query(name))
+    cols, expected = duck_rows(duck(tables_dir), expected_sql.query(name))
     assert df.columns == cols
     got = spark_rows(df)
     assert len(got) == len(expected)

@@ -19,7 +19,7 @@ def test_scores_compare_as_numbers(spark):
     assert got == {1: 1, 2: 0, 3: 0}
 
 
-def test_text_comparison_reproduces_the_original_label(spark):
+def test_text_comparison_label(spark):
     df = ingest.derive_label_text_compare(lines_frame(spark, [make_line(1, "9", "10"), make_line(2, "10", "2")]))
     got = {r["line_no"]: (r["label_text"], r["label_numeric"]) for r in df.collect()}
     assert got == {1: (0, 1), 2: (1, 0)}
