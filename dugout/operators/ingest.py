@@ -41,6 +41,16 @@ def scan_seasons(lines: DataFrame, seasons: Iterable[int] = (2019, 2020, 2021))
     )
 
 
+def _kept(df: DataFrame, condition: F.Column, *cols: str) -> DataFrame:
+    """One row per line where ``condition`` holds, keeping ``cols``.
+
+    Copies are dropped before the condition is applied: a filter after the
+    de-duplicating aggregation stays there, instead of being pushed below a
+    narrow scan's spreading repartition into the single scan task.
+    """
+    return once_per_line(df).where(condition).select(*cols)
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Each line's fields, split at every comma; quotes and empty fields kept."""
     out = with_fields(lines).select(
@@ -65,16 +75,17 @@ def project_positions(lines: DataFrame) -> DataFrame:
     """The 35 model fields of every long enough line, named and verbatim."""
     f = F.col("fields")
     named = [fx.field(f, s.pos).alias(s.name) for s in layout.TOKEN_SLOTS + layout.SCORE_SLOTS]
-    out = long_enough(with_fields(lines)).select("file_name", "line_no", *named)
-    return once_per_line(out)
+    out = with_fields(lines).select("file_name", "line_no", F.size(f).alias("n"), *named)
+    names = [s.name for s in layout.TOKEN_SLOTS + layout.SCORE_SLOTS]
+    return _kept(out, F.col("n") >= layout.MIN_FIELDS, "file_name", "line_no", *names)
 
 
 def tag_by_side(lines: DataFrame) -> DataFrame:
     """One row per long enough line and token slot: the field text plus its side suffix."""
-    bags = long_enough(with_fields(lines)).select(
-        "file_name", "line_no", fx.token_bag("fields").alias("tokens")
+    bags = with_fields(lines).select(
+        "file_name", "line_no", F.size("fields").alias("n"), fx.token_bag("fields").alias("tokens")
     )
-    return once_per_line(bags).select(
+    return _kept(bags, F.col("n") >= layout.MIN_FIELDS, "file_name", "line_no", "tokens").select(
         "file_name", "line_no", F.posexplode("tokens").alias("slot", "token")
     ).select("file_name", "line_no", (F.col("slot") + 1).cast("int").alias("slot"), "token")
 
@@ -89,12 +100,12 @@ def filter_complete(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
 
     Scores are not checked for being numbers here.
     """
-    checked = checked_lines(lines)
+    checked = checked_lines(lines).select("file_name", "line_no", "check")
     if allow_empty:
-        kept = checked.where(F.col("check") != fx.SHORT)
+        keep = F.col("check") != fx.SHORT
     else:
-        kept = checked.where(~F.col("check").isin(fx.SHORT, fx.EMPTY_FIELD))
-    return once_per_line(kept.select("file_name", "line_no"))
+        keep = ~F.col("check").isin(fx.SHORT, fx.EMPTY_FIELD)
+    return _kept(checked, keep, "file_name", "line_no")
 
 
 def labelled_lines(lines: DataFrame) -> DataFrame:
@@ -129,11 +140,11 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def derive_label(lines: DataFrame) -> DataFrame:
     """Complete lines with digit scores, labelled 1 when the home score is greater."""
-    out = valid_lines(lines).select("file_name", "line_no", "vis_score", "home_score", "label")
-    return once_per_line(out)
+    out = labelled_lines(lines).select("file_name", "line_no", "check", "vis_score", "home_score", "label")
+    return _kept(out, F.col("check") == fx.VALID, "file_name", "line_no", "vis_score", "home_score", "label")
 
 
-def derive_label_text_compare(lines: DataFrame) -> DataFrame:
+def derive_label_text_compare(lines: DataFrame, with_season: bool = False) -> DataFrame:
     """The label from comparing score texts (so 9 beats 10) beside the numeric label."""
     f = F.col("fields")
     vis_txt = fx.field(f, layout.VIS_SCORE_POS)
@@ -142,18 +153,21 @@ def derive_label_text_compare(lines: DataFrame) -> DataFrame:
         fx.is_digits(vis_txt) & fx.is_digits(home_txt),
         (fx.as_score(home_txt) > fx.as_score(vis_txt)).cast("int"),
     )
-    out = long_enough(with_fields(lines)).select(
+    out = with_fields(lines).select(
+        "season",
         "file_name",
         "line_no",
+        F.size(f).alias("n"),
         (home_txt > vis_txt).cast("int").alias("label_text"),
         numeric.alias("label_numeric"),
     )
-    return once_per_line(out)
+    cols = (["season"] if with_season else []) + ["file_name", "line_no", "label_text", "label_numeric"]
+    return _kept(out, F.col("n") >= layout.MIN_FIELDS, *cols)
 
 
 def pack_tokens(lines: DataFrame) -> DataFrame:
     """The token bag of every valid line; every version of a game is kept."""
-    out = valid_lines(lines).select(
-        "file_name", "line_no", "game_key", fx.token_bag("fields").alias("tokens")
+    out = labelled_lines(lines).select(
+        "file_name", "line_no", "check", "game_key", fx.token_bag("fields").alias("tokens")
     )
-    return once_per_line(out)
+    return _kept(out, F.col("check") == fx.VALID, "file_name", "line_no", "game_key", "tokens")

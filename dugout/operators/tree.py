@@ -37,7 +37,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -324,6 +324,17 @@ def _candidates(stats: DataFrame, open_nodes: DataFrame, max_count: int) -> Data
     )
 
 
+def _best_per_node(cands: DataFrame) -> DataFrame:
+    """The best candidate of each open node: highest gain, then lowest vocabulary index and count.
+
+    A ``max_by`` aggregation with a partial step, so no task ever holds all
+    candidates of a node.
+    """
+    payload = F.struct("token", "idx", "a", "l0", "l1", "r0", "r1", "gain")
+    order = F.struct(F.col("gain"), (-F.col("idx")).alias("i"), (-F.col("a")).alias("c"))
+    return cands.groupBy("model", "node").agg(F.max_by(payload, order).alias("b")).select("model", "node", "b.*")
+
+
 def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Move rows at split nodes to their child; rows at leaves keep their node.
 
@@ -404,9 +415,7 @@ def fit_trees(
                 # Count values seen anywhere in training: the roots' statistics.
                 root_stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
                 stats = root_stats
-            cands = _candidates(stats, open_nodes, max_count)
-            pick = Window.partitionBy("model", "node").orderBy(F.desc("gain"), F.asc("idx"), F.asc("a"))
-            best = cands.withColumn("rank", F.row_number().over(pick)).where("rank = 1").collect()
+            best = _best_per_node(_candidates(stats, open_nodes, max_count)).collect()
             chosen = [r for r in best if r["gain"] > 0.0]
             if not chosen:
                 break

@@ -135,11 +135,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    seasons = ingest.once_per_line(lines.select("season", "file_name", "line_no"))
-    labels = ingest.derive_label_text_compare(lines).where(F.col("label_numeric").isNotNull())
-    per = labels.join(seasons, ["file_name", "line_no"])
-    return per.groupBy("season").agg(
+    labels = ingest.derive_label_text_compare(_lines(spark, tables_dir), with_season=True)
+    return labels.where(F.col("label_numeric").isNotNull()).groupBy("season").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_if(F.col("label_numeric") == 1).cast("bigint").alias("n_home_wins_numeric"),
         F.count_if(F.col("label_text") == 1).cast("bigint").alias("n_home_wins_text"),
