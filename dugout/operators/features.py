@@ -133,3 +133,23 @@ def attach_class_weights(train: DataFrame, scheme: str = "prior") -> DataFrame:
     """
     weights = class_weight_table(class_priors(train), scheme)
     return train.join(F.broadcast(weights), "label")
+
+
+def typed_examples(df: DataFrame, label: str = "label", tokens: str = "tokens") -> DataFrame:
+    """Examples with the model's input schema: ``label int`` and ``tokens array<string>``."""
+    return df.withColumn(label, F.col(label).cast("int")).withColumn(
+        tokens, F.col(tokens).cast(T.ArrayType(T.StringType()))
+    )
+
+
+def to_ml_vectors(games: DataFrame, vocab: DataFrame, output: str = "features") -> DataFrame:
+    """Token bags as Spark ML sparse count vectors over a vocabulary, for use with Spark ML.
+
+    The vocabulary (capped at ``MAX_VOCABULARY`` tokens) is collected in
+    index order to build the encoder, as Spark ML's count vectorizer does.
+    """
+    from pyspark.ml.feature import CountVectorizerModel
+
+    tokens = [r["token"] for r in vocab.select("token", "idx").orderBy("idx").limit(MAX_VOCABULARY).collect()]
+    model = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol=output)
+    return model.transform(games)

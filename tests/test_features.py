@@ -60,3 +60,18 @@ def test_hash_split_does_not_depend_on_partitioning(spark):
     assert one == many
     share = sum(one.values()) / len(one)
     assert 0.6 < share < 0.8
+
+
+def test_ml_vectors_match_long_form_counts(spark):
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "token string, idx int")
+    games = spark.createDataFrame([("g1", ["a", "a", "q", "b"])], "game_key string, tokens array<string>")
+    vec = features.to_ml_vectors(games, vocab).first()["features"]
+    assert dict(zip(vec.indices.tolist(), vec.values.tolist())) == {0: 2.0, 1: 1.0}
+
+
+def test_vocabulary_does_not_depend_on_partitioning(spark):
+    rows = [(f"g{i}", [f"t{i % 7}", f"u{i % 3}", "same"]) for i in range(200)]
+    games = spark.createDataFrame(rows, "game_key string, tokens array<string>")
+    one = features.fit_vocabulary(games.coalesce(1)).orderBy("idx").collect()
+    many = features.fit_vocabulary(games.repartition(7)).orderBy("idx").collect()
+    assert one == many
