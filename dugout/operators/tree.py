@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.operators.features import broadcast_if_small, counted_tokens
+from dugout.sources.sinks import cut_lineage
 
 
 @dataclass
@@ -369,11 +370,16 @@ def fit_trees(
     per model.
     """
     spark = train.sparkSession
-    rows = train.select(
-        F.col("model").cast("int").alias("model"),
-        F.col("label").cast("int").alias("label"),
-        "tokens",
-        F.lit(1).alias("node"),
+    # Every level reads the training rows, which come out of parsing and a
+    # shuffle; a reliable checkpoint in the shared folder means a lost
+    # executor recomputes them from the checkpoint, not from the raw lines.
+    rows = cut_lineage(
+        train.select(
+            F.col("model").cast("int").alias("model"),
+            F.col("label").cast("int").alias("label"),
+            "tokens",
+            F.lit(1).alias("node"),
+        )
     ).persist(StorageLevel.MEMORY_AND_DISK)
     vocab_ids = broadcast_if_small(vocab.select(F.col("model").cast("int").alias("model"), "token", "idx"))
     held = [rows]
