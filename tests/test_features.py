@@ -75,3 +75,18 @@ def test_vocabulary_does_not_depend_on_partitioning(spark):
     one = features.fit_vocabulary(games.coalesce(1)).orderBy("idx").collect()
     many = features.fit_vocabulary(games.repartition(7)).orderBy("idx").collect()
     assert one == many
+
+
+def test_vocabulary_has_the_tokens_spark_ml_keeps(spark, tables_dir):
+    from pyspark.ml.feature import CountVectorizer
+
+    from dugout.plans.games import games_of, labelled_games
+    from dugout.sources import game_lines
+
+    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021)
+    ours = {r["token"] for r in features.fit_vocabulary(games, max_size=300).collect()}
+    theirs = set(CountVectorizer(inputCol="tokens", outputCol="v", vocabSize=300).fit(games).vocabulary)
+    counts = {r["token"]: r["term_count"] for r in features.fit_vocabulary(games).collect()}
+    # Spark ML breaks ties at the cap arbitrarily; away from the cap's count both agree.
+    cap = min(counts[t] for t in ours)
+    assert {t for t in ours if counts[t] > cap} == {t for t in theirs if counts[t] > cap}
