@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dugout import layout
 from dugout.functions import fields as fx
 from dugout.operators import features, forecasts, ingest, metrics, profiles, records, sketches, tables, tree
-from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
+from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
 from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_of, labelled_games
 from dugout.plans.games import rejected_lines as _rejected

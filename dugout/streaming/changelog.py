@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.sources.sinks import path_exists
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -31,8 +33,7 @@ class BatchLog:
         return f"{self.root}/batch_id={batch_id}"
 
     def committed(self, batch_id: int) -> bool:
-        p, fs = _fs(self.spark, f"{self.batch_dir(batch_id)}/_SUCCESS")
-        return bool(fs.exists(p))
+        return path_exists(self.spark, f"{self.batch_dir(batch_id)}/_SUCCESS")
 
     def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
         """Write a batch's rows unless that batch already committed; returns whether it wrote."""
