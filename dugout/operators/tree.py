@@ -580,3 +580,32 @@ def predict_many(trees: Mapping[int, DecisionTree], games: DataFrame, model: str
     return scored.withColumn("prediction", per_leaf(lambda n: n.prediction).cast("double")).withColumn(
         "probability", per_leaf(lambda n: n.probability).cast("double")
     )
+
+
+def feature_importance(fitted: DecisionTree, spark: SparkSession) -> DataFrame:
+    """Per split token: its weighted impurity decrease over the tree's splits, normalised to sum to 1.
+
+    A split's decrease is its node's weight times its Gini impurity minus the
+    same for its two children, as Spark ML measures importance for a single
+    tree; ``n_splits`` counts the nodes splitting on the token.
+    """
+
+    def weighted_gini(n: TreeNode) -> float:
+        w0, w1 = n.n0 * n.w0, n.n1 * n.w1
+        total = w0 + w1
+        if total <= 0:
+            return 0.0
+        p0, p1 = w0 / total, w1 / total
+        return total * (1.0 - p0 * p0 - p1 * p1)
+
+    gains: dict[str, list] = {}
+    for k, n in fitted.nodes.items():
+        if n.is_leaf:
+            continue
+        decrease = weighted_gini(n) - weighted_gini(fitted.nodes[2 * k]) - weighted_gini(fitted.nodes[2 * k + 1])
+        g = gains.setdefault(n.token, [0.0, 0])
+        g[0] += decrease
+        g[1] += 1
+    total = sum(v[0] for v in gains.values())
+    rows = [(t, (v[0] / total) if total > 0 else 0.0, v[1]) for t, v in sorted(gains.items())]
+    return spark.createDataFrame(rows, "token string, importance double, n_splits int")

@@ -344,6 +344,10 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.scored.select("game_key", F.col("label").cast("int"), "prediction", "probability")
 
 
+def holdout_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tree.feature_importance(_holdout(spark, tables_dir).model.tree, spark)
+
+
 def tree_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout(spark, tables_dir).rules()
 

@@ -84,3 +84,18 @@ def test_tree_laws(spark, tables_dir):
             assert n.n_rows >= 10
         if not n.is_leaf:
             assert nodes[2 * k].n_rows + nodes[2 * k + 1].n_rows == n.n_rows
+
+
+def test_feature_importance_matches_spark_ml(spark, tables_dir):
+    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
+    train, test = tables.split_frames(games)
+    vocab = features.fit_vocabulary(games).persist()
+    fitted = tree.fit_tree(train, vocab, "prior")
+    ours = {r["token"]: r["importance"] for r in tree.feature_importance(fitted, spark).collect()}
+    ml, _ = _spark_ml_predictions(train, test, vocab, fitted.params.class_weights)
+    tokens = [r["token"] for r in vocab.orderBy("idx").collect()]
+    imp = ml.featureImportances
+    theirs = {tokens[i]: v for i, v in zip(imp.indices.tolist(), imp.values.tolist())}
+    assert ours.keys() == theirs.keys()
+    for t, v in ours.items():
+        assert v == pytest.approx(theirs[t], abs=1e-9)
