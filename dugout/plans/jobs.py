@@ -32,9 +32,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.game_lines(spark, tables_dir)
 
 
-def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled games, kept in memory (spilling to disk) for jobs that read them repeatedly."""
-    return labelled_games(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+def _games(spark: SparkSession, tables_dir: str, *seasons: int) -> DataFrame:
+    """Labelled games of the given seasons (all when none are given), kept for repeated reads.
+
+    The latest version of each game is chosen over every delivered line,
+    then only the seasons the job uses are kept in memory (spilling to disk).
+    """
+    games = labelled_games(_lines(spark, tables_dir))
+    if seasons:
+        games = games_of(games, *seasons)
+    return games.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _chosen(spark: SparkSession, tables_dir: str, **extras) -> DataFrame:
@@ -207,7 +214,7 @@ def repeated_lineup_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_token_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _games(spark, tables_dir)
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, *BACKTEST_SEASONS)
     vocab = features.fit_vocabulary(games_of(games, HOLDOUT_SEASON))
     return profiles.unseen_token_share(games_of(games, *BACKTEST_SEASONS), vocab)
 
@@ -235,7 +242,7 @@ def filter_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _games(spark, tables_dir)
+    games = _games(spark, tables_dir, 2019, 2020)
     first = games_of(games, 2019).select(*LABELLED_COLUMNS)
     second = games_of(games, 2020).select("tokens", "label", "game_key", "season", F.lit(1).alias("extra"))
     return tables.union_by_name([first, second])
@@ -245,7 +252,7 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdout_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return games_of(_games(spark, tables_dir), HOLDOUT_SEASON)
+    return _games(spark, tables_dir, HOLDOUT_SEASON)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +302,7 @@ def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vectorize_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _games(spark, tables_dir)
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, 2020)
     vocab = features.fit_vocabulary(games_of(games, HOLDOUT_SEASON))
     return features.count_vectorize(games_of(games, 2020), vocab)
 
@@ -314,7 +321,7 @@ def root_split_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, tables_dir: str, scheme: str = "prior") -> evaluation.Holdout:
-    return evaluation.season_holdout(_games(spark, tables_dir), HOLDOUT_SEASON, scheme=scheme)
+    return evaluation.season_holdout(_games(spark, tables_dir, HOLDOUT_SEASON), HOLDOUT_SEASON, scheme=scheme)
 
 
 def season_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,17 +360,18 @@ def tree_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_season_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _games(spark, tables_dir)
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, *BACKTEST_SEASONS)
     h = evaluation.season_holdout(games, HOLDOUT_SEASON)
     return evaluation.backtest(h.model, games, BACKTEST_SEASONS, HOLDOUT_SEASON)
 
 
 def pooled_seasons_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.pooled_evaluation(_games(spark, tables_dir), POOLED_TRAIN, HOLDOUT_SEASON)
+    games = _games(spark, tables_dir, *POOLED_TRAIN, HOLDOUT_SEASON)
+    return evaluation.pooled_evaluation(games, POOLED_TRAIN, HOLDOUT_SEASON)
 
 
 def rolling_season_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.rolling_backtest(_games(spark, tables_dir), 2015, 2024)
+    return evaluation.rolling_backtest(_games(spark, tables_dir, *range(2014, 2025)), 2015, 2024)
 
 
 def score_with_saved_model(spark: SparkSession, model_path: str, games: DataFrame, season: int) -> DataFrame:
@@ -385,7 +393,7 @@ def train_holdout_model(spark: SparkSession, tables_dir: str) -> str:
 
 def score_season_with_frozen_model(spark: SparkSession, tables_dir: str, season: int = 2024) -> DataFrame:
     model_path = train_holdout_model(spark, tables_dir)
-    return score_with_saved_model(spark, model_path, _games(spark, tables_dir), season)
+    return score_with_saved_model(spark, model_path, _games(spark, tables_dir, season), season)
 
 
 def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:

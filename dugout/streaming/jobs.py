@@ -96,83 +96,82 @@ def current_labelled_games(spark: SparkSession, table: str) -> DataFrame:
 
 # -- cleaning audit ---------------------------------------------------------------------
 
-LINE_FACTS = T.StructType(
-    [
-        T.StructField("season", T.IntegerType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("check", T.IntegerType()),
-        T.StructField("game_key", T.StringType()),
-    ]
-)
 AUDIT_MEASURES = ["n_rows", "n_lines", "n_short", "n_empty_field", "n_bad_score", "n_valid", "n_games"]
-AUDIT_DELTAS = T.StructType(
-    [T.StructField("season", T.IntegerType())] + [T.StructField(m, T.LongType()) for m in AUDIT_MEASURES]
-)
+LINE_MEASURES = ["n_lines", "n_short", "n_empty_field", "n_bad_score", "n_valid"]
+
+
+def _deltas(measures: list[str]) -> T.StructType:
+    return T.StructType([T.StructField("season", T.IntegerType())] + [T.StructField(m, T.LongType()) for m in measures])
 
 
 def start_cleaning_audit(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None, once: bool = True
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
     """Maintain per-season counts of delivered and rejected lines.
 
-    Each batch counts all its rows, but only lines (and game keys) not seen
-    in an earlier batch: the batch's lines are anti-joined with the log of
-    lines first seen before it. Both the new-lines log and the count deltas
-    are written per batch id, so a replayed batch recomputes the same delta
-    against the same history and never counts twice.
+    Three queries over the same landing folder, each writing per-season
+    count deltas per micro-batch: every row (for ``n_rows``); lines first
+    seen, by the rule they fail (de-duplicated on ``(file_name, line_no)`` by
+    the state store); and game keys first seen among valid lines
+    (de-duplicated on ``(season, game_key)``). No batch reads the history of
+    earlier batches, and a replayed batch rewrites nothing, so repeats and
+    restarts are never counted twice.
     """
-    seen_log = BatchLog(spark, f"{table}/lines")
-    delta_log = BatchLog(spark, f"{table}/deltas")
+    rows_log = BatchLog(spark, f"{table}/rows")
+    lines_log = BatchLog(spark, f"{table}/lines")
+    games_log = BatchLog(spark, f"{table}/games")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if seen_log.committed(batch_id) and delta_log.committed(batch_id):
-            return
-        facts = (
-            checked_lines(batch)
-            .select(
-                "season",
-                "file_name",
-                "line_no",
-                "check",
-                F.when(F.col("check") == fx.VALID, fx.game_key("fields")).alias("game_key"),
-            )
-            .groupBy("season", "file_name", "line_no")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("check").alias("check"), F.first("game_key").alias("game_key"))
-            .persist()
-        )
-        history = seen_log.read(LINE_FACTS).where(F.col("batch_id") < batch_id)
-        new_lines = facts.join(history.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        seen_games = history.where(F.col("check") == fx.VALID).select("season", "game_key")
-        new_games = (
-            new_lines.where(F.col("check") == fx.VALID)
-            .select("season", "game_key")
-            .distinct()
-            .join(seen_games, ["season", "game_key"], "left_anti")
-        )
+    def rows_sink(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("season").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        rows_log.write(delta.coalesce(1), batch_id)
+
+    def lines_sink(batch: DataFrame, batch_id: int) -> None:
         c = F.col("check")
-        rows = facts.groupBy("season").agg(F.sum("copies").alias("n_rows"))
-        lines = new_lines.groupBy("season").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(c == fx.SHORT).alias("n_short"),
-            F.count_if(c == fx.EMPTY_FIELD).alias("n_empty_field"),
-            F.count_if(c == fx.BAD_SCORE).alias("n_bad_score"),
-            F.count_if(c == fx.VALID).alias("n_valid"),
+        delta = batch.groupBy("season").agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+            F.count_if(c == fx.SHORT).cast("bigint").alias("n_short"),
+            F.count_if(c == fx.EMPTY_FIELD).cast("bigint").alias("n_empty_field"),
+            F.count_if(c == fx.BAD_SCORE).cast("bigint").alias("n_bad_score"),
+            F.count_if(c == fx.VALID).cast("bigint").alias("n_valid"),
         )
-        games = new_games.groupBy("season").agg(F.count(F.lit(1)).alias("n_games"))
-        delta = rows.join(lines, "season", "left").join(games, "season", "left").select(
-            F.col("season").cast("int"), *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in AUDIT_MEASURES]
-        )
-        seen_log.write(new_lines.select(*LINE_FACTS.fieldNames()), batch_id)
-        delta_log.write(delta.coalesce(1), batch_id)
-        facts.unpersist()
+        lines_log.write(delta.coalesce(1), batch_id)
+
+    def games_sink(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("season").agg(F.count(F.lit(1)).cast("bigint").alias("n_games"))
+        games_log.write(delta.coalesce(1), batch_id)
+
+    def lines() -> DataFrame:
+        return line_stream(spark, landing, files_per_batch)
 
-    return _start(line_stream(spark, landing, files_per_batch), sink, checkpoint, mode="append", once=once)
+    checked = checked_lines(lines()).select(
+        "season",
+        "file_name",
+        "line_no",
+        "check",
+        F.when(F.col("check") == fx.VALID, fx.game_key("fields")).alias("game_key"),
+    )
+    new_lines = checked.dropDuplicates(["file_name", "line_no"])
+    new_games = (
+        checked_lines(lines())
+        .where(F.col("check") == fx.VALID)
+        .select("season", fx.game_key("fields").alias("game_key"))
+        .dropDuplicates(["season", "game_key"])
+    )
+    return (
+        _start(lines().select("season"), rows_sink, f"{checkpoint}/rows", mode="append", once=once),
+        _start(new_lines, lines_sink, f"{checkpoint}/lines", mode="append", once=once),
+        _start(new_games, games_sink, f"{checkpoint}/games", mode="append", once=once),
+    )
 
 
 def current_cleaning_audit(spark: SparkSession, table: str) -> DataFrame:
-    sums = BatchLog(spark, f"{table}/deltas").summed(AUDIT_DELTAS, ["season"], AUDIT_MEASURES)
-    return sums.select(F.col("season").cast("int"), *AUDIT_MEASURES)
+    rows = BatchLog(spark, f"{table}/rows").summed(_deltas(["n_rows"]), ["season"], ["n_rows"])
+    lines = BatchLog(spark, f"{table}/lines").summed(_deltas(LINE_MEASURES), ["season"], LINE_MEASURES)
+    games = BatchLog(spark, f"{table}/games").summed(_deltas(["n_games"]), ["season"], ["n_games"])
+    joined = rows.join(lines, "season", "full").join(games, "season", "full")
+    return joined.select(
+        F.col("season").cast("int"), *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in AUDIT_MEASURES]
+    )
 
 
 # -- latest game versions -------------------------------------------------------------

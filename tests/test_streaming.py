@@ -40,8 +40,8 @@ def test_cleaning_audit_stream_counts_repeats_once(spark):
     d2 = d1.unionByName(lines_frame(spark, [make_line(3)]).selectExpr("season", "file_name", "line_no + 10 as line_no", "value", "loaded_at"))
     d1.write.parquet(f"{work}/landing/d1")
     d2.write.parquet(f"{work}/landing/d2")
-    q = stream.start_cleaning_audit(spark, f"{work}/landing/*", f"{work}/table", f"{work}/ck", 1)
-    q.awaitTermination()
+    for q in stream.start_cleaning_audit(spark, f"{work}/landing/*", f"{work}/table", f"{work}/ck", 1):
+        q.awaitTermination()
     got = spark_rows(stream.current_cleaning_audit(spark, f"{work}/table"))
     assert got == spark_rows(season_cleaning_audit(d1.unionByName(d2)))
 
