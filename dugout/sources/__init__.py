@@ -10,7 +10,7 @@ from dugout.sources.tables import (
     read_table,
     teams,
 )
-from dugout.sources.text import scan_season_files
+from dugout.sources.text import lines_from_text, scan_season_files
 
 __all__ = [
     "SCHEMAS",
@@ -18,6 +18,7 @@ __all__ = [
     "forecasts",
     "fresh_dir",
     "game_lines",
+    "lines_from_text",
     "parks",
     "path_exists",
     "people",

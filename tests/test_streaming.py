@@ -52,3 +52,23 @@ def test_batch_log_skips_a_committed_batch(spark):
     assert log.write(df, 0)
     assert not log.write(df, 0)
     assert log.read(df.schema).count() == 1
+
+
+def test_text_deliveries_label_like_the_table(spark):
+    from dugout.sources import lines_from_text
+
+    work = _work()
+    # Made-up season files: one delivery, then a later correction of game 2.
+    first = [make_line(i, "3", "5") for i in range(4)]
+    with open(os.path.join(work, "GL2021_TST.TXT"), "w") as fh:
+        fh.write("\n".join(first) + "\n")
+    os.makedirs(os.path.join(work, "rev"))
+    with open(os.path.join(work, "rev", "GL2021_TST_REV1.TXT"), "w") as fh:
+        fh.write(make_line(2, "9", "5") + "\r\n")
+    os.utime(os.path.join(work, "GL2021_TST.TXT"), (1_600_000_000, 1_600_000_000))
+    lines = lines_from_text(spark, {2021: os.path.join(work, "*.TXT")}).unionByName(
+        lines_from_text(spark, {2021: os.path.join(work, "rev", "*.TXT")})
+    )
+    games = {r["game_key"]: r["label"] for r in labelled_games(lines).collect()}
+    assert len(games) == 4
+    assert sorted(games.values()) == [0, 1, 1, 1]
