@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: ingestion, features, tree, metrics, forecasts, reports."""

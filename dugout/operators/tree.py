@@ -236,7 +236,8 @@ def _keyed(pairs: Mapping[tuple[int, int], object], model: Column, node: Column)
     return expr
 
 
-def _by_model(values: Mapping[int, object], model: Column) -> Column:
+def constant_by_model(values: Mapping[int, object], model: Column) -> Column:
+    """A CASE expression giving a per-model constant."""
     expr = None
     for m, v in values.items():
         expr = F.when(model == F.lit(m), F.lit(v)) if expr is None else expr.when(model == F.lit(m), F.lit(v))

@@ -1,0 +1 @@
+"""Labelled games, evaluations and ready-to-run jobs."""

@@ -172,8 +172,8 @@ def rolling_backtest(
     return m.select(
         (F.col("test_season") - 1).cast("int").alias("train_season"),
         "test_season",
-        tree._by_model(n_train, F.col("test_season")).cast("bigint").alias("n_train"),
+        tree.constant_by_model(n_train, F.col("test_season")).cast("bigint").alias("n_train"),
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),
-        tree._by_model(sizes, F.col("test_season")).cast("int").alias("vocabulary_size"),
+        tree.constant_by_model(sizes, F.col("test_season")).cast("int").alias("vocabulary_size"),
         *METRIC_COLUMNS,
     )
