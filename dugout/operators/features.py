@@ -7,6 +7,7 @@ and never with the width of the vocabulary.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,10 +52,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     """Hint a broadcast only after measuring the frame; larger frames go by shuffle.
 
     The frame must have a known row bound (a capped vocabulary, a directory).
-    Beyond ``limit`` the join is a shuffle join, where adaptive execution
-    splits partitions skewed by hot keys.
+    It is kept in memory while measured, so the join reuses the measured rows
+    instead of computing them again. Beyond ``limit`` the join is a shuffle
+    join, where adaptive execution splits partitions skewed by hot keys.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if estimated_bytes(kept) <= limit else kept
 
 
 def fit_vocabulary(
