@@ -52,11 +52,11 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     """Hint a broadcast only after measuring the frame; larger frames go by shuffle.
 
     The frame must have a known row bound (a capped vocabulary, a directory).
-    It is kept in memory while measured, so the join reuses the measured rows
-    instead of computing them again. Beyond ``limit`` the join is a shuffle
+    A frame not yet cached is kept in memory while measured, so the join
+    reuses the measured rows instead of computing them again. Beyond ``limit`` the join is a shuffle
     join, where adaptive execution splits partitions skewed by hot keys.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(kept) if estimated_bytes(kept) <= limit else kept
 
 

@@ -305,24 +305,32 @@ def _candidates(stats: DataFrame, open_nodes: DataFrame, max_count: int) -> Data
             )
         )
     keep = ["model", "node", "token", "idx", "n0", "n1", "w0", "w1", "min_leaf", "min_gain"]
-    split = (
-        with_totals.select(*keep, F.explode(F.array(*options)).alias("s"))
-        .where(F.col("s").isNotNull())
-        .select(*keep, "s.v", "s.a", "s.r0", "s.r1")
-        .withColumn("l0", F.col("n0") - F.col("r0"))
-        .withColumn("l1", F.col("n1") - F.col("r1"))
-        .where(
-            (F.col("l0") + F.col("l1") >= F.col("min_leaf")) & (F.col("r0") + F.col("r1") >= F.col("min_leaf"))
-        )
-    )
+    exploded = with_totals.select(*keep, F.explode(F.array(*options)).alias("s"))
+    r0, r1 = F.col("s.r0"), F.col("s.r1")
+    l0, l1 = F.col("n0") - r0, F.col("n1") - r1
     w0, w1 = F.col("w0"), F.col("w1")
-    lw0, lw1 = F.col("l0") * w0, F.col("l1") * w1
-    rw0, rw1 = F.col("r0") * w0, F.col("r1") * w1
+    lw0, lw1 = l0 * w0, l1 * w1
+    rw0, rw1 = r0 * w0, r1 * w1
     pw0, pw1 = F.col("n0") * w0, F.col("n1") * w1
     total = pw0 + pw1
     gain = _gini(pw0, pw1) - ((lw0 + lw1) / total) * _gini(lw0, lw1) - ((rw0 + rw1) / total) * _gini(rw0, rw1)
-    return split.select("model", "node", "token", "idx", "a", "l0", "l1", "r0", "r1", "min_gain", gain.alias("gain")).where(
-        F.col("gain") >= F.col("min_gain")
+    allowed = (
+        F.col("s").isNotNull()
+        & (l0 + l1 >= F.col("min_leaf"))
+        & (r0 + r1 >= F.col("min_leaf"))
+        & (gain >= F.col("min_gain"))
+    )
+    return exploded.where(allowed).select(
+        "model",
+        "node",
+        "token",
+        "idx",
+        F.col("s.a").alias("a"),
+        l0.alias("l0"),
+        l1.alias("l1"),
+        r0.alias("r0"),
+        r1.alias("r1"),
+        gain.alias("gain"),
     )
 
 
@@ -383,7 +391,7 @@ def fit_trees(
         )
     ).persist(StorageLevel.MEMORY_AND_DISK)
     vocab_ids = broadcast_if_small(vocab.select(F.col("model").cast("int").alias("model"), "token", "idx"))
-    held = [rows]
+    held = [rows, vocab_ids]
     root_stats = None
     try:
         roots = rows.groupBy("model").agg(
