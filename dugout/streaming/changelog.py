@@ -4,7 +4,9 @@ Each micro-batch writes its changed rows to ``<root>/batch_id=<n>``. A batch
 that already committed (its folder holds ``_SUCCESS``) is skipped, so a
 batch replayed after a failure or restart is never written twice. Readers
 see committed batches only and resolve the current row of each key as the
-one from the highest batch.
+one from the highest batch. ``compact`` writes the resolved rows as a
+snapshot; readers then read the newest snapshot and the batches after it,
+so reads stay proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -47,27 +49,68 @@ class BatchLog:
         writer.parquet(self.batch_dir(batch_id))
         return True
 
-    def committed_dirs(self) -> list[str]:
+    def snapshot_dir(self, upto: int) -> str:
+        return f"{self.root}/snapshot_upto={upto}"
+
+    def _committed(self, prefix: str) -> list[int]:
         p, fs = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id="):
-                b = int(name.split("=", 1)[1])
-                if self.committed(b):
-                    out.append(b)
-        return [self.batch_dir(b) for b in sorted(out)]
+            if status.isDirectory() and name.startswith(prefix + "="):
+                n = int(name.split("=", 1)[1])
+                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                    out.append(n)
+        return sorted(out)
+
+    def latest_snapshot(self) -> int | None:
+        snaps = self._committed("snapshot_upto")
+        return snaps[-1] if snaps else None
+
+    def committed_dirs(self) -> list[str]:
+        """Committed batches after the latest snapshot."""
+        after = self.latest_snapshot()
+        return [self.batch_dir(b) for b in self._committed("batch_id") if after is None or b > after]
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """Every committed row (the columns of ``schema``) with its ``batch_id``."""
-        dirs = self.committed_dirs()
-        if not dirs:
-            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+        """Every live row (the columns of ``schema``) with its ``batch_id``.
+
+        Live rows are the latest snapshot's (tagged with the batch it covers)
+        and those of committed batches after it.
+        """
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-        rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*dirs)
-        return rows.select(*full.fieldNames())
+        parts = []
+        snap = self.latest_snapshot()
+        if snap is not None:
+            rows = self.spark.read.schema(schema).parquet(self.snapshot_dir(snap))
+            parts.append(rows.withColumn("batch_id", F.lit(snap).cast("int")).select(*full.fieldNames()))
+        dirs = self.committed_dirs()
+        if dirs:
+            rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*dirs)
+            parts.append(rows.select(*full.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, rows: DataFrame) -> int | None:
+        """Write ``rows`` (the log's resolved content) as a snapshot covering every committed batch.
+
+        Readers then skip the batches it covers; nothing is deleted. Returns
+        the last batch covered, or None when there is nothing new to cover.
+        """
+        batches = self._committed("batch_id")
+        if not batches or batches[-1] == self.latest_snapshot():
+            return None
+        upto = batches[-1]
+        target = self.snapshot_dir(upto)
+        if not path_exists(self.spark, f"{target}/_SUCCESS"):
+            rows.write.mode("append").parquet(target)
+        return upto
 
     def current(self, schema: T.StructType, key: list[str]) -> DataFrame:
         """The newest committed row of each key."""
@@ -85,3 +128,11 @@ class BatchLog:
         """Per key, the sum of each measure over all committed batches."""
         rows = self.read(schema)
         return rows.groupBy(*key).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+
+    def compact_current(self, schema: T.StructType, key: list[str]) -> int | None:
+        """Snapshot the newest row of each key."""
+        return self.compact(self.current(schema, key).select(*schema.fieldNames()))
+
+    def compact_summed(self, schema: T.StructType, key: list[str], measures: list[str]) -> int | None:
+        """Snapshot the per-key sums of the measures."""
+        return self.compact(self.summed(schema, key, measures).select(*schema.fieldNames()))

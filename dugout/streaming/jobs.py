@@ -355,3 +355,31 @@ def current_forecast_metrics(spark: SparkSession, table: str) -> DataFrame:
         F.col("prediction").cast("double").alias("prediction"),
     )
     return metrics.evaluate(pairs, ["source", "season", "day_night"])
+
+
+# -- compaction --------------------------------------------------------------------------
+# Run between micro-batches (or on a schedule): each writes the current
+# content of a job's change log as a snapshot, so readers skip old batches.
+
+
+def compact_labelled_games(spark: SparkSession, table: str) -> None:
+    BatchLog(spark, table).compact_current(LABELLED, ["game_key"])
+
+
+def compact_cleaning_audit(spark: SparkSession, table: str) -> None:
+    BatchLog(spark, f"{table}/rows").compact_summed(_deltas(["n_rows"]), ["season"], ["n_rows"])
+    BatchLog(spark, f"{table}/lines").compact_summed(_deltas(LINE_MEASURES), ["season"], LINE_MEASURES)
+    BatchLog(spark, f"{table}/games").compact_summed(_deltas(["n_games"]), ["season"], ["n_games"])
+
+
+def compact_game_versions(spark: SparkSession, table: str) -> None:
+    BatchLog(spark, table).compact_current(CURRENT_GAME, ["game_key"])
+
+
+def compact_scores(spark: SparkSession, table: str) -> None:
+    BatchLog(spark, table).compact_current(SCORED, ["game_key"])
+
+
+def compact_forecast_metrics(spark: SparkSession, table: str) -> None:
+    BatchLog(spark, f"{table}/forecasts").compact_current(STANDING, ["game_key", "source"])
+    BatchLog(spark, f"{table}/games").compact_current(GAME_OUTCOMES, ["game_key"])

@@ -72,3 +72,26 @@ def test_text_deliveries_label_like_the_table(spark):
     games = {r["game_key"]: r["label"] for r in labelled_games(lines).collect()}
     assert len(games) == 4
     assert sorted(games.values()) == [0, 1, 1, 1]
+
+
+def test_compaction_keeps_reads_equal(spark):
+    log = BatchLog(spark, os.path.join(_work(), "log"))
+    schema = spark.createDataFrame([], "key string, v int").schema
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.compact_current(schema, ["key"]) == 1
+    assert log.compact_current(schema, ["key"]) is None
+    log.write(spark.createDataFrame([("b", 3)], schema), 2)
+    got = sorted(tuple(r) for r in log.current(schema, ["key"]).collect())
+    assert got == [("a", 2), ("b", 3)]
+    assert log.committed_dirs() == [log.batch_dir(2)]
+
+
+def test_compaction_of_summed_counts(spark):
+    log = BatchLog(spark, os.path.join(_work(), "sums"))
+    schema = spark.createDataFrame([], "season int, n bigint").schema
+    log.write(spark.createDataFrame([(2021, 2), (2022, 1)], schema), 0)
+    log.compact_summed(schema, ["season"], ["n"])
+    log.write(spark.createDataFrame([(2021, 5)], schema), 1)
+    got = sorted(tuple(r) for r in log.summed(schema, ["season"], ["n"]).collect())
+    assert got == [(2021, 7), (2022, 1)]
