@@ -304,3 +304,33 @@ def home_win_rate_by_surface(chosen: DataFrame, parks: DataFrame) -> DataFrame:
         .agg(F.sum("n_games").cast("bigint").alias("n_games"), F.sum("n_home_wins").cast("bigint").alias("n_home_wins"))
         .select("surface", "n_games", "n_home_wins", _rate("n_home_wins", "n_games").alias("home_win_rate"))
     )
+
+
+def home_advantage_by_team(chosen: DataFrame) -> DataFrame:
+    """Per season and team: win rate at home, win rate on the road, and their difference.
+
+    A tie is not a win. Rates of a side with no games are null, and so is
+    the difference.
+    """
+    sides = F.array(
+        F.struct(F.col("home_team").alias("team"), F.lit(True).alias("home"), (F.col("home_score") > F.col("vis_score")).alias("won")),
+        F.struct(F.col("vis_team").alias("team"), F.lit(False).alias("home"), (F.col("vis_score") > F.col("home_score")).alias("won")),
+    )
+    s = chosen.select("season", F.explode(sides).alias("s")).select("season", "s.*")
+    per = s.groupBy("season", "team").agg(
+        F.count_if(F.col("home")).alias("home_games"),
+        F.count_if(F.col("home") & F.col("won")).alias("home_wins"),
+        F.count_if(~F.col("home")).alias("road_games"),
+        F.count_if(~F.col("home") & F.col("won")).alias("road_wins"),
+    )
+    home_rate = F.try_divide(F.col("home_wins").cast("double"), F.col("home_games").cast("double"))
+    road_rate = F.try_divide(F.col("road_wins").cast("double"), F.col("road_games").cast("double"))
+    return per.select(
+        F.col("season").cast("int"),
+        "team",
+        F.col("home_games").cast("bigint"),
+        F.col("road_games").cast("bigint"),
+        home_rate.alias("home_win_rate"),
+        road_rate.alias("road_win_rate"),
+        (home_rate - road_rate).alias("home_advantage"),
+    )

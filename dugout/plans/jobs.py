@@ -192,6 +192,16 @@ def team_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.team_season_records(chosen)
 
 
+def team_home_advantage_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chosen = _chosen(
+        spark,
+        tables_dir,
+        vis_team=field_of(layout.VIS_TEAM_POS),
+        home_team=field_of(layout.HOME_TEAM_POS),
+    )
+    return profiles.home_advantage_by_team(chosen)
+
+
 def appearances_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = _chosen(spark, tables_dir, people=profiles.person_slots())
     return profiles.appearances_by_person(chosen, src.people(spark, tables_dir))
