@@ -79,3 +79,29 @@ def calibration(standing: DataFrame, games: DataFrame, buckets: int = 10) -> Dat
         F.avg(p).alias("mean_stated"),
         F.avg(F.col("label").cast("double")).alias("observed_rate"),
     )
+
+
+def model_agreement(standing: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per source and season: how often the model's prediction matches the standing pick.
+
+    ``scored`` holds labelled games with the model's ``prediction``. Beside
+    the agreement rate it reports, where the two disagree, how often each
+    side was right.
+    """
+    picks = standing.select("game_key", "source", F.col("prediction").cast("double").alias("pick"))
+    model = scored.select(
+        "game_key", "season", F.col("label").cast("double").alias("y"), F.col("prediction").cast("double").alias("p")
+    )
+    pairs = picks.join(model, "game_key").select(
+        "source",
+        F.col("season").cast("int").alias("season"),
+        (F.col("p") == F.col("y")).alias("model_right"),
+        (F.col("pick") == F.col("y")).alias("source_right"),
+        (F.col("p") == F.col("pick")).alias("agree"),
+    )
+    return pairs.groupBy("source", "season").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_games"),
+        F.avg(F.col("agree").cast("double")).alias("agreement"),
+        F.count_if(~F.col("agree") & F.col("model_right")).cast("bigint").alias("n_model_right_alone"),
+        F.count_if(~F.col("agree") & F.col("source_right")).cast("bigint").alias("n_source_right_alone"),
+    )

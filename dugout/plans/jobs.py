@@ -496,6 +496,14 @@ def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.calibration(standing, labelled_games(_lines(spark, tables_dir)))
 
 
+def forecast_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2021 holdout model against each forecast source, season by season."""
+    model = _holdout(spark, tables_dir).model
+    scored = model.predict(labelled_games(_lines(spark, tables_dir)))
+    standing = forecasts.latest_forecasts(src.forecasts(spark, tables_dir))
+    return forecasts.model_agreement(standing, scored)
+
+
 def metrics_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _forecast_pairs(spark, tables_dir, "day_night")
     return metrics.evaluate(pairs, ["source", "season", "day_night"])

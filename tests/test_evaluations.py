@@ -66,3 +66,9 @@ def test_random_split_share_is_within_bounds(spark, tables_dir):
     assert n == len({r["game_key"] for r in rows})
     share = sum(r["is_train"] for r in rows) / n
     assert abs(share - 0.7) <= 4 * math.sqrt(0.21 / n)
+
+
+def test_disagreements_have_exactly_one_right_side(spark, tables_dir):
+    for r in jobs.forecast_vs_model_agreement(spark, tables_dir).collect():
+        disagree = round(r["n_games"] * (1 - r["agreement"]))
+        assert r["n_model_right_alone"] + r["n_source_right_alone"] == disagree
