@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.fields import trim_space
+from dugout.operators import metrics
 
 
 def pick_prediction(pick: str = "pick") -> F.Column:
@@ -71,14 +72,8 @@ def calibration(standing: DataFrame, games: DataFrame, buckets: int = 10) -> Dat
     games; ``prob_bucket`` is the lower edge of the probability's bucket
     (width ``1 / buckets``, the last bucket closed at 1).
     """
-    p = F.col("home_win_prob")
-    bucket = F.least(F.floor(p * buckets), F.lit(buckets - 1)) / F.lit(float(buckets))
-    joined = standing.where(p.isNotNull()).join(games.select("game_key", "label"), "game_key")
-    return joined.groupBy("source", bucket.alias("prob_bucket")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_forecasts"),
-        F.avg(p).alias("mean_stated"),
-        F.avg(F.col("label").cast("double")).alias("observed_rate"),
-    )
+    joined = standing.join(games.select("game_key", "label"), "game_key")
+    return metrics.calibration(joined, "home_win_prob", ["source"], buckets).withColumnRenamed("n", "n_forecasts")
 
 
 def model_agreement(standing: DataFrame, scored: DataFrame) -> DataFrame:

@@ -123,3 +123,24 @@ def swapped_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         fp.alias("m_10"),
         tp.alias("m_11"),
     )
+
+
+def calibration(
+    scored: DataFrame, probability: str, by: Sequence[str] = (), buckets: int = 10, label: str = "label"
+) -> DataFrame:
+    """Per group and probability bucket: rows, mean stated probability, observed rate of label 1.
+
+    ``prob_bucket`` is the lower edge of the bucket (width ``1 / buckets``,
+    the last bucket closed at 1); rows without a probability are skipped.
+    """
+    p = F.col(probability)
+    bucket = F.least(F.floor(p * buckets), F.lit(buckets - 1)) / F.lit(float(buckets))
+    return (
+        scored.where(p.isNotNull())
+        .groupBy(*by, bucket.alias("prob_bucket"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.avg(p).alias("mean_stated"),
+            F.avg(F.col(label).cast("double")).alias("observed_rate"),
+        )
+    )

@@ -504,6 +504,13 @@ def forecast_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFra
     return forecasts.model_agreement(standing, scored)
 
 
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the 2021 holdout model's home-win probability, season by season."""
+    model = _holdout(spark, tables_dir).model
+    scored = model.predict(labelled_games(_lines(spark, tables_dir)))
+    return metrics.calibration(scored, "probability", ["season"]).withColumnRenamed("n", "n_games")
+
+
 def metrics_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _forecast_pairs(spark, tables_dir, "day_night")
     return metrics.evaluate(pairs, ["source", "season", "day_night"])

@@ -72,3 +72,10 @@ def test_disagreements_have_exactly_one_right_side(spark, tables_dir):
     for r in jobs.forecast_vs_model_agreement(spark, tables_dir).collect():
         disagree = round(r["n_games"] * (1 - r["agreement"]))
         assert r["n_model_right_alone"] + r["n_source_right_alone"] == disagree
+
+
+def test_model_calibration_covers_every_game(spark, tables_dir):
+    rows = jobs.model_calibration(spark, tables_dir).collect()
+    n_games = labelled_games(game_lines(spark, tables_dir)).count()
+    assert sum(r["n_games"] for r in rows) == n_games
+    assert all(0.0 <= r["prob_bucket"] <= 0.9 and 0.0 <= r["observed_rate"] <= 1.0 for r in rows)
