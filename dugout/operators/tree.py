@@ -366,6 +366,7 @@ def fit_trees(
     min_leaf: int = 10,
     min_info_gain: float = 0.0,
     class_weights: Mapping[int, Mapping[int, float]] | None = None,
+    merge_leaves: bool = True,
 ) -> dict[int, DecisionTree]:
     """Grow one tree per ``model`` key in the same passes over the data.
 
@@ -376,7 +377,8 @@ def fit_trees(
     Each row carries its current node, moved down once per level by a join
     with that level's splits. Rows weigh by their class under ``scheme``
     (see ``class_weights_for``) unless ``class_weights`` gives the weights
-    per model.
+    per model. With ``merge_leaves`` (the default, as in Spark ML) sibling
+    leaves with the same prediction are merged into their parent.
     """
     spark = train.sparkSession
     # Every level reads the training rows, which come out of parsing and a
@@ -461,7 +463,7 @@ def fit_trees(
             r.unpersist()
         if root_stats is not None:
             root_stats.unpersist()
-    return {m: DecisionTree(_prune(nodes[m]), params[m]) for m in nodes}
+    return {m: DecisionTree(_prune(nodes[m]) if merge_leaves else nodes[m], params[m]) for m in nodes}
 
 
 def fit_tree(
@@ -474,6 +476,7 @@ def fit_tree(
     tokens: str = "tokens",
     label: str = "label",
     class_weights: Mapping[int, float] | None = None,
+    merge_leaves: bool = True,
 ) -> DecisionTree:
     """Grow a weighted binary tree on ``train`` (``label`` 0/1 and a token bag).
 
@@ -484,7 +487,14 @@ def fit_tree(
     one = train.select(F.lit(0).alias("model"), F.col(label).alias("label"), F.col(tokens).alias("tokens"))
     weights = None if class_weights is None else {0: class_weights}
     trees = fit_trees(
-        one, vocab.select(F.lit(0).alias("model"), "token", "idx"), scheme, max_depth, min_leaf, min_info_gain, weights
+        one,
+        vocab.select(F.lit(0).alias("model"), "token", "idx"),
+        scheme,
+        max_depth,
+        min_leaf,
+        min_info_gain,
+        weights,
+        merge_leaves,
     )
     return trees[0]
 

@@ -99,3 +99,15 @@ def test_feature_importance_matches_spark_ml(spark, tables_dir):
     assert ours.keys() == theirs.keys()
     for t, v in ours.items():
         assert v == pytest.approx(theirs[t], abs=1e-9)
+
+
+def test_unmerged_tree_predicts_the_same(spark, tables_dir):
+    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
+    train, test = tables.split_frames(games)
+    vocab = features.fit_vocabulary(games).persist()
+    merged = tree.fit_tree(train, vocab, "balanced")
+    full = tree.fit_tree(train, vocab, "balanced", merge_leaves=False)
+    assert len(full.nodes) >= len(merged.nodes)
+    a = {r["game_key"]: r["prediction"] for r in merged.predict(test).collect()}
+    b = {r["game_key"]: r["prediction"] for r in full.predict(test).collect()}
+    assert a == b
