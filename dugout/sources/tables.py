@@ -97,10 +97,14 @@ def spread(df: DataFrame) -> DataFrame:
     come in many splits and are left untouched, so the raw lines are never
     shuffled at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep
+        # the scan as it is.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
