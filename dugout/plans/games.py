@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout import layout
 from dugout.functions import fields as fx
 from dugout.operators.ingest import checked_lines, labelled_lines
 
@@ -134,5 +133,4 @@ __all__ = [
     "labelled_games",
     "rejected_lines",
     "season_cleaning_audit",
-    "layout",
 ]
