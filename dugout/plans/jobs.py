@@ -94,11 +94,13 @@ def pack_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_labelled_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled games, written as a table partitioned by season, with the rejects counted.
 
-    The cleaning audit (rejects per season and rule) is written beside it.
+    The cleaning audit (rejects per season and rule) and the rejected lines
+    with the rule each fails are written beside it.
     """
     lines = _lines(spark, tables_dir)
     out = fresh_dir(spark, "labelled_games")
     write_table(_audit(lines).coalesce(1), f"{out}/cleaning_audit")
+    write_table(_rejected(lines), f"{out}/rejected_lines", partition_by=("season",))
     write_table(labelled_games(lines), f"{out}/games", partition_by=("season",))
     return spark.read.parquet(f"{out}/games").select(*LABELLED_COLUMNS)
 
