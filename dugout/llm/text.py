@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,7 +66,7 @@ def hash_words(texts: Sequence[bytes | None], lower: bool = False) -> Words:
     space = (raw == 32) | ((raw >= 9) & (raw <= 13))
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edge[::2], edge[1::2]
-    size = 1 << max(21, (len(raw)).bit_length())
+    size = 1 << max(20, len(raw).bit_length())
     total = np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(raw)])
     hashes = (total[ends - 1] - total[starts - 1]) * _powers(_BASE_INVERSE, size)[starts]
     borders = np.cumsum([1, *(len(t) + 1 for t in texts)])
