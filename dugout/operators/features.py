@@ -7,15 +7,11 @@ and never with the width of the vocabulary.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Largest vocabulary, as the count vectorizer of Spark ML caps it by default.
 MAX_VOCABULARY = 262144
-# Largest table broadcast to every task; bigger ones are joined by a shuffle.
-BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def counted_tokens(tokens: str = "tokens") -> F.Column:
@@ -36,30 +32,6 @@ def token_counts(games: DataFrame, keep: tuple[str, ...] = ("game_key",)) -> Dat
     )
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Bytes the rows of a bounded frame take, counting strings by their UTF-8 length."""
-    parts = [F.lit(16)]
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            parts.append(F.coalesce(F.octet_length(f.name), F.lit(0)) + 8)
-        else:
-            parts.append(F.lit(8))
-    total = df.agg(F.sum(sum(parts[1:], parts[0])).alias("b")).first()["b"]
-    return int(total or 0)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast only after measuring the frame; larger frames go by shuffle.
-
-    The frame must have a known row bound (a capped vocabulary, a directory).
-    A frame not yet cached is kept in memory while measured, so the join
-    reuses the measured rows instead of computing them again. Beyond ``limit`` the join is a shuffle
-    join, where adaptive execution splits partitions skewed by hot keys.
-    """
-    kept = df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if estimated_bytes(kept) <= limit else kept
-
-
 def fit_vocabulary(
     games: DataFrame,
     max_size: int = MAX_VOCABULARY,
@@ -69,18 +41,22 @@ def fit_vocabulary(
     """Tokens ranked by total occurrences (desc), then token (binary order, asc).
 
     ``idx`` is the rank from 0; ranks from ``max_size`` on are dropped; with
-    ``min_games`` only tokens in at least that many games take part. Ranking
-    is a bounded top-``max_size`` selection: each partition keeps its best
-    ``max_size`` candidates and one task merges them.
+    ``min_games`` only tokens in at least that many games take part. A
+    histogram of the counts gives the count below which no token can rank, so
+    only tokens from there on are sorted.
     """
-    per_token = (
-        token_counts(games)
-        .groupBy("token")
-        .agg(F.sum("cnt").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("n_games"))
-    )
-    if min_games > 1:
+    if min_games > 1 or with_games:
+        counts = token_counts(games, ()).groupBy("token")
+        per_token = counts.agg(F.sum("cnt").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("n_games"))
         per_token = per_token.where(F.col("n_games") >= min_games)
-    top = per_token.orderBy(F.desc("term_count"), F.asc("token")).limit(max_size)
+    else:
+        per_token = games.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("term_count"))
+    ranked = Window.orderBy(F.desc("term_count"))
+    histogram = per_token.groupBy("term_count").agg(F.count(F.lit(1)).alias("n"))
+    above = histogram.withColumn("above", F.sum("n").over(ranked) - F.col("n")).where(F.col("above") < max_size)
+    lowest = above.agg(F.min("term_count").alias("lowest"))
+    top = per_token.join(F.broadcast(lowest), F.col("term_count") >= F.col("lowest"))
+    top = top.orderBy(F.desc("term_count"), F.asc("token")).limit(max_size)
     rank = Window.orderBy(F.desc("term_count"), F.asc("token"))
     cols = ["token", "idx", "term_count"] + (["n_games"] if with_games else [])
     return top.withColumn("idx", (F.row_number().over(rank) - 1).cast("int")).select(*cols)
@@ -90,11 +66,10 @@ def count_vectorize(games: DataFrame, vocab: DataFrame, key: str = "game_key") -
     """Sparse token counts over a vocabulary in long form: ``key, idx, n``.
 
     Tokens outside the vocabulary give no row, so a game with no known token
-    has none. The vocabulary is broadcast when measured small enough.
+    has none.
     """
     counts = token_counts(games, (key,))
-    v = broadcast_if_small(vocab.select("token", "idx"))
-    return counts.join(v, "token").select(key, "idx", F.col("cnt").alias("n"))
+    return counts.join(vocab.select("token", "idx"), "token").select(key, "idx", F.col("cnt").alias("n"))
 
 
 def class_priors(train: DataFrame, label: str = "label") -> DataFrame:
@@ -138,21 +113,12 @@ def attach_class_weights(train: DataFrame, scheme: str = "prior") -> DataFrame:
     return train.join(F.broadcast(weights), "label")
 
 
-def typed_examples(df: DataFrame, label: str = "label", tokens: str = "tokens") -> DataFrame:
-    """Examples with the model's input schema: ``label int`` and ``tokens array<string>``."""
-    return df.withColumn(label, F.col(label).cast("int")).withColumn(
-        tokens, F.col(tokens).cast(T.ArrayType(T.StringType()))
-    )
-
-
-def to_ml_vectors(games: DataFrame, vocab: DataFrame, output: str = "features") -> DataFrame:
-    """Token bags as Spark ML sparse count vectors over a vocabulary, for use with Spark ML.
+def typed_examples(games: DataFrame) -> DataFrame:
+    """Examples with exactly the columns ``label int`` and ``features array<string>``.
 
-    The vocabulary (capped at ``MAX_VOCABULARY`` tokens) is collected in
-    index order to build the encoder, as Spark ML's count vectorizer does.
+    The casts are strict: a value that doesn't fit its type stops the job.
     """
-    from pyspark.ml.feature import CountVectorizerModel
-
-    tokens = [r["token"] for r in vocab.select("token", "idx").orderBy("idx").limit(MAX_VOCABULARY).collect()]
-    model = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol=output)
-    return model.transform(games)
+    strict = "if({0} is null or try_cast({0} as {1}) is not null, cast({0} as {1}), raise_error('{0} does not fit {1}'))"
+    return games.select(
+        F.expr(strict.format("label", "int")).alias("label"), F.expr(strict.format("tokens", "array<string>")).alias("features")
+    )

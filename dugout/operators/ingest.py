@@ -42,13 +42,8 @@ def scan_seasons(lines: DataFrame, seasons: Iterable[int] = (2019, 2020, 2021))
 
 
 def _kept(df: DataFrame, condition: F.Column, *cols: str) -> DataFrame:
-    """One row per line where ``condition`` holds, keeping ``cols``.
-
-    Copies are dropped before the condition is applied: a filter after the
-    de-duplicating aggregation stays there, instead of being pushed below a
-    narrow scan's spreading repartition into the single scan task.
-    """
-    return once_per_line(df).where(condition).select(*cols)
+    """One row per line where ``condition`` holds, keeping ``cols``; other lines never reach the shuffle."""
+    return once_per_line(df.where(condition).select(*cols))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators.features import broadcast_if_small, token_counts
+from dugout.operators.features import token_counts
 from dugout.operators.ingest import once_per_line, with_fields
 
 
@@ -47,7 +47,7 @@ def home_win_rate_by_park(chosen: DataFrame, parks: DataFrame) -> DataFrame:
     per_park = chosen.groupBy("park_id").agg(
         F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("label") == 1).alias("n_home_wins")
     )
-    names = broadcast_if_small(parks.select("park_id", F.col("name").alias("park_name")))
+    names = parks.select("park_id", F.col("name").alias("park_name"))
     return per_park.join(names, "park_id", "left").select(
         "park_id",
         "park_name",
@@ -109,7 +109,7 @@ def unseen_token_share(games: DataFrame, vocab: DataFrame) -> DataFrame:
     Tokens are counted per game first, so the vocabulary join sees one row
     per game and distinct token rather than per occurrence.
     """
-    v = broadcast_if_small(vocab.select("token", F.lit(True).alias("known")))
+    v = vocab.select("token", F.lit(True).alias("known"))
     tc = token_counts(games, ("season", "game_key")).join(v, "token", "left")
     known = F.coalesce(F.col("known"), F.lit(False))
     per_game = tc.groupBy("season", "game_key").agg(
@@ -200,7 +200,7 @@ def appearances_by_person(chosen_people: DataFrame, people: DataFrame) -> DataFr
         .groupBy("person_id", "slot_role")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_games"))
     )
-    directory = broadcast_if_small(people.select("person_id", "role", "last_name", "first_name"))
+    directory = people.select("person_id", "role", "last_name", "first_name")
     return appearances.join(directory, "person_id", "left").select(
         "person_id", "slot_role", "n_games", "role", "last_name", "first_name"
     )
@@ -258,7 +258,7 @@ def unknown_team_references(lines: DataFrame, teams: DataFrame) -> DataFrame:
             )
         ).alias("r"),
     ).select("file_name", "line_no", "r.side", "r.team_code")
-    known = broadcast_if_small(teams.select(F.col("team_id").alias("team_code")))
+    known = teams.select(F.col("team_id").alias("team_code"))
     unknown = refs.join(known, "team_code", "left_anti")
     return unknown.dropDuplicates(["file_name", "line_no", "side"]).select("file_name", "line_no", "side", "team_code")
 
@@ -295,7 +295,7 @@ def home_win_rate_by_surface(chosen: DataFrame, parks: DataFrame) -> DataFrame:
     per_park = chosen.groupBy("park_id").agg(
         F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("label") == 1).alias("n_home_wins")
     )
-    surface = broadcast_if_small(
+    surface = (
         parks.select("park_id", F.lower(fx.trim_space(F.col("surface"))).alias("surface"))
     )
     return (

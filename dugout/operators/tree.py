@@ -1,107 +1,11 @@
-"""A class-weighted binary decision tree over token counts, grown with DataFrame aggregations.
-
-Each game is a bag of tokens; a feature is the count of one vocabulary
-token in the bag. The tree is grown level by level, as Spark ML grows its
-trees, but over a sparse representation: at each level the training rows
-are routed to their current node by a column expression, their distinct
-tokens are exploded, and one ``groupBy(node, token, count)`` with a
-map-side partial step yields every candidate split's class counts. Work per
-level grows with the 33 tokens of a game, never with rows times vocabulary
-width, and the shuffle carries only partial counts. Only the chosen splits
-(at most one per node, at most 2**depth nodes) reach the driver.
-
-Semantics follow Spark ML's ``DecisionTreeClassifier`` with Gini impurity:
-
-* a split ``count <= threshold`` sends rows left (node ``2k``), others right
-  (``2k + 1``); thresholds are midpoints between consecutive count values
-  seen in the training rows, and among thresholds giving the same partition
-  the smallest is reported;
-* a split is allowed when both children keep at least ``min_leaf`` rows and
-  its gain is at least ``min_info_gain``; a node whose best gain is not
-  positive, or at ``max_depth``, is a leaf;
-* the best split maximises gain; ties go to the lower vocabulary index,
-  then the lower threshold;
-* a node predicts 1 only when class 1 carries strictly more weight;
-* sibling leaves with the same prediction are merged, bottom up.
-
-Class weights are constant per class, so a node's weighted class totals are
-its exact integer class counts times the class weight. Training is therefore
-deterministic whatever the partitioning, and every split threshold is exact
-(no sampling of candidate thresholds).
-"""
+"""The split that a tree faces at its root: each token's Gini gain, for inspection."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from dugout.operators.features import broadcast_if_small, counted_tokens
-from dugout.sources.sinks import cut_lineage
-
-
-@dataclass
-class TreeNode:
-    node_id: int
-    depth: int
-    n0: int
-    n1: int
-    w0: float
-    w1: float
-    token: str | None = None
-    idx: int | None = None
-    threshold: float | None = None
-    is_leaf: bool = True
-
-    @property
-    def n_rows(self) -> int:
-        return self.n0 + self.n1
-
-    @property
-    def prediction(self) -> float:
-        return 1.0 if self.n1 * self.w1 > self.n0 * self.w0 else 0.0
-
-    @property
-    def probability(self) -> float:
-        total = self.n0 * self.w0 + self.n1 * self.w1
-        return (self.n1 * self.w1) / total if total > 0 else 0.0
-
-
-@dataclass
-class TreeParams:
-    max_depth: int = 5
-    min_leaf: int = 10
-    min_info_gain: float = 0.0
-    class_weights: dict[int, float] = field(default_factory=lambda: {0: 1.0, 1: 1.0})
-
-
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("node_id", T.IntegerType()),
-        T.StructField("depth", T.IntegerType()),
-        T.StructField("is_leaf", T.BooleanType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("n0", T.LongType()),
-        T.StructField("n1", T.LongType()),
-        T.StructField("probability", T.DoubleType()),
-    ]
-)
-
-NODE_COLUMNS = ["node_id", "depth", "is_leaf", "token", "threshold", "n_rows", "prediction"]
-
-
-def count_of(tokens: Column, token: str) -> Column:
-    """How often ``token`` occurs in a bag; tokens compare exactly."""
-    return F.size(F.filter(tokens, lambda t: t == F.lit(token)))
 
 
 def _gini(w0: Column, w1: Column) -> Column:
@@ -111,436 +15,6 @@ def _gini(w0: Column, w1: Column) -> Column:
     return F.when(total > 0, F.lit(1.0) - p0 * p0 - p1 * p1).otherwise(F.lit(0.0))
 
 
-class DecisionTree:
-    """A fitted tree: its nodes by id, the split tokens and the training weights."""
-
-    def __init__(self, nodes: Mapping[int, TreeNode], params: TreeParams):
-        self.nodes = dict(nodes)
-        self.params = params
-
-    # -- routing -----------------------------------------------------------
-    def route(self, tokens: Column | str = "tokens", node_id: int = 1) -> Column:
-        """Expression giving the leaf a bag of tokens reaches."""
-        t = F.col(tokens) if isinstance(tokens, str) else tokens
-        node = self.nodes[node_id]
-        if node.is_leaf:
-            return F.lit(node_id)
-        return F.when(
-            count_of(t, node.token) <= F.lit(node.threshold), self.route(t, 2 * node_id)
-        ).otherwise(self.route(t, 2 * node_id + 1))
-
-    def leaves(self) -> list[TreeNode]:
-        return [n for _, n in sorted(self.nodes.items()) if n.is_leaf]
-
-    def _by_leaf(self, leaf: Column, value) -> Column:
-        expr = None
-        for n in self.leaves():
-            v = F.lit(value(n))
-            expr = F.when(leaf == n.node_id, v) if expr is None else expr.when(leaf == n.node_id, v)
-        return expr
-
-    def predict(self, games: DataFrame, tokens: str = "tokens") -> DataFrame:
-        """``games`` with ``leaf``, ``prediction`` and ``probability`` (chance of label 1).
-
-        Scoring is a projection: the split tokens are counted in each bag with
-        array functions, so there is no join, shuffle or Python in the plan.
-        """
-        leaf = self.route(tokens)
-        scored = games.withColumn("leaf", leaf)
-        return scored.withColumn(
-            "prediction", self._by_leaf(F.col("leaf"), lambda n: n.prediction).cast("double")
-        ).withColumn("probability", self._by_leaf(F.col("leaf"), lambda n: n.probability).cast("double"))
-
-    # -- description -------------------------------------------------------
-    def conditions(self, node_id: int) -> list[str]:
-        """The tests from the root to a node, as ``'<token> <= <t>'`` or ``'<token> > <t>'``."""
-        path = []
-        k = node_id
-        while k > 1:
-            parent = self.nodes[k // 2]
-            op = "<=" if k % 2 == 0 else ">"
-            path.append(f"{parent.token} {op} {parent.threshold!r}")
-            k //= 2
-        return list(reversed(path))
-
-    def node_rows(self) -> list[tuple]:
-        return [
-            (
-                n.node_id,
-                n.depth,
-                n.is_leaf,
-                n.token,
-                n.threshold,
-                n.n_rows,
-                n.prediction,
-                n.idx,
-                n.n0,
-                n.n1,
-                n.probability,
-            )
-            for _, n in sorted(self.nodes.items())
-        ]
-
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node: ``node_id, depth, is_leaf, token, threshold, n_rows, prediction``."""
-        return spark.createDataFrame(self.node_rows(), NODE_SCHEMA).select(*NODE_COLUMNS)
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "params": {**asdict(self.params), "class_weights": {str(k): v for k, v in self.params.class_weights.items()}},
-                "nodes": [asdict(n) for _, n in sorted(self.nodes.items())],
-            }
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> DecisionTree:
-        d = json.loads(text)
-        p = d["params"]
-        params = TreeParams(
-            max_depth=p["max_depth"],
-            min_leaf=p["min_leaf"],
-            min_info_gain=p["min_info_gain"],
-            class_weights={int(k): float(v) for k, v in p["class_weights"].items()},
-        )
-        nodes = {n["node_id"]: TreeNode(**n) for n in d["nodes"]}
-        return cls(nodes, params)
-
-
-def class_weights_for(n0: int, n1: int, scheme: str) -> dict[int, float]:
-    """Per-class row weights from the training class counts.
-
-    ``prior``: each class's own share (the majority weighs more);
-    ``balanced``: the other class's share (1 when one class is absent);
-    ``none``: 1 for every row.
-    """
-    n = n0 + n1
-    if scheme == "none" or n == 0:
-        return {0: 1.0, 1: 1.0}
-    share = {0: n0 / n, 1: n1 / n}
-    if scheme == "prior":
-        return share
-    if scheme == "balanced":
-        if n0 == 0 or n1 == 0:
-            return {0: 1.0, 1: 1.0}
-        return {0: 1.0 - share[0], 1: 1.0 - share[1]}
-    raise ValueError(f"unknown weight scheme {scheme!r}")
-
-
-def _keyed(pairs: Mapping[tuple[int, int], object], model: Column, node: Column) -> Column:
-    """A CASE expression giving a per-(model, node) constant."""
-    expr = None
-    for (m, k), v in pairs.items():
-        cond = (model == F.lit(m)) & (node == F.lit(k))
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr
-
-
-def constant_by_model(values: Mapping[int, object], model: Column) -> Column:
-    """A CASE expression giving a per-model constant."""
-    expr = None
-    for m, v in values.items():
-        expr = F.when(model == F.lit(m), F.lit(v)) if expr is None else expr.when(model == F.lit(m), F.lit(v))
-    return expr
-
-
-def _route_all(trees: Mapping[int, DecisionTree], model: Column, tokens: Column) -> Column:
-    expr = None
-    for m, t in trees.items():
-        r = t.route(tokens)
-        expr = F.when(model == F.lit(m), r) if expr is None else expr.when(model == F.lit(m), r)
-    return expr
-
-
-NODE_INFO = "model int, node int, n0 bigint, n1 bigint, w0 double, w1 double, min_leaf int, min_gain double"
-SPLITS = "model int, node int, split_token string, threshold double"
-
-
-def _level_stats(rows: DataFrame, open_nodes: DataFrame, max_count: int) -> DataFrame:
-    """Per model, open node and token: rows holding the token ``c`` times, per class, c = 1..max_count.
-
-    ``open_nodes`` (one row per open node, at most models x 2**depth rows) is
-    broadcast to select the rows still being split. Grouping by ``(model,
-    node, token)`` with one conditional count per (count value, class) is a
-    fixed-width hash aggregation with a map-side partial step; hot tokens are
-    combined inside each task before the shuffle.
-    """
-    exploded = rows.join(F.broadcast(open_nodes.select("model", "node")), ["model", "node"]).select(
-        "model", "node", "label", F.explode(counted_tokens("tokens")).alias("tc")
-    )
-    cnt, label = F.col("tc.cnt"), F.col("label")
-    sums = [
-        F.count_if((cnt == c) & (label == y)).alias(f"c{c}_{y}")
-        for c in range(1, max_count + 1)
-        for y in (0, 1)
-    ]
-    return exploded.groupBy("model", "node", F.col("tc.token").alias("token")).agg(*sums)
-
-
-def _candidates(stats: DataFrame, open_nodes: DataFrame, max_count: int) -> DataFrame:
-    """Every allowed split ``count >= v`` of every open node and token, with its gain.
-
-    ``a`` is the largest count below ``v`` present at the node, so the split
-    sends counts up to ``a`` left; only values present at the node are
-    candidates, one per distinct partition. Node totals and class weights
-    come from the broadcast ``open_nodes`` table, so the expressions keep one
-    size however many models and nodes are open.
-    """
-    with_totals = stats.join(F.broadcast(open_nodes), ["model", "node"])
-    holding = sum((F.col(f"c{c}_0") + F.col(f"c{c}_1") for c in range(1, max_count + 1)), F.lit(0))
-    present = [(F.col("n0") + F.col("n1") - holding) > 0] + [
-        (F.col(f"c{c}_0") + F.col(f"c{c}_1")) > 0 for c in range(1, max_count + 1)
-    ]
-    options = []
-    for v in range(1, max_count + 1):
-        r0 = sum((F.col(f"c{c}_0") for c in range(v, max_count + 1)), F.lit(0))
-        r1 = sum((F.col(f"c{c}_1") for c in range(v, max_count + 1)), F.lit(0))
-        below = None
-        for c in range(v - 1, -1, -1):
-            below = F.when(present[c], F.lit(c)) if below is None else below.when(present[c], F.lit(c))
-        options.append(
-            F.when(
-                present[v] & below.isNotNull(),
-                F.struct(F.lit(v).alias("v"), below.alias("a"), r0.alias("r0"), r1.alias("r1")),
-            )
-        )
-    keep = ["model", "node", "token", "idx", "n0", "n1", "w0", "w1", "min_leaf", "min_gain"]
-    exploded = with_totals.select(*keep, F.explode(F.array(*options)).alias("s"))
-    r0, r1 = F.col("s.r0"), F.col("s.r1")
-    l0, l1 = F.col("n0") - r0, F.col("n1") - r1
-    w0, w1 = F.col("w0"), F.col("w1")
-    lw0, lw1 = l0 * w0, l1 * w1
-    rw0, rw1 = r0 * w0, r1 * w1
-    pw0, pw1 = F.col("n0") * w0, F.col("n1") * w1
-    total = pw0 + pw1
-    gain = _gini(pw0, pw1) - ((lw0 + lw1) / total) * _gini(lw0, lw1) - ((rw0 + rw1) / total) * _gini(rw0, rw1)
-    allowed = (
-        F.col("s").isNotNull()
-        & (l0 + l1 >= F.col("min_leaf"))
-        & (r0 + r1 >= F.col("min_leaf"))
-        & (gain >= F.col("min_gain"))
-    )
-    return exploded.where(allowed).select(
-        "model",
-        "node",
-        "token",
-        "idx",
-        F.col("s.a").alias("a"),
-        l0.alias("l0"),
-        l1.alias("l1"),
-        r0.alias("r0"),
-        r1.alias("r1"),
-        gain.alias("gain"),
-    )
-
-
-def _best_per_node(cands: DataFrame) -> DataFrame:
-    """The best candidate of each open node: highest gain, then lowest vocabulary index and count.
-
-    A ``max_by`` aggregation with a partial step, so no task ever holds all
-    candidates of a node.
-    """
-    payload = F.struct("token", "idx", "a", "l0", "l1", "r0", "r1", "gain")
-    order = F.struct(F.col("gain"), (-F.col("idx")).alias("i"), (-F.col("a")).alias("c"))
-    return cands.groupBy("model", "node").agg(F.max_by(payload, order).alias("b")).select("model", "node", "b.*")
-
-
-def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move rows at split nodes to their child; rows at leaves keep their node.
-
-    ``splits`` has one row per node split at this level and is broadcast.
-    """
-    moved = rows.join(F.broadcast(splits), ["model", "node"], "left")
-    count = F.size(F.filter(F.col("tokens"), lambda t: t == F.col("split_token")))
-    child = F.when(F.col("split_token").isNull(), F.col("node")).when(
-        count <= F.col("threshold"), F.col("node") * 2
-    ).otherwise(F.col("node") * 2 + 1)
-    return moved.select("model", "label", "tokens", child.cast("int").alias("node"))
-
-
-def fit_trees(
-    train: DataFrame,
-    vocab: DataFrame,
-    scheme: str = "prior",
-    max_depth: int = 5,
-    min_leaf: int = 10,
-    min_info_gain: float = 0.0,
-    class_weights: Mapping[int, Mapping[int, float]] | None = None,
-    merge_leaves: bool = True,
-) -> dict[int, DecisionTree]:
-    """Grow one tree per ``model`` key in the same passes over the data.
-
-    ``train`` has ``model int, label int, tokens array<string>``; ``vocab``
-    has ``model, token, idx``: each model's features are its own vocabulary's
-    tokens. Every level is one aggregation keyed by ``(model, node, token)``,
-    so training many models (one per season, say) costs the jobs of one.
-    Each row carries its current node, moved down once per level by a join
-    with that level's splits. Rows weigh by their class under ``scheme``
-    (see ``class_weights_for``) unless ``class_weights`` gives the weights
-    per model. With ``merge_leaves`` (the default, as in Spark ML) sibling
-    leaves with the same prediction are merged into their parent.
-    """
-    spark = train.sparkSession
-    # Every level reads the training rows, which come out of parsing and a
-    # shuffle; a reliable checkpoint in the shared folder means a lost
-    # executor recomputes them from the checkpoint, not from the raw lines.
-    rows = cut_lineage(
-        train.select(
-            F.col("model").cast("int").alias("model"),
-            F.col("label").cast("int").alias("label"),
-            "tokens",
-            F.lit(1).alias("node"),
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab_ids = broadcast_if_small(vocab.select(F.col("model").cast("int").alias("model"), "token", "idx"))
-    held = [rows, vocab_ids]
-    root_stats = None
-    try:
-        roots = rows.groupBy("model").agg(
-            F.count_if(F.col("label") == 0).alias("n0"),
-            F.count_if(F.col("label") == 1).alias("n1"),
-            F.max(F.array_max(F.transform(counted_tokens("tokens"), lambda x: x["cnt"]))).alias("k"),
-        ).collect()
-        if not roots:
-            raise ValueError("no training rows")
-        params: dict[int, TreeParams] = {}
-        nodes: dict[int, dict[int, TreeNode]] = {}
-        for r in roots:
-            m, n0, n1 = int(r["model"]), int(r["n0"]), int(r["n1"])
-            w = (
-                {int(k): float(v) for k, v in class_weights[m].items()}
-                if class_weights is not None
-                else class_weights_for(n0, n1, scheme)
-            )
-            params[m] = TreeParams(max_depth, min_leaf, min_info_gain, w)
-            nodes[m] = {1: TreeNode(1, 0, n0, n1, w.get(0, 1.0), w.get(1, 1.0))}
-        max_count = max(int(r["k"] or 1) for r in roots)
-        open_ids = {m: [1] for m in nodes}
-        depth = 0
-        while depth < max_depth:
-            info = [
-                (m, k, nodes[m][k].n0, nodes[m][k].n1, nodes[m][k].w0, nodes[m][k].w1, min_leaf, float(min_info_gain))
-                for m, ids in open_ids.items()
-                for k in ids
-                if nodes[m][k].n_rows >= 2 * min_leaf and nodes[m][k].n0 > 0 and nodes[m][k].n1 > 0
-            ]
-            if not info:
-                break
-            open_nodes = spark.createDataFrame(info, NODE_INFO)
-            stats = _level_stats(rows, open_nodes, max_count).join(vocab_ids, ["model", "token"])
-            if root_stats is None:
-                # Count values seen anywhere in training: the roots' statistics.
-                root_stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-                stats = root_stats
-            best = _best_per_node(_candidates(stats, open_nodes, max_count)).collect()
-            chosen = [r for r in best if r["gain"] > 0.0]
-            if not chosen:
-                break
-            thresholds = _thresholds(
-                root_stats,
-                [(int(r["model"]), r["token"], int(r["a"])) for r in chosen],
-                {m: nodes[m][1].n_rows for m in nodes},
-                max_count,
-            )
-            open_ids = {}
-            split_rows = []
-            for r in chosen:
-                m, k = int(r["model"]), int(r["node"])
-                parent = nodes[m][k]
-                parent.is_leaf = False
-                parent.token, parent.idx = r["token"], int(r["idx"])
-                parent.threshold = thresholds[(m, r["token"], int(r["a"]))]
-                nodes[m][2 * k] = TreeNode(2 * k, depth + 1, int(r["l0"]), int(r["l1"]), parent.w0, parent.w1)
-                nodes[m][2 * k + 1] = TreeNode(2 * k + 1, depth + 1, int(r["r0"]), int(r["r1"]), parent.w0, parent.w1)
-                open_ids.setdefault(m, []).extend([2 * k, 2 * k + 1])
-                split_rows.append((m, k, parent.token, parent.threshold))
-            depth += 1
-            if depth < max_depth:
-                rows = _descend(rows, spark.createDataFrame(split_rows, SPLITS)).persist(StorageLevel.MEMORY_AND_DISK)
-                held.append(rows)
-    finally:
-        for r in held:
-            r.unpersist()
-        if root_stats is not None:
-            root_stats.unpersist()
-    return {m: DecisionTree(_prune(nodes[m]) if merge_leaves else nodes[m], params[m]) for m in nodes}
-
-
-def fit_tree(
-    train: DataFrame,
-    vocab: DataFrame,
-    scheme: str = "prior",
-    max_depth: int = 5,
-    min_leaf: int = 10,
-    min_info_gain: float = 0.0,
-    tokens: str = "tokens",
-    label: str = "label",
-    class_weights: Mapping[int, float] | None = None,
-    merge_leaves: bool = True,
-) -> DecisionTree:
-    """Grow a weighted binary tree on ``train`` (``label`` 0/1 and a token bag).
-
-    Only tokens of ``vocab`` (``token, idx``) are features; others are
-    ignored. Rows weigh by their class under ``scheme`` (see
-    ``class_weights_for``) unless ``class_weights`` gives the weights.
-    """
-    one = train.select(F.lit(0).alias("model"), F.col(label).alias("label"), F.col(tokens).alias("tokens"))
-    weights = None if class_weights is None else {0: class_weights}
-    trees = fit_trees(
-        one,
-        vocab.select(F.lit(0).alias("model"), "token", "idx"),
-        scheme,
-        max_depth,
-        min_leaf,
-        min_info_gain,
-        weights,
-        merge_leaves,
-    )
-    return trees[0]
-
-
-def _thresholds(
-    root_stats: DataFrame, wanted: list[tuple[int, str, int]], n_rows: Mapping[int, int], max_count: int
-) -> dict:
-    """Spark ML's threshold for splitting after count ``a`` of a token: the midpoint
-    of ``a`` and the next count value seen in that model's training rows."""
-    if not wanted:
-        return {}
-    tokens = sorted({t for _, t, _ in wanted})
-    rows = root_stats.where((F.col("node") == 1) & F.col("token").isin(tokens)).collect()
-    seen: dict[tuple[int, str], set[int]] = {}
-    for r in rows:
-        values = {c for c in range(1, max_count + 1) if r[f"c{c}_0"] + r[f"c{c}_1"] > 0}
-        holding = sum(r[f"c{c}_0"] + r[f"c{c}_1"] for c in range(1, max_count + 1))
-        if holding < n_rows[int(r["model"])]:
-            values.add(0)
-        seen[(int(r["model"]), r["token"])] = values
-    out = {}
-    for m, token, a in wanted:
-        nxt = min(v for v in seen[(m, token)] if v > a)
-        out[(m, token, a)] = (a + nxt) / 2.0
-    return out
-
-
-def _prune(nodes: dict[int, TreeNode]) -> dict[int, TreeNode]:
-    """Merge sibling leaves with the same prediction into their parent, bottom up."""
-
-    def visit(k: int) -> None:
-        n = nodes[k]
-        if n.is_leaf:
-            return
-        visit(2 * k)
-        visit(2 * k + 1)
-        left, right = nodes[2 * k], nodes[2 * k + 1]
-        if left.is_leaf and right.is_leaf and left.prediction == right.prediction:
-            del nodes[2 * k], nodes[2 * k + 1]
-            n.is_leaf = True
-            n.token, n.idx, n.threshold = None, None, None
-
-    visit(1)
-    return nodes
-
-
 def presence_split_gains(
     train: DataFrame,
     vocab: DataFrame,
@@ -561,7 +35,7 @@ def presence_split_gains(
         F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")
     ).first()
     n0, n1 = int(totals["n0"]), int(totals["n1"])
-    known = broadcast_if_small(vocab.select("token"))
+    known = vocab.select("token")
     present = (
         rows.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
         .join(known, "token")
@@ -581,50 +55,3 @@ def presence_split_gains(
         n_absent.cast("bigint").alias("n_absent"),
         gain.cast("double").alias("gain"),
     ).where((F.col("n_present") >= min_leaf) & (F.col("n_absent") >= min_leaf))
-
-
-def predict_many(trees: Mapping[int, DecisionTree], games: DataFrame, model: str = "model", tokens: str = "tokens") -> DataFrame:
-    """Score each row with the tree of its ``model`` key: adds ``leaf``, ``prediction``, ``probability``.
-
-    One projection for all models; rows whose key has no tree get nulls.
-    """
-    m, t = F.col(model), F.col(tokens)
-    leaf = _route_all(trees, m, t)
-    scored = games.withColumn("leaf", leaf)
-
-    def per_leaf(value) -> Column:
-        pairs = {(k, n.node_id): value(n) for k, tr in trees.items() for n in tr.leaves()}
-        return _keyed(pairs, m, F.col("leaf"))
-
-    return scored.withColumn("prediction", per_leaf(lambda n: n.prediction).cast("double")).withColumn(
-        "probability", per_leaf(lambda n: n.probability).cast("double")
-    )
-
-
-def feature_importance(fitted: DecisionTree, spark: SparkSession) -> DataFrame:
-    """Per split token: its weighted impurity decrease over the tree's splits, normalised to sum to 1.
-
-    A split's decrease is its node's weight times its Gini impurity minus the
-    same for its two children, as Spark ML measures importance for a single
-    tree; ``n_splits`` counts the nodes splitting on the token.
-    """
-
-    def weighted_gini(n: TreeNode) -> float:
-        w0, w1 = n.n0 * n.w0, n.n1 * n.w1
-        total = w0 + w1
-        if total <= 0:
-            return 0.0
-        p0, p1 = w0 / total, w1 / total
-        return total * (1.0 - p0 * p0 - p1 * p1)
-
-    gains: dict[str, list] = {}
-    for k, n in fitted.nodes.items():
-        if n.is_leaf:
-            continue
-        decrease = weighted_gini(n) - weighted_gini(fitted.nodes[2 * k]) - weighted_gini(fitted.nodes[2 * k + 1])
-        g = gains.setdefault(n.token, [0.0, 0])
-        g[0] += decrease
-        g[1] += 1
-    total = sum(v[0] for v in gains.values())
-    rows = [(t, (v[0] / total) if total > 0 else 0.0, v[1]) for t, v in sorted(gains.items())]
-    return spark.createDataFrame(rows, "token string, importance double, n_splits int")

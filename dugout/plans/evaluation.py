@@ -2,23 +2,28 @@
 
 Each evaluation fits (or loads) a vocabulary and tree, scores games with a
 projection, and reports confusion counts and metrics from one aggregation.
-Counts such as ``n_train`` come from the tree's root, so no extra pass over
-the data is made to report them.
+Frames that are read several times should be written or checkpointed first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators import features, metrics, tree
+from dugout.operators import features, metrics
 from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
 from dugout.operators.tables import split_frames, train_test_split
 from dugout.plans.games import games_of
+from dugout.sources.sinks import cut_lineage
 
+#: Models fitted at the same time by the rolling backtest.
+SIDE_BY_SIDE = 5
 METRIC_COLUMNS = ["tn", "fp", "fn", "tp", "precision", "recall", "f1", "accuracy"]
 
 
@@ -34,7 +39,7 @@ class Holdout:
 
     @property
     def n_train(self) -> int:
-        return self.model.tree.nodes[1].n_rows
+        return self.model.n_train
 
     def report(self) -> DataFrame:
         """One row: season, sizes, vocabulary size, confusion counts and metrics."""
@@ -69,14 +74,11 @@ def season_holdout(
     """
     season_games = games_of(games, season)
     if split_method == "random":
-        # A random draw is only repeatable on identical input partitions, so
-        # the split is materialised once and both sides read the same draw.
-        season_games = season_games.persist()
-    train, test = split_frames(season_games, key="game_key", seed=seed, method=split_method)
-    if split_method == "random":
-        flagged = train_test_split(season_games, seed=seed, method="random").persist()
-        train = flagged.where("is_train").drop("is_train")
-        test = flagged.where("not is_train").drop("is_train")
+        # A random draw can differ when it is repeated, so it is made once and written.
+        flagged = cut_lineage(train_test_split(season_games, seed=seed, method="random"))
+        train, test = (flagged.where(side).drop("is_train") for side in ("is_train", "not is_train"))
+    else:
+        train, test = split_frames(season_games, key="game_key", seed=seed, method=split_method)
     vocab_source = season_games if vocabulary_from == "season" else train
     vocab = features.fit_vocabulary(vocab_source)
     model = fit_outcome_model(train, vocab, scheme, max_depth=max_depth, min_leaf=min_leaf)
@@ -125,7 +127,7 @@ def pooled_evaluation(
     model, scored = train_and_test(games, train_seasons, test_season, scheme)
     m = metrics.evaluate(metrics.prediction_pairs(scored))
     return m.select(
-        F.lit(model.tree.nodes[1].n_rows).cast("bigint").alias("n_train"),
+        F.lit(model.n_train).cast("bigint").alias("n_train"),
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),
         (F.col("fn") + F.col("tp")).alias("n_test_home_wins"),
         F.lit(model.vocabulary_size).cast("int").alias("vocabulary_size"),
@@ -138,11 +140,9 @@ def rolling_backtest(
 ) -> DataFrame:
     """For each season T, train on all of T-1 and score all of T.
 
-    All seasons' trees grow together: every row carries the season it is
-    used to predict as its model key, each key has its own vocabulary, and
-    each tree level is one aggregation over all keys. Scoring is one
-    projection and the metrics one aggregation grouped by test season.
-    Seasons with no training or no test games are skipped.
+    The seasons' models are fitted side by side; scoring is one plan and the
+    metrics one aggregation grouped by test season. Seasons with no training
+    or no test games are skipped.
     """
     present = {
         r["season"]
@@ -151,29 +151,29 @@ def rolling_backtest(
     tests = [t for t in range(first_test, last_test + 1) if t in present and (t - 1) in present]
     if not tests:
         raise ValueError("no pair of consecutive seasons to train and test on")
-    train = games.where(F.col("season").isin([t - 1 for t in tests])).select(
-        (F.col("season") + 1).cast("int").alias("model"), "label", "tokens"
+
+    @inheritable_thread_target(games.sparkSession)
+    def fit(test: int) -> OutcomeModel:
+        train = games_of(games, test - 1)
+        return fit_outcome_model(train, features.fit_vocabulary(train), scheme)
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        models = dict(zip(tests, pool.map(fit, tests), strict=True))
+    sizes = games.sparkSession.createDataFrame(
+        [(t - 1, t, m.n_train, m.vocabulary_size) for t, m in models.items()],
+        "train_season int, test_season int, n_train bigint, vocabulary_size int",
     )
-    vocab = None
-    for t in tests:
-        v = features.fit_vocabulary(games_of(games, t - 1)).select(F.lit(t).alias("model"), "token", "idx")
-        vocab = v if vocab is None else vocab.unionByName(v)
-    vocab = vocab.persist()
-    trees = tree.fit_trees(train, vocab, scheme)
-    sizes = {int(r["model"]): int(r["n"]) for r in vocab.groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
-    scored = tree.predict_many(trees, games_of(games, *tests).withColumn("model", F.col("season")))
+    scored = reduce(DataFrame.unionByName, [m.predict(games_of(games, t)) for t, m in models.items()])
     pairs = scored.select(
         F.col("season").cast("int").alias("test_season"),
         F.col("label").cast("double").alias("label"),
         F.col("prediction").cast("double").alias("prediction"),
     )
-    m = metrics.evaluate(pairs, ["test_season"])
-    n_train = {k: t.nodes[1].n_rows for k, t in trees.items()}
-    return m.select(
-        (F.col("test_season") - 1).cast("int").alias("train_season"),
+    return metrics.evaluate(pairs, ["test_season"]).join(sizes, "test_season").select(
+        "train_season",
         "test_season",
-        tree.constant_by_model(n_train, F.col("test_season")).cast("bigint").alias("n_train"),
+        "n_train",
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),
-        tree.constant_by_model(sizes, F.col("test_season")).cast("int").alias("vocabulary_size"),
+        "vocabulary_size",
         *METRIC_COLUMNS,
     )

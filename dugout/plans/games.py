@@ -12,6 +12,8 @@ payload, never over whole lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,20 @@ LABELLED_COLUMNS = ["season", "game_key", "label", "tokens"]
 DELIVERY_ORDER = ["loaded_at", "file_name", "line_no"]
 
 
-def chosen_lines(lines: DataFrame, **extras: Column) -> DataFrame:
+def chosen_lines(lines: DataFrame, seasons: Sequence[int] = (), **extras: Column) -> DataFrame:
     """The current version of every game, with its label, scores and tokens.
 
     Columns: ``game_key, season, label, vis_score, home_score, tokens`` plus
     one column per keyword in ``extras``, each an expression over the split
-    line ``fields`` evaluated before the shuffle.
+    line ``fields`` evaluated before the shuffle. With ``seasons`` only their
+    games are returned: the games seen in those seasons' files are found
+    first, so the lines of other games drop out before the shuffle while every
+    version of the wanted ones still competes.
     """
-    v = labelled_lines(lines)
-    ok = F.col("check") == fx.VALID
+    valid = labelled_lines(lines).where(F.col("check") == fx.VALID)
+    if seasons:
+        seen = labelled_lines(lines.where(F.col("season").isin(*seasons))).where(F.col("check") == fx.VALID)
+        valid = valid.join(seen.select("game_key").distinct(), "game_key", "left_semi")
     payload = F.struct(
         F.col("season"),
         F.col("label"),
@@ -39,22 +46,14 @@ def chosen_lines(lines: DataFrame, **extras: Column) -> DataFrame:
         fx.token_bag("fields").alias("tokens"),
         *[c.alias(name) for name, c in extras.items()],
     )
-    # Invalid lines carry no payload and no ordering, so max_by skips them;
-    # validity is decided inside the aggregation rather than by a filter,
-    # which Spark would push below the scan's spreading repartition.
-    order = F.struct(*DELIVERY_ORDER)
-    narrow = v.select("game_key", F.when(ok, payload).alias("p"), F.when(ok, order).alias("o"))
-    return (
-        narrow.groupBy("game_key")
-        .agg(F.max_by("p", "o").alias("g"))
-        .where(F.col("g").isNotNull())
-        .select("game_key", "g.*")
-    )
+    latest = F.max_by("p", F.struct(*DELIVERY_ORDER)).alias("g")
+    games = valid.select("game_key", payload.alias("p"), *DELIVERY_ORDER).groupBy("game_key").agg(latest).select("game_key", "g.*")
+    return games_of(games, *seasons) if seasons else games
 
 
-def labelled_games(lines: DataFrame) -> DataFrame:
-    """One labelled game per game key: ``season, game_key, label, tokens``."""
-    return chosen_lines(lines).select(*LABELLED_COLUMNS)
+def labelled_games(lines: DataFrame, *seasons: int) -> DataFrame:
+    """One labelled game per game key, of all or the given seasons: ``season, game_key, label, tokens``."""
+    return chosen_lines(lines, seasons).select(*LABELLED_COLUMNS)
 
 
 def games_of(games: DataFrame, *seasons: int) -> DataFrame:

@@ -8,7 +8,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_o
 from dugout.plans.games import rejected_lines as _rejected
 from dugout.plans.games import season_cleaning_audit as _audit
 from dugout.sources import tables as src
-from dugout.sources.sinks import fresh_dir, write_table
+from dugout.sources.sinks import cut_lineage, fresh_dir, path_exists, work_root, write_table
 
 HOLDOUT_SEASON = 2021
 BACKTEST_SEASONS = (2020, 2019)
@@ -33,15 +34,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _games(spark: SparkSession, tables_dir: str, *seasons: int) -> DataFrame:
-    """Labelled games of the given seasons (all when none are given), kept for repeated reads.
-
-    The latest version of each game is chosen over every delivered line,
-    then only the seasons the job uses are kept in memory (spilling to disk).
-    """
-    games = labelled_games(_lines(spark, tables_dir))
-    if seasons:
-        games = games_of(games, *seasons)
-    return games.persist(StorageLevel.MEMORY_AND_DISK)
+    """Labelled games of the given seasons (all when none are given), checkpointed for repeated reads."""
+    return cut_lineage(labelled_games(_lines(spark, tables_dir), *seasons))
 
 
 def _chosen(spark: SparkSession, tables_dir: str, **extras) -> DataFrame:
@@ -124,7 +118,22 @@ def ingest_game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_game_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.latest_versions(records.game_records(_lines(spark, tables_dir)))
+    """The game table after the season files and then the corrections were merged into it.
+
+    Each delivery is one upsert by game key. The table and the versions it
+    holds are written to a new folder every time, so a failed merge leaves the
+    table before it intact.
+    """
+    found = cut_lineage(records.game_records(_lines(spark, tables_dir)))
+    out = fresh_dir(spark, "game_table")
+    current = records.latest_versions(found.limit(0))
+    versions = found.limit(0)
+    corrects = F.col("file_name").contains("_REV")
+    for turn, delivery in enumerate([found.where(~corrects), found.where(corrects)]):
+        current, versions = records.upsert_versions(current, versions, delivery)
+        current = spark.read.parquet(write_table(current, f"{out}/merge={turn}/games"))
+        versions = spark.read.parquet(write_table(versions, f"{out}/merge={turn}/versions"))
+    return current
 
 
 def label_changing_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +290,10 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train
 
 
+def typed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.typed_examples(labelled_games(_lines(spark, tables_dir)))
+
+
 def class_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = features.class_priors(_training_rows(spark, tables_dir))
     return p.select(F.col("label").cast("int"), F.col("n").cast("bigint"), "share")
@@ -349,13 +362,13 @@ def season_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
 def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _holdout(spark, tables_dir)
     h.model.save(fresh_dir(spark, "models/holdout_prior"))
-    return h.model.node_table(spark)
+    return h.model.node_table(h.train)
 
 
 def fit_tree_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _holdout(spark, tables_dir, scheme="balanced")
     h.model.save(fresh_dir(spark, "models/holdout_balanced"))
-    return h.model.node_table(spark)
+    return h.model.node_table(h.train)
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +377,7 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tree.feature_importance(_holdout(spark, tables_dir).model.tree, spark)
+    return _holdout(spark, tables_dir).model.feature_importance()
 
 
 def tree_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,8 +416,17 @@ def train_holdout_model(spark: SparkSession, tables_dir: str) -> str:
     return h.model.save(fresh_dir(spark, "models/holdout_prior"))
 
 
+def frozen_holdout_model(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the saved 2021 holdout model of these tables; it is trained only where none is saved yet."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = f"{work_root(spark)}/dugout/frozen/{name}"
+    if not path_exists(spark, f"{path}/sizes/_SUCCESS"):
+        _holdout(spark, tables_dir).model.save(path)
+    return path
+
+
 def score_season_with_frozen_model(spark: SparkSession, tables_dir: str, season: int = 2024) -> DataFrame:
-    model_path = train_holdout_model(spark, tables_dir)
+    model_path = frozen_holdout_model(spark, tables_dir)
     return score_with_saved_model(spark, model_path, _games(spark, tables_dir, season), season)
 
 
@@ -419,7 +441,8 @@ def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir).where(F.col("season") == HOLDOUT_SEASON)
     f = F.col("fields")
-    rows = (
+    # The draw can differ when it is repeated, so it is made once and written.
+    rows = cut_lineage(
         ingest.long_enough(ingest.with_fields(lines))
         .select(
             F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("game_key"),
@@ -427,7 +450,6 @@ def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
             fx.token_bag(f).alias("tokens"),
         )
         .withColumn("is_train", F.rand(420) < F.lit(0.7))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n_rows = rows.count()
     train = rows.where("is_train")
@@ -436,7 +458,7 @@ def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = metrics.swapped_report(metrics.prediction_pairs(model.predict(test)))
     return report.select(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
-        F.lit(model.tree.nodes[1].n_rows).cast("bigint").alias("n_train"),
+        F.lit(model.n_train).cast("bigint").alias("n_train"),
         (F.col("m_00") + F.col("m_01") + F.col("m_10") + F.col("m_11")).alias("n_test"),
         "printed_precision",
         "printed_recall",
@@ -498,18 +520,23 @@ def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.calibration(standing, labelled_games(_lines(spark, tables_dir)))
 
 
+def _scored_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game that the 2021 holdout model was not trained on, scored by it."""
+    h = _holdout(spark, tables_dir)
+    games = labelled_games(_lines(spark, tables_dir))
+    return h.model.predict(games.join(h.train.select("game_key"), "game_key", "left_anti").select(*games.columns))
+
+
 def forecast_vs_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2021 holdout model against each forecast source, season by season."""
-    model = _holdout(spark, tables_dir).model
-    scored = model.predict(labelled_games(_lines(spark, tables_dir)))
+    """The 2021 holdout model against each forecast source, season by season, on games it was not trained on."""
+    scored = _scored_unseen(spark, tables_dir)
     standing = forecasts.latest_forecasts(src.forecasts(spark, tables_dir))
     return forecasts.model_agreement(standing, scored)
 
 
 def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calibration of the 2021 holdout model's home-win probability, season by season."""
-    model = _holdout(spark, tables_dir).model
-    scored = model.predict(labelled_games(_lines(spark, tables_dir)))
+    """Calibration of the 2021 holdout model's home-win probability, season by season, on games it was not trained on."""
+    scored = _scored_unseen(spark, tables_dir)
     return metrics.calibration(scored, "probability", ["season"]).withColumnRenamed("n", "n_games")
 
 

@@ -89,27 +89,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than cores.
-
-    Parsing a line is CPU work, so a small table stored as one row group (a
-    single task) would otherwise be parsed on one core. Large inputs already
-    come in many splits and are left untouched, so the raw lines are never
-    shuffled at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep
-        # the scan as it is.
-        return df
-    return df.repartition(cores) if narrow else df
-
-
 def game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered game-log lines, spread over every core when the scan is narrow."""
-    return spread(read_table(spark, tables_dir, "game_lines"))
+    """Delivered game-log lines."""
+    return read_table(spark, tables_dir, "game_lines")
 
 
 def teams(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,4 +107,4 @@ def people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "forecasts"))
+    return read_table(spark, tables_dir, "forecasts")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def scan_season_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """One row per line of each season's files: ``season, file_name, value, loaded_at``.
+    """One row per line of each season's files: ``season, file_name, file_path, value, loaded_at``.
 
     ``paths`` maps a season to a file, folder or glob. Lines are read as they
     are; nothing is split, skipped or trimmed here. ``loaded_at`` is the
@@ -26,6 +26,7 @@ def scan_season_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFram
         spark.read.text(path).select(
             F.lit(season).cast("int").alias("season"),
             F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_path"),
             F.col("value"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
         )
@@ -39,7 +40,8 @@ def scan_season_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFram
 def lines_from_text(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
     """Season files as game lines: ``season, file_name, line_no, value, loaded_at``.
 
-    ``loaded_at`` is the file's modification time, so a corrected file
+    ``file_name`` is the file's full path, so files of the same name in two
+    deliveries stay apart. ``loaded_at`` is the modification time, so a corrected file
     delivered later supersedes the games it repeats. ``line_no`` is an id
     that grows with the line's position within its file (not a dense line
     count): it orders lines and identifies them, which is all jobs use it for.
@@ -47,7 +49,7 @@ def lines_from_text(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
     scanned = scan_season_files(spark, paths)
     return scanned.select(
         "season",
-        "file_name",
+        F.col("file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         "value",
         "loaded_at",

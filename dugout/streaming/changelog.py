@@ -1,9 +1,9 @@
 """An idempotent per-batch change log, the sink of the streaming jobs.
 
-Each micro-batch writes its changed rows to ``<root>/batch_id=<n>``. A batch
-that already committed (its folder holds ``_SUCCESS``) is skipped, so a
-batch replayed after a failure or restart is never written twice. Readers
-see committed batches only and resolve the current row of each key as the
+Each attempt at a micro-batch writes its changed rows to a folder of its own,
+``<root>/batch_id=<n>/attempt=<id>``, complete once it holds ``_SUCCESS``. A
+batch with a complete attempt is skipped, and readers take one complete
+attempt per batch, so a batch replayed after a failure counts once. Readers and resolve the current row of each key as the
 one from the highest batch. ``compact`` writes the resolved rows as a
 snapshot; readers then read the newest snapshot and the batches after it,
 so reads stay proportional to the table, not to its history.
@@ -11,11 +11,15 @@ so reads stay proportional to the table, not to its history.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dugout.sources.sinks import path_exists
+from dugout.sources.sinks import path_exists, write_table
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,87 +38,82 @@ class BatchLog:
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
 
+    def _attempts(self, folder: str) -> list[str]:
+        p, fs = _fs(self.spark, folder)
+        if not fs.exists(p):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return [f"{folder}/{n}" for n in names if path_exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.batch_dir(batch_id)}/_SUCCESS")
+        return bool(self._attempts(self.batch_dir(batch_id)))
+
+    def _write(self, df: DataFrame, folder: str, partition_by: tuple[str, ...]) -> None:
+        write_table(df, f"{folder}/attempt={uuid.uuid4().hex}", partition_by)
 
     def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
         """Write a batch's rows unless that batch already committed; returns whether it wrote."""
         if self.committed(batch_id):
             return False
-        # Append: a failed earlier attempt left only uncommitted temporary
-        # files, which the output committer clears when this attempt commits.
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.batch_dir(batch_id))
+        self._write(df, self.batch_dir(batch_id), partition_by)
         return True
 
     def snapshot_dir(self, upto: int) -> str:
         return f"{self.root}/snapshot_upto={upto}"
 
-    def _committed(self, prefix: str) -> list[int]:
+    def _committed(self, prefix: str, after: int = -1) -> dict[int, str]:
+        """The numbers above ``after`` with a complete attempt, and its folder, in order."""
         p, fs = _fs(self.spark, self.root)
         if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix + "="):
-                n = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(n)
-        return sorted(out)
+            return {}
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        numbers = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+        found = {n: self._attempts(f"{self.root}/{prefix}={n}") for n in numbers if n > after}
+        return {n: attempts[0] for n, attempts in found.items() if attempts}
 
     def latest_snapshot(self) -> int | None:
-        snaps = self._committed("snapshot_upto")
-        return snaps[-1] if snaps else None
+        return max(self._committed("snapshot_upto"), default=None)
 
-    def committed_dirs(self) -> list[str]:
-        """Committed batches after the latest snapshot."""
-        after = self.latest_snapshot()
-        return [self.batch_dir(b) for b in self._committed("batch_id") if after is None or b > after]
+    def last_batch(self) -> int | None:
+        """The last committed batch, covered by a snapshot or not."""
+        snap = self.latest_snapshot()
+        return max(self._committed("batch_id", -1 if snap is None else snap), default=snap)
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Every live row (the columns of ``schema``) with its ``batch_id``.
+    def read(self, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        """Every live row (the columns of ``schema``) with its ``batch_id``, of batches up to ``upto``.
 
         Live rows are the latest snapshot's (tagged with the batch it covers)
         and those of committed batches after it.
         """
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
+        snapshots = {n: d for n, d in self._committed("snapshot_upto").items() if upto is None or n <= upto}
+        snap = max(snapshots, default=-1)
+        batches = {n: d for n, d in self._committed("batch_id", snap).items() if upto is None or n <= upto}
         parts = []
-        snap = self.latest_snapshot()
-        if snap is not None:
-            rows = self.spark.read.schema(schema).parquet(self.snapshot_dir(snap))
+        if snapshots:
+            rows = self.spark.read.schema(schema).parquet(snapshots[snap])
             parts.append(rows.withColumn("batch_id", F.lit(snap).cast("int")).select(*full.fieldNames()))
-        dirs = self.committed_dirs()
-        if dirs:
-            rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*dirs)
+        if batches:
+            rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*batches.values())
             parts.append(rows.select(*full.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], full)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def compact(self, rows: DataFrame) -> int | None:
-        """Write ``rows`` (the log's resolved content) as a snapshot covering every committed batch.
-
-        Readers then skip the batches it covers; nothing is deleted. Returns
-        the last batch covered, or None when there is nothing new to cover.
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], full)
+
+    def _compact(self, resolve: Callable[[int], DataFrame], partition_by: tuple[str, ...]) -> int | None:
+        """Write what ``resolve`` makes of all batches up to the last one as a snapshot covering them.
+
+        The last batch is fixed first: one that commits meanwhile is neither
+        read nor covered. Readers then skip the covered batches; nothing is
+        deleted. Returns the last batch covered, or None when none is new.
         """
-        batches = self._committed("batch_id")
-        if not batches or batches[-1] == self.latest_snapshot():
+        upto = self.last_batch()
+        if upto is None or upto == self.latest_snapshot():
             return None
-        upto = batches[-1]
-        target = self.snapshot_dir(upto)
-        if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            rows.write.mode("append").parquet(target)
+        self._write(resolve(upto), self.snapshot_dir(upto), partition_by)
         return upto
 
-    def current(self, schema: T.StructType, key: list[str]) -> DataFrame:
+    def current(self, schema: T.StructType, key: list[str], upto: int | None = None) -> DataFrame:
         """The newest committed row of each key."""
-        rows = self.read(schema)
+        rows = self.read(schema, upto)
         cols = [c for c in rows.columns if c != "batch_id"]
         payload = F.struct(*[c for c in cols if c not in key])
         return (
@@ -124,15 +123,15 @@ class BatchLog:
             .select(*cols)
         )
 
-    def summed(self, schema: T.StructType, key: list[str], measures: list[str]) -> DataFrame:
+    def summed(self, schema: T.StructType, key: list[str], measures: list[str], upto: int | None = None) -> DataFrame:
         """Per key, the sum of each measure over all committed batches."""
-        rows = self.read(schema)
+        rows = self.read(schema, upto)
         return rows.groupBy(*key).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
-    def compact_current(self, schema: T.StructType, key: list[str]) -> int | None:
+    def compact_current(self, schema: T.StructType, key: list[str], partition_by: tuple[str, ...] = ()) -> int | None:
         """Snapshot the newest row of each key."""
-        return self.compact(self.current(schema, key).select(*schema.fieldNames()))
+        return self._compact(lambda upto: self.current(schema, key, upto).select(*schema.fieldNames()), partition_by)
 
     def compact_summed(self, schema: T.StructType, key: list[str], measures: list[str]) -> int | None:
         """Snapshot the per-key sums of the measures."""
-        return self.compact(self.summed(schema, key, measures).select(*schema.fieldNames()))
+        return self._compact(lambda upto: self.summed(schema, key, measures, upto).select(*schema.fieldNames()), ())

@@ -363,7 +363,7 @@ def current_forecast_metrics(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact_labelled_games(spark: SparkSession, table: str) -> None:
-    BatchLog(spark, table).compact_current(LABELLED, ["game_key"])
+    BatchLog(spark, table).compact_current(LABELLED, ["game_key"], partition_by=("season",))
 
 
 def compact_cleaning_audit(spark: SparkSession, table: str) -> None:

@@ -74,8 +74,10 @@ def test_disagreements_have_exactly_one_right_side(spark, tables_dir):
         assert r["n_model_right_alone"] + r["n_source_right_alone"] == disagree
 
 
-def test_model_calibration_covers_every_game(spark, tables_dir):
+def test_model_calibration_covers_every_game_not_trained_on(spark, tables_dir):
     rows = jobs.model_calibration(spark, tables_dir).collect()
     n_games = labelled_games(game_lines(spark, tables_dir)).count()
-    assert sum(r["n_games"] for r in rows) == n_games
+    holdout = jobs.season_holdout_evaluation(spark, tables_dir).first()
+    assert sum(r["n_games"] for r in rows) == n_games - holdout["n_train"]
+    assert [r["n_games"] for r in rows if r["season"] == 2021] and sum(r["n_games"] for r in rows if r["season"] == 2021) == holdout["n_test"]
     assert all(0.0 <= r["prob_bucket"] <= 0.9 and 0.0 <= r["observed_rate"] <= 1.0 for r in rows)

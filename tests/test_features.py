@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from dugout.operators import features, tables, tree
+from dugout.operators import features, tables
+from dugout.operators.model import fit_outcome_model
 
 
 def test_vocabulary_ranks_by_count_then_token(spark):
@@ -31,7 +32,7 @@ def test_class_weights_shift_the_leaf_probability(spark, scheme, expected):
     rows = [(f"g{i}", 1 if i < 60 else 0, ["const"]) for i in range(100)]
     train = spark.createDataFrame(rows, "game_key string, label int, tokens array<string>")
     vocab = features.fit_vocabulary(train)
-    fitted = tree.fit_tree(train, vocab, scheme)
+    fitted = fit_outcome_model(train, vocab, scheme)
     scored = fitted.predict(train).first()
     assert scored["probability"] == pytest.approx(expected)
 
@@ -62,13 +63,6 @@ def test_hash_split_does_not_depend_on_partitioning(spark):
     assert 0.6 < share < 0.8
 
 
-def test_ml_vectors_match_long_form_counts(spark):
-    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "token string, idx int")
-    games = spark.createDataFrame([("g1", ["a", "a", "q", "b"])], "game_key string, tokens array<string>")
-    vec = features.to_ml_vectors(games, vocab).first()["features"]
-    assert dict(zip(vec.indices.tolist(), vec.values.tolist())) == {0: 2.0, 1: 1.0}
-
-
 def test_vocabulary_does_not_depend_on_partitioning(spark):
     rows = [(f"g{i}", [f"t{i % 7}", f"u{i % 3}", "same"]) for i in range(200)]
     games = spark.createDataFrame(rows, "game_key string, tokens array<string>")

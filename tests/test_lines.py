@@ -95,3 +95,19 @@ def test_tag_by_side_gives_33_tokens_per_line(spark):
     assert per_line == {1: 33, 2: 33}
     empty = df.where((F.col("line_no") == 2) & (F.col("slot") == 8)).first()["token"]
     assert empty == ""
+
+
+def test_quoted_split_keeps_empty_fields_and_text_after_quotes(spark):
+    from dugout.functions.csv import split_quoted
+
+    cases = {
+        ",a,b": ["", "a", "b"],
+        ",,,": ["", "", "", ""],
+        'a,,,"b,c"': ["a", "", "", "b,c"],
+        '"a"x,b': ["ax", "b"],
+        '"a""b",c': ['a"b', "c"],
+        'x,"open,c': ["x", "open,c"],
+        "": [""],
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    assert {r["value"]: r["f"] for r in df.select("value", split_quoted("value").alias("f")).collect()} == cases

@@ -84,7 +84,46 @@ def test_compaction_keeps_reads_equal(spark):
     log.write(spark.createDataFrame([("b", 3)], schema), 2)
     got = sorted(tuple(r) for r in log.current(schema, ["key"]).collect())
     assert got == [("a", 2), ("b", 3)]
-    assert log.committed_dirs() == [log.batch_dir(2)]
+
+
+def test_a_batch_written_twice_counts_once(spark):
+    # The first attempt's files landed, but the job ended before it was marked complete.
+    log = BatchLog(spark, os.path.join(_work(), "log"))
+    df = spark.createDataFrame([(2021, 5)], "season int, n bigint")
+    df.write.parquet(f"{log.batch_dir(0)}/attempt=0")
+    os.rename(f"{log.batch_dir(0)}/attempt=0/_SUCCESS", f"{log.batch_dir(0)}/attempt=0/_lost")
+    assert log.write(df, 0)
+    assert [r["n"] for r in log.summed(df.schema, ["season"], ["n"]).collect()] == [5]
+
+
+def test_a_batch_committed_during_compaction_survives(spark):
+    log = BatchLog(spark, os.path.join(_work(), "log"))
+    schema = spark.createDataFrame([], "season int, key string, v int").schema
+    log.write(spark.createDataFrame([(2021, "a", 1)], schema), 0)
+    resolve = log.current
+
+    def late(*args):
+        log.write(spark.createDataFrame([(2022, "b", 2)], schema), 1)
+        return resolve(*args)
+
+    log.current = late
+    assert log.compact_current(schema, ["key"], partition_by=("season",)) == 0
+    assert sorted(r["key"] for r in resolve(schema, ["key"]).collect()) == ["a", "b"]
+    attempt = os.listdir(log.snapshot_dir(0))[0]
+    assert "season=2021" in os.listdir(os.path.join(log.snapshot_dir(0), attempt))
+
+
+def test_files_of_one_name_in_two_deliveries_keep_their_lines(spark):
+    from dugout.sources import lines_from_text
+
+    work = _work()
+    for i, folder in enumerate(("d1", "d2")):
+        os.makedirs(os.path.join(work, folder))
+        with open(os.path.join(work, folder, "GL2021_TST.TXT"), "w") as fh:
+            fh.write(make_line(i, "3", "5") + "\n")
+    read = lambda folder: lines_from_text(spark, {2021: os.path.join(work, folder)})
+    assert labelled_games(read("d1").unionByName(read("d2"))).count() == 2
+    assert read("d1").collect() == read("d1").collect()
 
 
 def test_compaction_of_summed_counts(spark):

@@ -1,113 +1,65 @@
-"""The sparse tree trainer against Spark ML's DecisionTreeClassifier, and its invariance."""
+"""The outcome model: what its tree must satisfy, ties, and saving."""
 
 from __future__ import annotations
 
-import random
+import tempfile
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import functions as F
 
-from dugout.operators import features, tables, tree
-from dugout.plans.games import games_of, labelled_games
+from dugout.operators import features, tables
+from dugout.operators.model import OutcomeModel, fit_outcome_model
+from dugout.plans.games import labelled_games
 from dugout.sources import game_lines
 
 
-def _spark_ml_predictions(train, test, vocab, weights, min_leaf=10):
-    tokens = [r["token"] for r in vocab.orderBy("idx").collect()]
-    cv = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol="features")
-    w = F.when(F.col("label") == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))
-    model = DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", maxDepth=5, minInstancesPerNode=min_leaf, seed=420
-    ).fit(cv.transform(train.withColumn("weight", w)).withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(cv.transform(test))
-    return model, {
-        r["game_key"]: (r["prediction"], float(r["probability"][1]))
-        for r in scored.select("game_key", "prediction", "probability").collect()
-    }
-
-
-def test_holdout_tree_matches_spark_ml(spark, tables_dir):
-    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
-    train, test = tables.split_frames(games)
-    vocab = features.fit_vocabulary(games).persist()
-    fitted = tree.fit_tree(train, vocab, "prior")
-    ours = {r["game_key"]: (r["prediction"], r["probability"]) for r in fitted.predict(test).collect()}
-    ml, theirs = _spark_ml_predictions(train, test, vocab, fitted.params.class_weights)
-    assert ours.keys() == theirs.keys()
-    for k, (p, prob) in ours.items():
-        assert p == theirs[k][0]
-        assert prob == pytest.approx(theirs[k][1], abs=1e-9)
-    assert ml.numNodes == len(fitted.nodes)
+@pytest.fixture(scope="module")
+def split(spark, tables_dir):
+    games = labelled_games(game_lines(spark, tables_dir), 2021).checkpoint()
+    return features.fit_vocabulary(games), *tables.split_frames(games)
+
+
+def test_tree_laws(split):
+    vocab, train, test = split
+    model = fit_outcome_model(train, vocab, "balanced")
+    nodes = {r["node_id"]: r for r in model.node_table(train).collect()}
+    assert nodes[1]["n_rows"] == train.count() == model.n_train
+    for k, n in nodes.items():
+        assert n["depth"] <= 5
+        if k > 1:
+            assert n["n_rows"] >= 10
+        if not n["is_leaf"]:
+            assert nodes[2 * k]["n_rows"] + nodes[2 * k + 1]["n_rows"] == n["n_rows"]
+
+
+def test_rare_tokens_never_change_the_tree(split):
+    vocab, train, test = split
+    model = fit_outcome_model(train, vocab)
+    common = features.token_counts(train, ()).groupBy("token").count().where("count >= 10")
+    other = fit_outcome_model(train, vocab.join(common.select("token"), "token"))
+    assert model.nodes() == other.nodes()
+    assert model.vocabulary_size > other.vocabulary_size
+
+
+def test_tied_weights_predict_zero(spark):
+    for n0, n1 in ((3, 7), (49, 51), (61, 32), (90, 77)):
+        rows = [(0, ["same"])] * n0 + [(1, ["same"])] * n1
+        train = spark.createDataFrame(rows, "label int, tokens array<string>")
+        model = fit_outcome_model(train, features.fit_vocabulary(train), "balanced")
+        row = model.predict(train).first()
+        assert (row["prediction"], row["probability"]) == (0.0, 0.5)
 
 
 def test_repeated_tokens_split_between_counts(spark):
     # Made-up bags: the label follows whether token "x" appears twice.
-    rnd = random.Random(7)
-    rows = []
-    for i in range(400):
-        n = rnd.choice([0, 1, 1, 2])
-        label = 1 if (n == 2) != (rnd.random() < 0.1) else 0
-        bag = ["x"] * n + [f"t{rnd.randrange(6)}", f"u{rnd.randrange(4)}"]
-        rows.append((f"g{i}", label, bag))
-    df = spark.createDataFrame(rows, "game_key string, label int, tokens array<string>")
-    vocab = features.fit_vocabulary(df)
-    fitted = tree.fit_tree(df, vocab, "balanced", min_leaf=5)
-    root = fitted.nodes[1]
+    rows = [(int(i % 3 == 2), ["x"] * (i % 3) + [f"t{i % 7}"]) for i in range(300)]
+    df = spark.createDataFrame(rows, "label int, tokens array<string>")
+    root = fit_outcome_model(df, features.fit_vocabulary(df), "balanced").nodes()[0]
     assert (root.token, root.threshold) == ("x", 1.5)
-    ours = {r["game_key"]: r["prediction"] for r in fitted.predict(df).collect()}
-    _, theirs = _spark_ml_predictions(df, df, vocab, fitted.params.class_weights, min_leaf=5)
-    assert ours == {k: v[0] for k, v in theirs.items()}
-
-
-def test_tree_does_not_depend_on_partitioning(spark, tables_dir):
-    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
-    train, _ = tables.split_frames(games)
-    vocab = features.fit_vocabulary(games).persist()
-    shapes = []
-    for n in (1, 4, 7):
-        fitted = tree.fit_tree(train.repartition(n), vocab, "prior")
-        shapes.append(fitted.node_rows())
-    assert shapes[0] == shapes[1] == shapes[2]
-
-
-def test_tree_laws(spark, tables_dir):
-    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021)
-    train, _ = tables.split_frames(games)
-    fitted = tree.fit_tree(train, features.fit_vocabulary(games), "balanced")
-    nodes = fitted.nodes
-    assert nodes[1].n_rows == train.count()
-    for k, n in nodes.items():
-        assert n.depth <= 5
-        if k > 1:
-            assert n.n_rows >= 10
-        if not n.is_leaf:
-            assert nodes[2 * k].n_rows + nodes[2 * k + 1].n_rows == n.n_rows
-
-
-def test_feature_importance_matches_spark_ml(spark, tables_dir):
-    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
-    train, test = tables.split_frames(games)
-    vocab = features.fit_vocabulary(games).persist()
-    fitted = tree.fit_tree(train, vocab, "prior")
-    ours = {r["token"]: r["importance"] for r in tree.feature_importance(fitted, spark).collect()}
-    ml, _ = _spark_ml_predictions(train, test, vocab, fitted.params.class_weights)
-    tokens = [r["token"] for r in vocab.orderBy("idx").collect()]
-    imp = ml.featureImportances
-    theirs = {tokens[i]: v for i, v in zip(imp.indices.tolist(), imp.values.tolist())}
-    assert ours.keys() == theirs.keys()
-    for t, v in ours.items():
-        assert v == pytest.approx(theirs[t], abs=1e-9)
-
-
-def test_unmerged_tree_predicts_the_same(spark, tables_dir):
-    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).persist()
-    train, test = tables.split_frames(games)
-    vocab = features.fit_vocabulary(games).persist()
-    merged = tree.fit_tree(train, vocab, "balanced")
-    full = tree.fit_tree(train, vocab, "balanced", merge_leaves=False)
-    assert len(full.nodes) >= len(merged.nodes)
-    a = {r["game_key"]: r["prediction"] for r in merged.predict(test).collect()}
-    b = {r["game_key"]: r["prediction"] for r in full.predict(test).collect()}
-    assert a == b
+
+
+def test_saved_model_scores_the_same(spark, split):
+    vocab, train, test = split
+    model = fit_outcome_model(train, vocab)
+    loaded = OutcomeModel.load(spark, model.save(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"))
+    key = lambda m: sorted((r["game_key"], r["leaf"], r["prediction"], r["probability"]) for r in m.predict(test).collect())
+    assert key(model) == key(loaded)
