@@ -86,7 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> tu
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``docs`` with ``score``: the chance from 0 to 1 that a text (column ``text``) is toxic.
 
-    Null and empty texts get the model's bias alone. A column named ``score``
+    Texts without words, null ones too, score 0. A column named ``score``
     is replaced.
     """
     docs = docs.drop("score")
@@ -97,7 +97,9 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
         used, values = sent.value
         weights[used] = values
         for batch in batches:
-            sums = np.array([weights[f].sum() for f in features(batch.column("text").cast(pa.binary()).to_pylist())], np.float64)
-            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(sums + weights[-1], -35, 35)))))
+            found = list(features(batch.column("text").cast(pa.binary()).to_pylist()))
+            sums = np.array([weights[f].sum() + weights[-1] for f in found], np.float64)
+            chance = 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
+            yield batch.append_column("score", pa.array(np.where([len(f) > 0 for f in found], chance, 0.0)))
 
     return docs.mapInArrow(run, with_columns(docs, "score double"))
