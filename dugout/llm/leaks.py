@@ -125,11 +125,20 @@ def common_words(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
-def _check(item: list[int], doc: np.ndarray, at: int) -> tuple[int, bool]:
-    """The common subsequence around a passage, and whether the benchmark text's closing words stand there."""
+def _check(item: list[int], doc: np.ndarray, at: int) -> int:
+    """The common subsequence of a benchmark text and what stands around a passage, or 0 if it covers too little.
+
+    A reworded text must also have its closing words there. Words that don't
+    occur around the passage can't be in common, which settles most cases.
+    """
     near = doc[max(0, at - len(item)) : at + PASSAGE_WORDS + len(item)].tolist()
-    end = item[-ANSWER_WORDS:]
-    return common_words(item, near), any(near[i : i + len(end)] == end for i in range(len(near)))
+    if sum(map(set(near).__contains__, item)) < REWORDED * len(item):
+        return 0
+    common, end = common_words(item, near), item[-ANSWER_WORDS:]
+    if common >= COPIED * len(item):
+        return common
+    answered = common >= REWORDED * len(item) and any(near[i : i + len(end)] == end for i in range(len(near)))
+    return common if answered else 0
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -181,8 +190,7 @@ def _search(items: list[tuple[int, np.ndarray]], sent, cosine: float):
                 for p, k in sorted(set(zip(rows.tolist(), owner[hits].tolist(), strict=True))):
                     i = int(np.searchsorted(passage, p, "right")) - 1
                     at = (p - int(passage[i])) * STRIDE
-                    common, answered = _check(lists[k], words.hashes[words.of(filled[i])], at)
-                    if common >= (REWORDED if answered else COPIED) * len(lists[k]):
+                    if common := _check(lists[k], words.hashes[words.of(filled[i])], at):
                         best[i, k] = max(best.get((i, k), (0, 0)), (common, -at))
                 out += [(ids[low + filled[i]], items[k][0], -at, common, common / len(lists[k])) for (i, k), (common, at) in best.items()]
             if out:
