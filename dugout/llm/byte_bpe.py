@@ -88,7 +88,7 @@ class Encoder:
     library as a whole, unless ``special_as_text`` makes it ordinary text.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False, limit: int = 500_000):
+    def __init__(self, definition: str, special_as_text: bool = False, limit: int = 200_000):
         import regex
         from tokenizers import Tokenizer
 
