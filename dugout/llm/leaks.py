@@ -128,12 +128,9 @@ def common_words(a: list, b: list) -> int:
 def _check(item: list[int], doc: np.ndarray, at: int) -> int:
     """The common subsequence of a benchmark text and what stands around a passage, or 0 if it covers too little.
 
-    A reworded text must also have its closing words there. Words that don't
-    occur around the passage can't be in common, which settles most cases.
+    A reworded text must also have its closing words there.
     """
     near = doc[max(0, at - len(item)) : at + PASSAGE_WORDS + len(item)].tolist()
-    if sum(map(set(near).__contains__, item)) < REWORDED * len(item):
-        return 0
     common, end = common_words(item, near), item[-ANSWER_WORDS:]
     if common >= COPIED * len(item):
         return common
@@ -175,6 +172,7 @@ def _search(items: list[tuple[int, np.ndarray]], sent, cosine: float):
             owner += [k] * len(vectors)
             wanted.append(vectors)
         wanted, owner, lists = np.concatenate(wanted).T.copy(), np.array(owner), [own.tolist() for _, own in items]
+        longest = max(map(len, lists))
         for batch in batches:
             texts, ids, out = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("doc_id").to_pylist(), []
             for low, high in slices(texts, 1 << 19):
@@ -187,10 +185,16 @@ def _search(items: list[tuple[int, np.ndarray]], sent, cosine: float):
                 near, passage = np.concatenate(vectors) @ wanted >= cosine, np.cumsum([0, *map(len, vectors)])
                 rows, hits = np.nonzero(near)
                 best: dict[tuple[int, int], tuple[int, int]] = {}
+                last = None
                 for p, k in sorted(set(zip(rows.tolist(), owner[hits].tolist(), strict=True))):
-                    i = int(np.searchsorted(passage, p, "right")) - 1
-                    at = (p - int(passage[i])) * STRIDE
-                    if common := _check(lists[k], words.hashes[words.of(filled[i])], at):
+                    if p != last:
+                        last, i = p, int(np.searchsorted(passage, p, "right")) - 1
+                        at, doc = (p - int(passage[i])) * STRIDE, words.hashes[words.of(filled[i])]
+                        around = set(doc[max(0, at - longest) : at + PASSAGE_WORDS + longest].tolist())
+                    # Words that don't occur around the passage can't be in common, which settles most pairs.
+                    if sum(map(around.__contains__, lists[k])) < REWORDED * len(lists[k]):
+                        continue
+                    if common := _check(lists[k], doc, at):
                         best[i, k] = max(best.get((i, k), (0, 0)), (common, -at))
                 out += [(ids[low + filled[i]], items[k][0], -at, common, common / len(lists[k])) for (i, k), (common, at) in best.items()]
             if out:

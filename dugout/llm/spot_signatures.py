@@ -3,8 +3,7 @@
 Very common words stand all over natural text, but seldom in menus or lists.
 Each such anchor is followed by a chain of content words, and the chains of a
 text make a set that survives small edits. The fingerprint keeps the smallest
-hashes of that set, which estimate the Jaccard likeness of two texts. Sets are
-only compared where their sizes allow the wanted likeness.
+hashes of that set, which estimate the Jaccard likeness of two texts.
 """
 
 from __future__ import annotations
