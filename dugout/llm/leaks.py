@@ -25,6 +25,8 @@ PASSAGE_WORDS, STRIDE = 32, 16
 COSINE = 0.5
 COPIED, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 3
+#: Passages in a row that are left out together where they lack too many words of every benchmark text.
+REGION = 32
 #: Benchmark texts that are searched for at a time.
 BLOCK = 4096
 
@@ -41,7 +43,8 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, high in slices(texts):
             words = hash_words(texts[low:high], lower=True)
             doc = np.repeat(np.arange(len(words)), np.diff(words.first))
-            seen = np.unique((doc << BITS) | _buckets(words))
+            seen = np.sort((doc << BITS) | _buckets(words))
+            seen = seen[np.diff(seen, prepend=-1) > 0]
             counts += np.bincount(seen & ((1 << BITS) - 1), minlength=1 << BITS)
         total += len(texts)
     used = np.flatnonzero(counts)
@@ -172,31 +175,38 @@ def _search(items: list[tuple[int, np.ndarray]], sent, cosine: float):
             owner += [k] * len(vectors)
             wanted.append(vectors)
         wanted, owner, lists = np.concatenate(wanted).T.copy(), np.array(owner), [own.tolist() for _, own in items]
-        longest = max(map(len, lists))
+        sizes = np.array([len(own) for own in lists])
+        item_words = (np.concatenate([own for _, own in items]) >> np.uint64(64 - BITS)).astype(np.int64)
+        item_starts, longest = np.cumsum(sizes) - sizes, int(sizes.max())
+
+        def enough(part: np.ndarray) -> np.ndarray:
+            """Which benchmark texts can have enough of their words among ``part``; equal buckets only add some."""
+            seen = np.zeros(1 << BITS, np.int32)
+            seen[part] = 1
+            return np.add.reduceat(seen[item_words], item_starts) >= REWORDED * sizes
+
         for batch in batches:
             texts, ids, out = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("doc_id").to_pylist(), []
             for low, high in slices(texts, 1 << 19):
                 words = hash_words(texts[low:high], lower=True)
                 buckets = _buckets(words)
-                filled = [i for i in range(len(words)) if words.first[i + 1] > words.first[i]]
-                if not filled:
-                    continue
-                vectors = [_vectors(buckets[words.of(i)], space) for i in filled]
-                near, passage = np.concatenate(vectors) @ wanted >= cosine, np.cumsum([0, *map(len, vectors)])
-                rows, hits = np.nonzero(near)
-                best: dict[tuple[int, int], tuple[int, int]] = {}
-                last = None
-                for p, k in sorted(set(zip(rows.tolist(), owner[hits].tolist(), strict=True))):
-                    if p != last:
-                        last, i = p, int(np.searchsorted(passage, p, "right")) - 1
-                        at, doc = (p - int(passage[i])) * STRIDE, words.hashes[words.of(filled[i])]
-                        around = set(doc[max(0, at - longest) : at + PASSAGE_WORDS + longest].tolist())
-                    # Words that don't occur around the passage can't be in common, which settles most pairs.
-                    if sum(map(around.__contains__, lists[k])) < REWORDED * len(lists[k]):
+                for i in range(len(words)):
+                    own, doc = buckets[words.of(i)], words.hashes[words.of(i)]
+                    if not len(own):
                         continue
-                    if common := _check(lists[k], doc, at):
-                        best[i, k] = max(best.get((i, k), (0, 0)), (common, -at))
-                out += [(ids[low + filled[i]], items[k][0], -at, common, common / len(lists[k])) for (i, k), (common, at) in best.items()]
+                    best: dict[int, tuple[int, int]] = {}
+                    for at in range(0, max(1, len(own) - STRIDE), REGION * STRIDE):
+                        end = at + (REGION + 1) * STRIDE
+                        possible = enough(own[max(0, at - longest) : end + longest])
+                        if not possible.any():
+                            continue
+                        near = _vectors(own[at:end], space) @ wanted >= cosine
+                        rows, hits = np.nonzero(near & possible[owner])
+                        for p, k in sorted(set(zip(rows.tolist(), owner[hits].tolist(), strict=True))):
+                            start = at + p * STRIDE
+                            if common := _check(lists[k], doc, start):
+                                best[k] = max(best.get(k, (0, 0)), (common, -start))
+                    out += [(ids[low + i], items[k][0], -start, common, common / len(lists[k])) for k, (common, start) in best.items()]
             if out:
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=["doc_id", "item_id", "start", "common", "coverage"])
