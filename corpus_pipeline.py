@@ -45,10 +45,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as token ids, with ``exact``: whether the ids decode to the very text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("offsets"), ranks)
+    tokens = byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumns({"n_tokens": F.size("ids"), "exact": exact}).drop("text", "decoded")
+    return tokens.withColumns({"n_tokens": F.size("ids"), "exact": exact}).drop("text", "offsets", "decoded")
 
 
 STAGES = [

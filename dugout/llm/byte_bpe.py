@@ -14,7 +14,7 @@ import base64
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -127,15 +127,8 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """``docs`` (column ``text``) with ``ids``, and ``offsets``: the byte at which each token starts.
-
-    Null and empty texts have no tokens. Special tokens are neither added nor
-    read. Columns named ``ids`` or ``offsets`` are replaced.
-    """
-    ranks = read_ranks(ranks_path)
+def _encoding(ranks: bytes, pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     definition = tokenizer_definition(ranks, pattern)
-    docs = docs.drop("ids", "offsets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
@@ -155,7 +148,28 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFram
                     out = out.append_column(name, pa.ListArray.from_arrays(pa.array(borders), pa.array(values)))
                 yield out
 
-    return docs.mapInArrow(run, with_columns(docs, "ids array<int>, offsets array<int>"))
+    return run
+
+
+def _decoding(ranks: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_bytes(ranks)
+        for batch in batches:
+            column = batch.column("ids")
+            values = [b"".join(map(table.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in column]
+            yield batch.append_column("decoded", pa.array(values, pa.binary()))
+
+    return run
+
+
+def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """``docs`` (column ``text``) with ``ids``, and ``offsets``: the byte at which each token starts.
+
+    Null and empty texts have no tokens. Special tokens are neither added nor
+    read. Columns named ``ids`` or ``offsets`` are replaced.
+    """
+    docs = docs.drop("ids", "offsets")
+    return docs.mapInArrow(_encoding(read_ranks(ranks_path), pattern), with_columns(docs, "ids array<int>, offsets array<int>"))
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -164,14 +178,13 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     The bytes are whole texts again, also where tokens split a character; cast
     them to string to read them. An id that the ranks lack raises an error.
     """
-    ranks = read_ranks(ranks_path)
     tokens = tokens.drop("decoded")
+    return tokens.mapInArrow(_decoding(read_ranks(ranks_path)), with_columns(tokens, "decoded binary"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(ranks)
-        for batch in batches:
-            column = batch.column("ids")
-            values = [b"".join(map(table.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in column]
-            yield batch.append_column("decoded", pa.array(values, pa.binary()))
 
-    return tokens.mapInArrow(run, with_columns(tokens, "decoded binary"))
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, so a task needs one Python worker and the ids cross to it once."""
+    ranks = read_ranks(ranks_path)
+    docs = docs.drop("ids", "offsets", "decoded")
+    encoding, decoding = _encoding(ranks, pattern), _decoding(ranks)
+    return docs.mapInArrow(lambda batches: decoding(encoding(batches)), with_columns(docs, "ids array<int>, offsets array<int>, decoded binary"))

@@ -50,10 +50,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and digests of its ids and bytes."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = byte_bpe.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text", "offsets")
+    tokens = byte_bpe.round_trip(read(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    return byte_bpe.decode(tokens, ranks).select(
+    return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -95,7 +95,9 @@ def test_byte_bpe_equals_the_library_and_round_trips(docs, texts):
     path = tokenizer("byte_bpe_50k.tiktoken")
     ranks = {t: i for i, t in enumerate(byte_bpe.token_bytes(byte_bpe.read_ranks(path)))}
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for r in byte_bpe.decode(byte_bpe.encode(docs, path), path).collect():
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    assert tokens.exceptAll(byte_bpe.round_trip(docs, path)).isEmpty()
+    for r in tokens.collect():
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == library.encode_ordinary(text)
         assert bytes(r["decoded"]) == text.encode()
