@@ -3,7 +3,8 @@
 Benchmark texts and documents are cut into passages of words, weighted by
 TF-IDF over all documents. A randomised singular value decomposition of the
 benchmark's passages gives the space in which document passages are compared
-with them. Close pairs are checked word by word: the longest common
+with them. Stretches of a document that lack too many words of every benchmark
+text can't match and are left out first. Close pairs are checked word by word: the longest common
 subsequence must cover most of the benchmark text, or a good part of it
 together with its closing words, which hold the answer.
 """
