@@ -15,7 +15,7 @@ links, never its pairs, so a family of thousands of near copies stays small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,35 +110,54 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> list[tuple[int, int]]:
     return out
 
 
+def exact_links(group: pd.DataFrame, sets: list[np.ndarray], similarity: int, likely: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """Links within a block, or between the two blocks, of classes that meet.
+
+    ``likely`` tells for two lists of rows of ``group`` which pairs are worth
+    comparing; these are confirmed on their full ``sets``.
+    """
+    ids = group["member"].to_numpy()
+    sizes = np.array([len(s) for s in sets])
+    own = group["own"].to_numpy()
+    low, high = own.min(), own.max()
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    near = likely(left, right)
+    if low == high:
+        near = np.triu(near, 1)
+    if not near.any():
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    rows, cols = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    common = _overlaps([sets[left[i]] for i in rows], [sets[right[j]] for j in cols])
+    union = sizes[left[rows]][:, None] + sizes[right[cols]][None, :] - common
+    i, j = np.nonzero(near[np.ix_(rows, cols)] & (100 * common.astype(np.float64) >= similarity * union.astype(np.float64)))
+    found = _forest(left[rows[i]], right[cols[j]], len(ids))
+    return pd.DataFrame({"a": [ids[x] for x, _ in found], "b": [ids[y] for _, y in found]}, dtype="int64")
+
+
 def _confirm(similarity: int):
     def links(group: pd.DataFrame) -> pd.DataFrame:
-        """Links within a block, or between the two blocks, of classes that meet."""
         group = group.sort_values("member")
-        ids = group["member"].to_numpy()
         signs = np.stack(group["signature"].to_numpy())
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        own = group["own"].to_numpy()
-        low, high = own.min(), own.max()
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        matches = np.zeros((len(left), len(right)), np.uint8)
-        for k in range(signs.shape[1]):
-            matches += signs[left, k][:, None] == signs[right, k][None, :]
-        near = matches >= MATCHES
-        if low == high:
-            near = np.triu(near, 1)
-        if not near.any():
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        rows, cols = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        common = _overlaps([sets[left[i]] for i in rows], [sets[right[j]] for j in cols])
-        union = sizes[left[rows]][:, None] + sizes[right[cols]][None, :] - common
-        i, j = np.nonzero(near[np.ix_(rows, cols)] & (100 * common.astype(np.float64) >= similarity * union.astype(np.float64)))
-        found = _forest(left[rows[i]], right[cols[j]], len(ids))
-        return pd.DataFrame({"a": [ids[x] for x, _ in found], "b": [ids[y] for _, y in found]}, dtype="int64")
+
+        def agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            matches = np.zeros((len(left), len(right)), np.uint8)
+            for k in range(signs.shape[1]):
+                matches += signs[left, k][:, None] == signs[right, k][None, :]
+            return matches >= MATCHES
+
+        return exact_links(group, [np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity, agree)
 
     return links
 
 
+def in_blocks(met: DataFrame) -> DataFrame:
+    """``met`` (``hub``, ``member``) dealt out as ``hub, member, own, low, high``: every two blocks of a hub's members share a group."""
+    blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member"), "blocks").cast("int")
+    cells = met.join(blocks, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return cells.select("hub", "member", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (columns ``doc_id``, ``text``).
 
@@ -163,15 +182,10 @@ def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     hubs = posts.groupBy("coordinate", "value").agg(F.min("member").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = cut_lineage(posts.join(hubs, ["coordinate", "value"]).select("hub", "member").distinct())
 
-    # A large meeting is cut into blocks, and every two blocks are compared.
-    blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), "blocks").cast("int")
-    cells = met.join(blocks, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("hub", "member", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     members = met.select(F.col("member").alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "member long, shingles binary").dropDuplicates(["member"])
     sets = sets.join(classes.select("member", "signature"), "member")
-    links = cells.join(sets, "member").groupBy("hub", "low", "high").applyInPandas(_confirm(similarity), "a long, b long")
+    links = in_blocks(met).join(sets, "member").groupBy("hub", "low", "high").applyInPandas(_confirm(similarity), "a long, b long")
 
     found = components(links)
     named = classes.join(found, classes["member"] == found["node"], "left").select("set_key", F.coalesce("component", "member").alias("component_id"))

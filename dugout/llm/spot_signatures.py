@@ -4,6 +4,11 @@ Very common words stand all over natural text, but seldom in menus or lists.
 Each such anchor is followed by a chain of content words, and the chains of a
 text make a set that survives small edits. The fingerprint keeps the smallest
 hashes of that set, which estimate the Jaccard likeness of two texts.
+
+To find similar documents in a whole corpus, the sets are partitioned by length:
+sets of very different lengths can't be similar, so only neighbouring bands
+meet. Within a band, documents meet under the rarest of their signatures and
+are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.graph import components
+from dugout.llm.near_copies import exact_links, in_blocks
 from dugout.llm.text import hash_words, mix, slices
+from dugout.sources.sinks import cut_lineage
 
 #: Common words of English, French, German and Spanish.
 ANCHORS = """
@@ -132,3 +140,59 @@ def fingerprints_of_edits(docs: DataFrame) -> DataFrame:
     placed = _places(docs, parts).repartition("range").sortWithinPartitions("range", "copy", F.desc("place"), "text")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return placed.mapInArrow(_compare, schema)
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    import hashlib
+
+    for batch in batches:
+        sets = [s.view(np.int32) for s in signature_sets(batch.column("text").cast(pa.binary()).to_pylist())]
+        keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_signatures", "set_key", "signatures"])
+
+
+def _links(similarity: int):
+    def links(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("member")
+        sets = group["signatures"].to_list()
+        sizes = np.array([len(s) for s in sets], np.int64)
+
+        def long_enough(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            a, b = sizes[left][:, None], sizes[right][None, :]
+            return 100 * np.minimum(a, b) >= similarity * np.maximum(a, b)
+
+        return exact_links(group, sets, similarity, long_enough)
+
+    return links
+
+
+def similar_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
+    """``doc_id, n_signatures, component_id`` for every row of ``docs`` (columns ``doc_id``, ``text``).
+
+    Two documents are linked when ``similarity`` per cent (1 to 99) of the
+    signatures that either has are in both; ``component_id`` is the smallest
+    ``doc_id`` reachable by links. Texts without words, null ones too, are
+    linked with nothing. A row without ``doc_id`` has no component. Rows that
+    repeat a ``doc_id`` share its component.
+    """
+    rows = cut_lineage(docs.select("doc_id", "text").mapInArrow(_signed, "doc_id long, n_signatures long, set_key binary, signatures array<int>"))
+    classes = rows.where("doc_id is not null and n_signatures > 0").groupBy("set_key").agg(F.min("doc_id").alias("member"), F.min("signatures").alias("signatures"))
+
+    # Ordered from rare to frequent, two similar sets must meet before either has too few signatures left to share.
+    posted = classes.select("member", "set_key", F.size("signatures").alias("size"), F.explode("signatures").alias("value"))
+    shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    lists = posted.join(shared, "value").groupBy("member", "set_key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("posts"))
+    prefix = F.size("posts") - F.ceil(F.col("size") * similarity / 100).cast("int") + 1
+    # Bands are a little wider than the ratio of lengths that similar sets can have, so rounding never parts them by two.
+    band = F.floor(F.log("size") / float(-1.01 * np.log(similarity / 100))).cast("int")
+    posts = lists.where(prefix > 0).select("member", band.alias("own_band"), F.explode(F.slice("posts", 1, prefix)["value"]).alias("value"))
+    posts = cut_lineage(posts.withColumn("band", F.explode(F.array("own_band", F.col("own_band") + 1))))
+
+    meetings = posts.groupBy("band", "value").agg(F.min("member").alias("first"), F.count("*").alias("n"), F.count_if(F.col("band") == F.col("own_band")).alias("own"))
+    hubs = meetings.where("n > 1 and own > 0").select("band", "value", F.xxhash64("band", "first").alias("hub"))
+    met = cut_lineage(posts.join(hubs, ["band", "value"]).select("hub", "member").distinct())
+    found = components(in_blocks(met).join(classes.select("member", "signatures"), "member").groupBy("hub", "low", "high").applyInPandas(_links(similarity), "a long, b long"))
+
+    named = classes.join(found, classes["member"] == found["node"], "left").select("set_key", F.coalesce("component", "member").alias("component_id"))
+    return rows.join(named, "set_key", "left").select("doc_id", "n_signatures", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))

@@ -152,6 +152,22 @@ def test_fingerprints_tell_edits_from_other_texts(docs, texts):
         assert got[a]["edited_sha256"] == hashlib.sha256((text[: len(text) - half] + (texts[b] or "")[:half]).encode()).hexdigest()
 
 
+def test_similar_documents_equal_brute_force(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    sets = {i: set(s.tolist()) for i, s in zip(texts, spot_signatures.signature_sets([(t or "").encode() for t in texts.values()]), strict=True)}
+    component = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if component[a] < component[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    component[b] = component[a]
+    got = {r["doc_id"]: r["component_id"] for r in spot_signatures.similar_documents(docs).collect()}
+    assert got == component and len(set(component.values())) < len(component) - 5
+    odd = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, None), (3, "")], "doc_id long, text string")
+    found = [tuple(r) for r in spot_signatures.similar_documents(odd).select("doc_id", "component_id").collect()]
+    assert sorted(found, key=str) == [(1, 1), (1, 1), (2, 1), (3, 3), (None, None), (None, None)]
+
+
 def test_toxicity_learns_words_it_can_tell_apart(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(words(rng, 60) + ["vile" if i % 4 == 0 else "kind"] + words(rng, 60)), int(i % 4 == 0)) for i in range(600)]
@@ -200,7 +216,7 @@ def test_main_text_leaves_out_what_surrounds_it():
 
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert near_copies.near_copies(empty).count() == repeats.remove_repeats(empty).count() == 0
-    assert spot_signatures.fingerprints_of_edits(empty).count() == 0
+    assert spot_signatures.fingerprints_of_edits(empty).count() == spot_signatures.similar_documents(empty).count() == 0
     assert byte_bpe.encode(empty, tokenizer("byte_bpe_50k.tiktoken")).count() == 0
     assert token_counts.count_tokens(empty, tokenizer("piece_bpe_32k.model")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
