@@ -220,28 +220,24 @@ def person_slots() -> F.Column:
 def duplicate_game_lines(lines: DataFrame) -> DataFrame:
     """Games named by more than one delivered row, with their delivery span.
 
-    A cheap first pass counts rows per game key; only the keys delivered
-    more than once are then joined back for the distinct-value counts, so
-    the expensive distinct aggregation runs on the duplicated few.
+    One pass over the lines; a SHA-256 digest stands for each line's text in
+    the shuffle.
     """
     keyed = (
         lines.select(fx.split_line("value").alias("fields"), "value", "file_name", "loaded_at")
         .where(fx.names_game("fields"))
-        .select(fx.game_key("fields").alias("game_key"), "value", "file_name", "loaded_at")
-    )
-    repeated = (
-        keyed.groupBy("game_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("game_key")
+        .select(fx.game_key("fields").alias("game_key"), F.unhex(F.sha2("value", 256)).alias("digest"), "file_name", "loaded_at")
     )
     return (
-        keyed.join(repeated, "game_key", "left_semi")
-        .groupBy("game_key")
+        keyed.groupBy("game_key")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.count_distinct("value").cast("bigint").alias("n_distinct_values"),
+            F.count_distinct("digest").cast("bigint").alias("n_distinct_values"),
             F.count_distinct("file_name").cast("bigint").alias("n_files"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
+        .where(F.col("n_rows") > 1)
     )
 
 

@@ -38,19 +38,26 @@ def chosen_lines(lines: DataFrame, seasons: Sequence[int] = (), **extras: Column
     if seasons:
         seen = labelled_lines(lines.where(F.col("season").isin(*seasons))).where(F.col("check") == fx.VALID)
         valid = valid.join(seen.select("game_key").distinct(), "game_key", "left_semi")
-    payload = F.struct(
-        F.col("season"),
-        F.col("label"),
-        F.col("vis_score"),
-        F.col("home_score"),
-        fx.token_bag("fields").alias("tokens"),
-        *[c.alias(name) for name, c in extras.items()],
-    )
-    latest = F.max_by("p", F.struct(*DELIVERY_ORDER)).alias("g")
-    games = valid.select("game_key", payload.alias("p"), *DELIVERY_ORDER).groupBy("game_key").agg(latest).select("game_key", "g.*")
+    tokens = fx.token_bag("fields").alias("tokens")
+    games = current_games(valid, "season", "label", "vis_score", "home_score", tokens, *[c.alias(name) for name, c in extras.items()])
     return games_of(games, *seasons) if seasons else games
 
 
+def current_games(valid: DataFrame, *columns: Column | str) -> DataFrame:
+    """``game_key`` and the given columns of the latest delivered version of every game."""
+    latest = F.max_by("p", F.struct(*DELIVERY_ORDER)).alias("g")
+    return valid.select("game_key", F.struct(*columns).alias("p"), *DELIVERY_ORDER).groupBy("game_key").agg(latest).select("game_key", "g.*")
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every delivered row parsed: its check code, game key, label and tokens.
+
+    Write it once to derive the games (``current_games``), the audit
+    (``audit``) and the rejects (``rejects``) from it without parsing again.
+    """
+    return labelled_lines(lines).select("season", *DELIVERY_ORDER, "check", "game_key", "label", fx.token_bag("fields").alias("tokens"))
+
+
 def labelled_games(lines: DataFrame, *seasons: int) -> DataFrame:
     """One labelled game per game key, of all or the given seasons: ``season, game_key, label, tokens``."""
     return chosen_lines(lines, seasons).select(*LABELLED_COLUMNS)
@@ -67,12 +74,17 @@ def season_cleaning_audit(lines: DataFrame) -> DataFrame:
     Each distinct line is charged to the first rule it fails: too short,
     an empty needed field, a score that is not a digit string.
     """
-    per_row = checked_lines(lines).select(
+    return audit(labelled_lines(lines))
+
+
+def audit(parsed: DataFrame) -> DataFrame:
+    """The cleaning audit of parsed lines (``season, file_name, line_no, check, game_key``)."""
+    per_row = parsed.select(
         "season",
         "file_name",
         "line_no",
         "check",
-        F.when(F.col("check") == fx.VALID, fx.game_key("fields")).alias("game_key"),
+        F.when(F.col("check") == fx.VALID, F.col("game_key")).alias("game_key"),
     )
     per_line = per_row.groupBy("season", "file_name", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -111,9 +123,13 @@ def season_cleaning_audit(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line that fails a cleaning rule, with the rule's name."""
+    return rejects(checked_lines(lines))
+
+
+def rejects(parsed: DataFrame) -> DataFrame:
+    """The failing ones of parsed lines (``season, file_name, line_no, check``)."""
     return (
-        checked_lines(lines)
-        .where(F.col("check") != fx.VALID)
+        parsed.where(F.col("check") != fx.VALID)
         .select("season", "file_name", "line_no", fx.reason_name("check").alias("reason"))
         .dropDuplicates(["file_name", "line_no"])
     )
@@ -126,10 +142,14 @@ def field_of(pos: int) -> Column:
 
 __all__ = [
     "LABELLED_COLUMNS",
+    "audit",
     "chosen_lines",
+    "current_games",
     "field_of",
     "games_of",
     "labelled_games",
+    "parsed_lines",
     "rejected_lines",
+    "rejects",
     "season_cleaning_audit",
 ]

@@ -18,6 +18,7 @@ from dugout.functions import fields as fx
 from dugout.operators import features, forecasts, ingest, metrics, profiles, records, sketches, tables, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
+from dugout.plans import games as delivered
 from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_of, labelled_games
 from dugout.plans.games import rejected_lines as _rejected
 from dugout.plans.games import season_cleaning_audit as _audit
@@ -89,13 +90,14 @@ def prepare_labelled_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled games, written as a table partitioned by season, with the rejects counted.
 
     The cleaning audit (rejects per season and rule) and the rejected lines
-    with the rule each fails are written beside it.
+    with the rule each fails are written beside it. The lines are parsed once.
     """
-    lines = _lines(spark, tables_dir)
+    parsed = cut_lineage(delivered.parsed_lines(_lines(spark, tables_dir)))
+    games = delivered.current_games(parsed.where(F.col("check") == fx.VALID), "season", "label", "tokens")
     out = fresh_dir(spark, "labelled_games")
-    write_table(_audit(lines).coalesce(1), f"{out}/cleaning_audit")
-    write_table(_rejected(lines), f"{out}/rejected_lines", partition_by=("season",))
-    write_table(labelled_games(lines), f"{out}/games", partition_by=("season",))
+    write_table(delivered.audit(parsed).coalesce(1), f"{out}/cleaning_audit")
+    write_table(delivered.rejects(parsed), f"{out}/rejected_lines", partition_by=("season",))
+    write_table(games, f"{out}/games", partition_by=("season",))
     return spark.read.parquet(f"{out}/games").select(*LABELLED_COLUMNS)
 
 
@@ -109,12 +111,12 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed game records, written partitioned by season; failing lines go to quarantine."""
-    lines = _lines(spark, tables_dir)
+    checked = cut_lineage(records.checked_records(_lines(spark, tables_dir)))
+    accepted = records.accepted(checked)
     out = fresh_dir(spark, "game_records")
-    write_table(records.game_records(lines), f"{out}/records", partition_by=("season",))
-    write_table(records.quarantine(lines), f"{out}/quarantine")
-    cols = records.game_records(lines).columns
-    return spark.read.parquet(f"{out}/records").select(*cols)
+    write_table(accepted, f"{out}/records", partition_by=("season",))
+    write_table(records.failing(checked), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/records").select(*accepted.columns)
 
 
 def merge_game_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
