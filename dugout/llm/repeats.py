@@ -28,7 +28,7 @@ ANCHOR_WORDS = 8
 
 def _runs(window: int, anchor: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of neighbouring windows with one anchor: ``anchor, doc_id, start, edges`` (32 bits of hash a window)."""
+        """Runs of neighbouring windows with one anchor: ``anchor, doc_id, start, edges`` (64 bits of hash a window)."""
         width = window - anchor + 1
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
@@ -46,15 +46,13 @@ def _runs(window: int, anchor: int):
                 if not len(edges):
                     continue
                 first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])]))
-                borders = np.append(first, len(edges)).astype(np.int32) * 4
-                # The upper half: anchors already tell windows apart by 64 bits of their own.
-                packed = pa.py_buffer((edges >> np.uint64(32)).astype(np.uint32).tobytes())
+                borders = np.append(first, len(edges)).astype(np.int32) * 8
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(kmers[least[first]].view(np.int64)),
                         pa.array(ids[low + doc[first]].astype(np.int64)),
                         pa.array((at[first] - words.first[doc[first]]).astype(np.int32)),
-                        pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(borders), packed]),
+                        pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(borders), pa.py_buffer(edges.tobytes())]),
                     ],
                     names=["anchor", "doc_id", "start", "edges"],
                 )
@@ -75,12 +73,10 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         anchors = batch.column("anchor").to_numpy().view(np.uint64)
         column = batch.column("edges")
         borders = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-        sizes = np.diff(borders) // 4
-        edges = np.frombuffer(column.buffers()[2], np.uint8)[borders[0] : borders[-1]].view(np.uint32)
+        sizes = np.diff(borders) // 8
+        keys = np.frombuffer(column.buffers()[2], np.uint8)[borders[0] : borders[-1]].view(np.uint64)
         row = np.repeat(np.arange(len(sizes)), sizes)
-        step = np.arange(len(edges)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        # An odd factor keeps the anchor's 64 bits; the window's own 32 bits are added to them.
-        keys = anchors[row] * np.uint64(0xD6E8FEB86659FD93) + edges
+        step = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         docs = batch.column("doc_id").to_numpy()[row]
         at = (batch.column("start").to_numpy()[row] + step).astype(np.int32)
         n = len(carried[0])

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from dugout.llm import byte_bpe, leaks, near_copies, page_text, repeats, spot_signatures, token_counts, token_files, toxicity, url_rules
+from dugout.llm.text import hash_words, window_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -89,6 +90,14 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in got if r["doc_id"] != 11} == {i: w for i, w in want.items() if i != 11}
 
 
+def test_passages_that_agree_in_half_of_their_hash_differ(spark):
+    base = "a34039 b34039 c34039 d34039 e34039 f34039 g34039 h34039 k l m n o p q r s t u"
+    rows = [(1, f"{base} x72805"), (2, f"{base} x75568")]
+    hashes = [int(window_hashes(hash_words([t.encode()]).hashes, 20)[0]) for _, t in rows]
+    assert hashes[0] != hashes[1] and hashes[0] >> 32 == hashes[1] >> 32
+    assert [r["n_removed"] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, texts):
     import tiktoken
 
