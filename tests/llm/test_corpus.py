@@ -98,6 +98,15 @@ def test_passages_that_agree_in_half_of_their_hash_differ(spark):
     assert [r["n_removed"] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(4)
+    passage, long, short = words(rng, 40), words(rng, 90), words(rng, 5)
+    rows = [(1, passage), (2, long + passage), (2, short), (2, passage[:30] + short), (2, long + passage)]
+    found = repeats.remove_repeats(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    want = [(1, passage), (2, long), (2, short), (2, short), (2, long)]
+    assert sorted((r["doc_id"], r["kept_text"]) for r in found) == sorted((i, " ".join(t)) for i, t in want)
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, texts):
     import tiktoken
 
