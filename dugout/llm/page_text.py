@@ -100,7 +100,8 @@ def main_text(html: str) -> str:
     """The article of a page: white space within a block is one space, and so is the gap between blocks."""
     parser = _Blocks()
     parser.feed(html)
-    parser.close()
+    if not re.match(r"<!--[^>]*$", parser.rawdata):  # An unfinished comment would come out as text.
+        parser.close()
     parser.flush()
     labels = [_decided(kind, text, linked) for kind, _, text, linked in parser.blocks]
     parts = [b[:2] for b in parser.blocks]
@@ -112,8 +113,11 @@ def main_text(html: str) -> str:
                 last[parts[i]] = i
             elif parts[i] in last:
                 near[i].append((abs(i - last[parts[i]]), not labels[last[parts[i]]]))
-    # Ties go to text; without a decided neighbour only a main region counts as text.
-    kept = [not min(n)[1] if n else parts[i][0] == "main" for i, n in enumerate(near)]
+    # Ties go to text. Links alone can't tell what else is text: where nothing was decided to be, main regions
+    # count as text, and so does the rest of a page that has no text in a main region.
+    sure = {part for part, label in zip(parts, labels, strict=True) if label}
+    open_kinds = {"main"} if any(kind == "main" and label is not False for (kind, _), label in zip(parts, labels, strict=True)) else {"main", "page"}
+    kept = [not min(n)[1] if parts[i] in sure and n else parts[i][0] in open_kinds for i, n in enumerate(near)]
     return " ".join(b[2] for b, label, k in zip(parser.blocks, labels, kept, strict=True) if (k if label is None else label))
 
 

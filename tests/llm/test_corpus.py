@@ -232,6 +232,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text(plain).endswith("So it was.")
 
 
+def test_articles_without_common_words_stay():
+    # A made-up article in Polish, of which no word is among the common ones.
+    first, second = "Wczoraj wieczorem nasza drużyna wygrała mecz przed własną publicznością.", "Trener był zadowolony."
+    links = "<div><a href=x>Strona główna</a> <a href=y>Kontakt</a></div>"
+    text = f"<h1>Mecz</h1><p>{first}</p><p>{second}</p>"
+    for page in (f"<body>{text}</body>", f"<body>{links}{text}{links}</body>", f"<body><div>Gazeta</div><article>{text}{links}</article></body>"):
+        assert page_text.main_text(page) == f"Mecz {first} {second}"
+
+
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert near_copies.near_copies(empty).count() == repeats.remove_repeats(empty).count() == 0
     assert spot_signatures.fingerprints_of_edits(empty).count() == spot_signatures.similar_documents(empty).count() == 0
