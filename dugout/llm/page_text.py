@@ -28,6 +28,32 @@ ASIDE = frozenset("nav footer aside form button select textarea dialog menu".spl
 UNSEEN = frozenset("head script style noscript template iframe object svg canvas".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+#: Elements whose end tag may be left out end where one of these starts, unless an element of SCOPE was opened in between.
+_ENDED_BY = {
+    "p": """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+        header hgroup hr li main menu nav ol p pre search section summary table ul""",
+    "li": "li",
+    "dt": "dt dd",
+    "dd": "dt dd",
+    "option": "option optgroup",
+    "optgroup": "optgroup",
+    "td": "td th tr tbody tfoot",
+    "th": "td th tr tbody tfoot",
+    "tr": "tr tbody tfoot",
+    "caption": "colgroup thead tbody tfoot tr",
+    "colgroup": "thead tbody tfoot tr",
+    "thead": "tbody tfoot",
+    "tbody": "tbody tfoot",
+}
+ENDS = {tag: frozenset(t for t, by in _ENDED_BY.items() if tag in by.split()) for tag in " ".join(_ENDED_BY.values()).split()}
+SCOPE = frozenset(
+    "article aside blockquote button center datalist details dialog dir dl fieldset figcaption figure footer form header hgroup main menu nav object ol pre search section select summary table template ul".split()
+)
+#: Links may hold tables with links of their own.
+LINK_SCOPE = frozenset("caption object td template th".split())
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -53,9 +79,37 @@ class _Blocks(HTMLParser):
             self.blocks.append((*self.part(), text, self.linked))
         self.text, self.linked = [], 0
 
+    def cut(self, i: int) -> None:
+        """Close the open element ``i`` and all that it holds."""
+        self.links -= sum(t == "a" for t, _, _ in self.open[i:])
+        del self.open[i:]
+
+    def end_implied(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.cut(-1)
+        if tag == "a" and self.links:
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in LINK_SCOPE:
+                    break
+                if self.open[i][0] == "a":  # What the link holds stays open.
+                    del self.open[i]
+                    self.links -= 1
+                    break
+        elif ended := ENDS.get(tag):
+            outermost = None
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in ended:
+                    outermost = i
+                elif self.open[i][0] in SCOPE:
+                    break
+            if outermost is not None:
+                self.cut(outermost)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.flush()
+        self.end_implied(tag)
         if tag in EMPTY:
             return
         kind, region = self.part()
@@ -75,8 +129,7 @@ class _Blocks(HTMLParser):
             self.flush()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[i:])
-                del self.open[i:]
+                self.cut(i)
                 break
 
     def handle_data(self, data: str) -> None:

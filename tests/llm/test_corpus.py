@@ -241,6 +241,25 @@ def test_articles_without_common_words_stay():
         assert page_text.main_text(page) == f"Mecz {first} {second}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><p class=notice>Note<p>Text</article>",
+        "<article><p class=notice>Note<div>Text</div></article>",
+        "<article><p class=notice>Note<hr>Text</article>",
+        "<article><ul><li class=share>Note<ul><li>Note</ul><li>Text</ul></article>",
+        "<article><dl><dt class=ad>Note<dd>Text</dl></article>",
+        "<article><table><tr class=ad><td>Note<tr><td class=ad>Note<td>Text</table></article>",
+        "<article><p><a href=x>Note, a long link<p>Text</article>",
+        "<article><div><a href=x>Note, a long link</div><a href=x>Note</a><p>Text</article>",
+        "<article><a href=x>Note, a long link<br><a href=x>Note</a><p>Text</article>",
+        "<head><title>Note</title><body><article>Text</article>",
+    ],
+)
+def test_start_tags_end_what_was_left_open(html):
+    assert page_text.main_text(html) == "Text"
+
+
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert near_copies.near_copies(empty).count() == repeats.remove_repeats(empty).count() == 0
     assert spot_signatures.fingerprints_of_edits(empty).count() == spot_signatures.similar_documents(empty).count() == 0
