@@ -86,8 +86,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> tu
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``docs`` with ``score``: the chance from 0 to 1 that a text (column ``text``) is toxic.
 
-    Texts without words, null ones too, score 0. A column named ``score``
-    is replaced.
+    Texts without words, null ones too, score 0. So do texts that the model
+    has learnt nothing about: it has no bias, and no weight for any of their
+    features. A model without weights thus finds every text clean. A column
+    named ``score`` is replaced.
     """
     docs = docs.drop("score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -100,6 +102,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
             found = list(features(batch.column("text").cast(pa.binary()).to_pylist()))
             sums = np.array([weights[f].sum() + weights[-1] for f in found], np.float64)
             chance = 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
-            yield batch.append_column("score", pa.array(np.where([len(f) > 0 for f in found], chance, 0.0)))
+            known = [len(f) > 0 and bool(weights[-1] or weights[f].any()) for f in found]
+            yield batch.append_column("score", pa.array(np.where(known, chance, 0.0)))
 
     return docs.mapInArrow(run, with_columns(docs, "score double"))

@@ -196,6 +196,12 @@ def test_toxicity_learns_words_it_can_tell_apart(spark):
     assert right >= 190 and scores[900] == scores[None] == 0
 
 
+def test_texts_are_clean_without_labels_to_learn_from(spark, docs, texts):
+    for labels in ([], [(5000, 1), (0, None)]):
+        model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert toxicity.score(docs, model).where("score < 0.5").count() == len(texts)
+
+
 def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     rules = [("allow", "org/"), ("block", "a.org/ads/"), ("block", "com/x/")]
     urls = [f"http://h{i}.org/news/{i}" for i in range(20)] + [f"http://h{i}.com/x/{i}?buy=1" for i in range(20)]
