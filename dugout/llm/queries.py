@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm import byte_bpe, toxicity
+from dugout.llm.fill_in_middle import fill_in_middle, restore
 from dugout.llm.leaks import find_leaks
+from dugout.llm.licenses import NOTICES, Template, scan_licenses
 from dugout.llm.near_copies import near_copies
 from dugout.llm.page_text import extract_text
+from dugout.llm.phrases import collocations
 from dugout.llm.repeats import remove_repeats
 from dugout.llm.spot_signatures import fingerprints_of_edits
 from dugout.llm.token_counts import count_tokens
@@ -27,6 +30,13 @@ URL_RULES = [
     ("block", "com/de/"),
 ]
 
+#: Licences named in passing.
+LICENSE_NAMES = [
+    Template("mit", "mit license", phrase=True),
+    Template("apache", "apache license", phrase=True),
+    Template("gpl", "general public license", phrase=True),
+]
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -95,3 +105,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     return extract_text(read(spark, tables_dir, "pages"))
+
+
+def documents_rearranged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's sizes and form as a fill-in-middle text, with digests of that text and of the text restored from it."""
+    texts = fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = restore(texts.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's mentions of three licences by name (base), and the labels of all licence notices it holds."""
+    found = scan_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"), [*LICENSE_NAMES, *NOTICES])
+    named = found.withColumn("named", F.filter("licenses", lambda x: x["phrase"]))
+    return named.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("named.places", F.lit(0).cast("long"), lambda a, n: a + n).alias("n_base"),
+        F.array_min("named.first_word").alias("first_word"),
+        F.array_max("named.last_word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often by more than chance."""
+    return collocations(read(spark, tables_dir, "documents"))
