@@ -8,34 +8,41 @@ extended interval also lie within that of the phrase without its last word, so
 both shorter phrases are known, and a phrase is dropped as soon as one of them
 is rare.
 
-Shards see only a part of each count, so they first report their words and word
-pairs. Sums over all shards tell which are frequent. Each shard gets back the
-intervals of its own frequent ones and lists the longer phrases made of nothing
-else, whose counts are summed again.
+Shards see only a part of each count. So all of them first report their words
+and pairs of words, then the phrases of three made of pairs that are frequent
+everywhere together, and so on. What is frequent goes back to them as a bit map
+of fixed size. It may let a rare phrase through to the next count, but no
+frequent one is lost, so the map's size never changes a result. At the end, one
+shard spells each frequent phrase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.text import hash_words, mix, slices
+from dugout.llm.text import SLICE_BYTES, hash_words, mix, slices
 from dugout.sources.sinks import cut_lineage
 
 #: Words and ends of pieces in one index.
 SHARD_WORDS = 1 << 22
+#: Bits of a map of frequent phrases: 16 MB, enough for ten million phrases with few errors.
+MAP_BITS = 1 << 27
 UNKNOWN_LANG = "und"
 
 # Punctuation ends a piece, as the control characters 10 to 13 do; A-Z are folded.
 _PIECES = bytes(10 if chr(b) in ".,;:!?" else b for b in range(256)).lower()
+_PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SHARD = "shard long, size int, rows binary, symbols binary, words array<binary>, langs array<string>"
+_SHARD = "id int, size int, rows binary, symbols binary, words binary, langs array<string>, lang_of binary, totals array<long>"
 
 
 def transform(ids: np.ndarray) -> np.ndarray:
@@ -45,17 +52,18 @@ def transform(ids: np.ndarray) -> np.ndarray:
     are compared within their piece only. Prefix doubling sorts just what is still tied.
     """
     n, ends = len(ids), ids == 0
-    rank = np.where(ends, np.cumsum(ends) - 1, ids.astype(np.int64) + n)
-    order, slots, key, step = np.arange(n), np.arange(n), rank, 0
+    rank = np.where(ends, np.cumsum(ends, dtype=np.int32) - 1, ids + np.int32(n))
+    order, slots, key, step = np.arange(n, dtype=np.int32), np.arange(n, dtype=np.int32), rank, 0
     while len(slots):
         sort = np.argsort(key)
         tied, key = order[slots][sort], key[sort]
         order[slots] = tied
         first = np.append(True, key[1:] != key[:-1])
-        rank[tied] = slots[np.maximum.accumulate(np.where(first, np.arange(len(slots)), 0))]
+        rank[tied] = slots[np.maximum.accumulate(np.where(first, np.arange(len(slots), dtype=np.int32), 0))]
         slots = slots[~(first & np.append(first[1:], True))]
         step = max(1, 2 * step)
-        key = rank[order[slots]] * n + rank[order[slots] + step] if len(slots) else slots
+        tied = order[slots]
+        key = rank[tied].astype(np.int64) * n + rank[tied + step]
     return ids[order - 1]
 
 
@@ -83,42 +91,76 @@ class PhraseIndex:
 
 def counts(intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of all intervals."""
-    size = np.bincount(intervals[intervals >= 0], minlength=len(intervals))
-    start = np.flatnonzero(size)
-    return start, size[start]
+    start = np.flatnonzero(np.append(True, intervals[1:] != intervals[:-1]))
+    n, valid = np.diff(start, append=len(intervals)), intervals[start] >= 0
+    return start[valid], n[valid]
 
 
 class _Shard:
-    """Collects the words of texts until an index is made of them."""
+    """Collects the words of texts until an index is made of them; a word of two languages is two words."""
 
     def __init__(self) -> None:
         self.parts: list[np.ndarray] = []
-        self.known: dict[int, tuple[str, bytes]] = {}
+        self.ids: dict[int, int] = {0: 0}
+        self.words: list[bytes] = [b""]
+        self.langs: list[str] = []
+        self.lang_of: list[int] = [0]
         self.size = 0
 
     def add(self, lang: str, texts: list[bytes]) -> None:
         words = hash_words([t.translate(_PIECES) for t in texts])
         if not len(words.hashes):
             return
+        if lang not in self.langs:
+            self.langs.append(lang)
         raw = np.frombuffer(words.data, np.uint8)
         breaks = np.cumsum((raw >= 10) & (raw <= 13))[words.starts]
         piece = np.cumsum(np.append(False, breaks[1:] != breaks[:-1]))
-        symbols = np.maximum(mix(words.hashes + hash_words([b"=" + lang.encode().hex().encode()]).hashes), 1)
-        part = np.zeros(len(symbols) + piece[-1] + 1, np.uint64)
-        part[np.arange(len(symbols)) + piece] = symbols
-        distinct, at = np.unique(symbols, return_index=True)
-        for symbol, i in zip(distinct.tolist(), at.tolist(), strict=True):
-            if symbol not in self.known:
-                self.known[symbol] = (lang, words.data[words.starts[i] : words.ends[i]])
+        own = hash_words([lang.encode().hex().encode() or b"-"]).hashes
+        symbols, at, place = np.unique(np.maximum(mix(words.hashes + own), 1), return_index=True, return_inverse=True)
+        for symbol, i in zip(symbols.tolist(), at.tolist(), strict=True):
+            if symbol not in self.ids:
+                self.ids[symbol] = len(self.words)
+                self.words.append(words.data[words.starts[i] : words.ends[i]])
+                self.lang_of.append(self.langs.index(lang))
+        part = np.zeros(len(place) + piece[-1] + 1, np.int32)
+        part[np.arange(len(place)) + piece] = np.array([self.ids[x] for x in symbols.tolist()], np.int32)[place]
         self.parts.append(part)
         self.size += len(part)
 
-    def index(self, shard: int) -> pa.RecordBatch:
-        symbols, ids = np.unique(np.concatenate(self.parts), return_inverse=True)
-        rows = pa.compress(transform(ids.astype(np.int32)).tobytes(), codec="zstd", asbytes=True)
-        langs, words = zip(*map(self.known.__getitem__, symbols[1:].tolist()), strict=True)
-        columns = [(shard, pa.int64()), (self.size, pa.int32()), (rows, pa.binary()), (symbols.tobytes(), pa.binary()), ([b"", *words], pa.list_(pa.binary())), (["", *langs], pa.list_(pa.string()))]
-        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in columns], names=["shard", "size", "rows", "symbols", "words", "langs"])
+    def index(self, number: int) -> pa.RecordBatch:
+        ids, self.parts = np.concatenate(self.parts), []
+        words, lang_of = b"\n".join(self.words), np.array(self.lang_of, np.int32)
+        totals = np.bincount(lang_of[ids[ids > 0]], minlength=len(self.langs))
+        row = {
+            "id": int(mix(np.uint64([number]))[0]) % MAP_BITS,
+            "size": self.size,
+            "rows": _pack(transform(ids).tobytes()),
+            "symbols": np.fromiter(self.ids, np.uint64).tobytes(),
+            "words": _pack(words),
+            "langs": self.langs,
+            "lang_of": _pack(lang_of.tobytes()),
+            "totals": totals,
+        }
+        kinds = dict.fromkeys(row, pa.binary()) | {"id": pa.int32(), "size": pa.int32(), "langs": pa.list_(pa.string()), "totals": pa.list_(pa.int64())}
+        return pa.RecordBatch.from_arrays([pa.array([v], kinds[name]) for name, v in row.items()], names=list(row))
+
+
+def _pack(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> bytes:
+    return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _cut(text: bytes) -> Iterator[bytes]:
+    """A very long text in parts that end where a piece does."""
+    low = 0
+    while len(text) - low > SLICE_BYTES and (end := _PIECE_END.search(text, low + SLICE_BYTES)):
+        yield text[low : end.start()]
+        low = end.end()
+    yield text[low:]
 
 
 def _build(shard_words: int):
@@ -127,7 +169,7 @@ def _build(shard_words: int):
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             for lang in batch.column("lang").unique().to_pylist():
-                own = texts.filter(pc.equal(batch.column("lang"), lang)).to_pylist()
+                own = [part for text in texts.filter(pc.equal(batch.column("lang"), lang)).to_pylist() for part in _cut(text)]
                 for low, high in slices(own):
                     shard.add(lang, own[low:high])
                     if shard.size >= shard_words:
@@ -139,62 +181,82 @@ def _build(shard_words: int):
     return run
 
 
-def _open(row: dict) -> tuple[PhraseIndex, np.ndarray]:
-    rows = pa.decompress(row["rows"], decompressed_size=4 * row["size"], codec="zstd", asbytes=True)
-    return PhraseIndex(np.frombuffer(rows, np.int32)), np.frombuffer(row["symbols"], np.uint64)
+def _each_shard(work: Callable[[dict, PhraseIndex, np.ndarray], Iterator[pa.RecordBatch]]):
+    """Opens the shards of a task one by one, with their index and the hashes of their words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                index = PhraseIndex(np.frombuffer(_unpack(row.pop("rows")), np.int32))
+                yield from work(row, index, np.frombuffer(row["symbols"], np.uint64))
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+    return run
 
 
-def _short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``shard, at, phrase, n``: a shard's words and word pairs by a hash; ``at`` holds the interval's start and the phrase's length."""
-    for row in _rows(batches):
-        index, symbols = _open(row)
-        phrases = index.words()
-        for longer in (0, 1):
-            if longer:
-                phrases = index.extend(phrases)
-            start, n = counts(phrases)
-            key = symbols[index.first[start]]
-            if longer:
-                key = mix(key * _FACTOR + symbols[index.first[index.rest[start]]])
-            columns = [np.full(len(start), row["shard"]), 2 * start + longer, key.view(np.int64), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shard", "at", "phrase", "n"])
+def _keys(index: PhraseIndex, start: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words whose intervals begin at ``start``."""
+    keys = np.zeros(len(start), np.uint64)
+    for _ in range(size):
+        keys = mix(keys * _FACTOR + symbols[index.first[start]])
+        start = index.rest[start]
+    return keys
 
 
-def _phrases(max_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``lang, phrase, size, n``: a shard's phrases made of frequent word pairs; all words of a language count as its empty phrase."""
-        for row in _rows(batches):
-            index, _ = _open(row)
-            words, langs = pa.array(row["words"], pa.binary()), pa.array(row["langs"], pa.string())
-            totals = pa.table({"lang": langs, "n": np.bincount(index.first, minlength=len(langs))}).slice(1).group_by("lang").aggregate([("n", "sum")])
-            out = [(totals["lang"].combine_chunks(), pa.array([b""] * len(totals)), 0, totals["n_sum"].combine_chunks())]
-            at = np.array(row["frequent"] or [], np.int64)
-            phrases = index.words()
-            for size in range(1, max_words + 1):
-                if size > 1:
-                    phrases = index.extend(phrases)
-                if size < 3:
-                    frequent = np.zeros(len(phrases) + 1, bool)
-                    frequent[at[at % 2 == size - 1] // 2] = True
-                    phrases = np.where(frequent[phrases], phrases, np.int32(-1))
-                start, n = counts(phrases)
-                line, text = start, []
-                for _ in range(size):
-                    text.append(words.take(pa.array(index.first[line])))
-                    line = index.rest[line]
-                out.append((langs.take(pa.array(index.first[start])), pc.binary_join_element_wise(*text, b" "), size, pa.array(n)))
-            for lang, phrase, size, n in out:
-                yield pa.RecordBatch.from_arrays(
-                    [lang, phrase.cast(pa.string()), pa.array(np.full(len(n), size), pa.int32()), n.cast(pa.int64())], names=["lang", "phrase", "size", "n"]
-                )
+def _in_map(bits: Broadcast, keys: np.ndarray, shard: int = 0) -> np.ndarray:
+    slot = keys & np.uint64(MAP_BITS - 1) ^ np.uint64(shard)
+    return (bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    return run
+
+def _levels(index: PhraseIndex, symbols: np.ndarray, known: Broadcast | None, new: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``size, start, keys, n`` for phrases of up to ``longest`` words whose parts of less than ``new`` words are all ``known``."""
+    phrases = index.words()
+    for size in range(1, longest + 1):
+        start, n = counts(phrases)
+        keys = _keys(index, start, symbols, size)
+        yield size, start, keys, n
+        if size < new:
+            frequent = np.zeros(len(phrases) + 1, bool)
+            frequent[start] = _in_map(known, keys)
+            phrases = np.where(frequent[phrases], phrases, np.int32(-1))
+        if size < longest:
+            phrases = index.extend(phrases)
+
+
+def _count(known: Broadcast | None, new: int, longest: int):
+    def work(row: dict, index: PhraseIndex, symbols: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for size, _, keys, n in _levels(index, symbols, known, new, longest):
+            if size >= new:
+                columns = [pa.array(keys.view(np.int64)), pa.array(n, pa.int64()), pa.array(np.full(len(n), row["id"], np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "shard"])
+
+    return work
+
+
+def _spell(spelled: Broadcast, known: Broadcast, longest: int):
+    def work(row: dict, index: PhraseIndex, symbols: np.ndarray) -> Iterator[pa.RecordBatch]:
+        words, langs = pa.array(_unpack(row["words"]).split(b"\n"), pa.binary()), pa.array(row["langs"], pa.string())
+        lang_of = np.frombuffer(_unpack(row["lang_of"]), np.int32)
+        for size, start, keys, _ in _levels(index, symbols, known, longest, longest):
+            own = _in_map(spelled, keys, row["id"])
+            line, parts = start[own], []
+            lang = langs.take(pa.array(lang_of[index.first[line]]))
+            for _ in range(size):
+                parts.append(words.take(pa.array(index.first[line])))
+                line = index.rest[line]
+            columns = [pa.array(keys[own].view(np.int64)), lang, pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), pa.array(np.full(len(lang), size, np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "lang", "phrase", "size"])
+
+    return work
+
+
+def _bit_map(keys: DataFrame) -> Broadcast:
+    """A bit for every ``key``, at the place that its last bits name."""
+    slot = F.col("key").bitwiseAND(MAP_BITS - 1)
+    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(MAP_BITS >> 6, np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(bits)
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 5, min_count: int = 100, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -208,11 +270,18 @@ def phrase_counts(docs: DataFrame, max_words: int = 5, min_count: int = 100, sha
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = cut_lineage(texts.mapInArrow(_build(shard_words), _SHARD))
-    short = shards.select("shard", "size", "rows", "symbols").mapInArrow(_short_phrases, "shard long, at long, phrase long, n long")
-    everywhere = F.sum("n").over(Window.partitionBy("phrase"))
-    frequent = short.withColumn("n", everywhere).where(F.col("n") >= min_count).groupBy("shard").agg(F.collect_list("at").alias("frequent"))
-    found = shards.join(frequent, "shard", "left").mapInArrow(_phrases(max_words), "lang string, phrase string, size int, n long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
+    short = shards.select("id", "size", "rows", "symbols")
+    known, frequent, new = None, [], 1
+    for longest in sorted({min(size, max_words) for size in (2, 3, max_words)}):
+        # A shard counts every phrase once, so there is nothing to add up before the shuffle.
+        counted = short.mapInArrow(_each_shard(_count(known, new, longest)), "key long, n long, shard int").repartition("key").groupBy("key")
+        frequent.append(cut_lineage(counted.agg(F.sum("n").alias("n"), F.min("shard").alias("shard")).where(F.col("n") >= min_count)))
+        known, new = _bit_map(reduce(DataFrame.union, frequent)), longest + 1
+    found = reduce(DataFrame.union, frequent)
+    spelled = _bit_map(found.select(F.col("key").bitwiseXOR(F.col("shard")).alias("key")))
+    texts = shards.mapInArrow(_each_shard(_spell(spelled, known, max_words)), "key long, lang string, phrase string, size int").dropDuplicates(["key"])
+    totals = shards.select(F.explode(F.arrays_zip("langs", "totals")).alias("x")).groupBy(F.col("x.langs").alias("lang")).agg(F.sum("x.totals").alias("n"))
+    return texts.join(found, "key").select("lang", "phrase", "size", "n").union(totals.select("lang", F.lit(""), F.lit(0), "n"))
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, top: int = 2000, absorbed: int = 100) -> DataFrame:
