@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,6 +27,15 @@ from dugout.llm.text import slices, with_columns
 #: How texts are cut before merging: contractions, words, numbers, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
+def _latin_pattern() -> re.Pattern[str]:
+    """``PATTERN`` with its classes written out for the first 256 characters, for the faster ``re`` module."""
+    letters, numbers = ("".join(c for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind) for kind in "LN")
+    space = "\t-\r \x85\xa0"
+    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+|[{space}]+(?![^{space}])|[{space}]+")
+
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each of the 256 bytes."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -79,28 +89,48 @@ def tokenizer_definition(ranks: bytes, pattern: str = PATTERN) -> str:
     )
 
 
+class _Memory(dict[str, bytes]):
+    """The ids of words met so far; others are looked up in the memory before this one, or computed."""
+
+    def __init__(self, compute: Callable[[str], bytes], before: dict[str, bytes]):
+        self.compute, self.before = compute, before
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.before.get(word) or self.compute(word)
+        return ids
+
+
 class Encoder:
     """A tokenizers definition that merges each distinct word once while it is remembered.
 
     The words are the matches of the split pattern. Few of them make up most of
-    a corpus. When more than ``limit`` are known, only those of the current
-    texts stay. A text that holds the string of a special token is left to the
-    library as a whole, unless ``special_as_text`` makes it ordinary text.
+    a corpus. When more than ``limit`` are known, a new memory begins, which
+    takes over the words that it meets from the last one. A text that holds the
+    string of a special token is left to the library as a whole, unless
+    ``special_as_text`` makes it ordinary text.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False, limit: int = 200_000):
+    def __init__(self, definition: str, special_as_text: bool = False, limit: int = 150_000):
         import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         steps = json.loads(definition)["pre_tokenizer"]
-        split = next((s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"), PATTERN)
-        self.split, self.merge = regex.compile(split).findall, self.tokenizer.model.tokenize
+        pattern = next((s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"), PATTERN)
+        self.split, self.merge = regex.compile(pattern).findall, self.tokenizer.model.tokenize
+        self.split_latin = _latin_pattern().findall if pattern == PATTERN else self.split
         self.letters = dict(enumerate(byte_characters()))
         self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known = _Memory(self._ids, {})
         self.limit = limit
 
+    def _words(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.split(text)
+        return self.split_latin(text)
+
     def _ids(self, word: str) -> bytes:
         shown = word.encode().decode("latin-1").translate(self.letters)
         return array("i", [token.id for token in self.merge(shown)]).tobytes()
@@ -108,17 +138,13 @@ class Encoder:
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
         for low, high in slices(texts):
-            words = [self.split(t or "") for t in texts[low:high]]
-            distinct = set().union(*words)
-            new = distinct.difference(self.known)
-            if len(self.known) + len(new) > self.limit:
-                self.known = {w: self.known[w] for w in distinct if w in self.known}
-            self.known.update((w, self._ids(w)) for w in new)
-            for text, own in zip(texts[low:high], words, strict=True):
+            if len(self.known) > self.limit:
+                self.known = _Memory(self._ids, dict(self.known))
+            for text in texts[low:high]:
                 if text and any(s in text for s in self.special):
                     yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
                 else:
-                    yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
+                    yield np.frombuffer(b"".join(map(self.known.__getitem__, self._words(text or ""))), np.int32)
 
 
 @lru_cache(maxsize=2)
