@@ -9,6 +9,8 @@ its nearest decided neighbour within the same part of the page.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -54,57 +56,70 @@ SCOPE = frozenset(
 LINK_SCOPE = frozenset("caption object td template th".split())
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+#: What classes, ids and roles call boilerplate, and words that may stand beside it: ``share-bar``, but not ``share-price``.
+ASIDE_NAMES = frozenset(
+    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu nav navbar navigation newsletter
+    notice notices popup promo related share sharing sidebar social sponsored subscribe toolbar widget""".split()
 )
+PLACE_NAMES = frozenset(
+    """area bar block body bottom box button buttons column container content form global group header icons inner item items left links list main middle outer page panel
+    primary right row secondary section site slot top unit wrapper""".split()
+)
+
+
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names consists of words for boilerplate and for places only."""
+    for name in names.lower().split():
+        words = {w.rstrip("0123456789") for w in re.split("[-_]+", name)} - {""}
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACE_NAMES:
+            return True
+    return False
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(part, text, characters in links)``; a part is a main region, boilerplate or the rest of the page."""
+    """Collects ``(part, text, characters in links, links)``; a part is a main region, boilerplate or the rest of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int]] = []
-        self.blocks: list[tuple[str, int, str, int]] = []
+        #: Places in ``open`` by tag, and of all elements that end a search for one.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes: list[int] = []
+        self.link_scopes: list[int] = []
+        self.blocks: list[tuple[str, int, str, int, int]] = []
         self.text: list[str] = []
         self.linked = self.links = self.regions = 0
+        self.new_link = True
 
     def part(self) -> tuple[str, int]:
         return self.open[-1][1:] if self.open else ("page", 0)
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((*self.part(), text, self.linked))
-        self.text, self.linked = [], 0
+            self.blocks.append((*self.part(), text, self.linked, self.links))
+        self.text, self.linked, self.links, self.new_link = [], 0, 0, True
 
     def cut(self, i: int) -> None:
         """Close the open element ``i`` and all that it holds."""
-        self.links -= sum(t == "a" for t, _, _ in self.open[i:])
-        del self.open[i:]
+        while len(self.open) > i:
+            tag, at = self.open.pop()[0], len(self.open)
+            for places in (self.places[tag], self.scopes, self.link_scopes):
+                if places and places[-1] == at:
+                    places.pop()
 
     def end_implied(self, tag: str) -> None:
         """Close what the start of ``tag`` ends without an end tag."""
         if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
-            self.cut(-1)
-        if tag == "a" and self.links:
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in LINK_SCOPE:
-                    break
-                if self.open[i][0] == "a":  # What the link holds stays open.
-                    del self.open[i]
-                    self.links -= 1
-                    break
-        elif ended := ENDS.get(tag):
-            outermost = None
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in ended:
-                    outermost = i
-                elif self.open[i][0] in SCOPE:
-                    break
-            if outermost is not None:
-                self.cut(outermost)
+            self.cut(len(self.open) - 1)
+        if tag == "a":
+            if (links := self.places["a"]) and links[-1] > (self.link_scopes or [-1])[-1]:
+                at = links.pop()  # What the link holds stays open.
+                self.open[at] = ("", *self.open[at][1:])
+            return
+        scope = (self.scopes or [-1])[-1]
+        ended = [places[bisect(places, scope)] for t in ENDS.get(tag, ()) if (places := self.places[t]) and places[-1] > scope]
+        if ended:
+            self.cut(min(ended))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -119,29 +134,35 @@ class _Blocks(HTMLParser):
         elif tag in MAIN:
             self.regions += 1
             kind, region = "main", self.regions
-        elif tag in ASIDE or (tag == "header" and kind != "main") or (tag not in ("html", "body") and names and _ASIDE_NAMES.search(names)):
+        elif tag in ASIDE or (tag == "header" and kind != "main") or (tag not in ("html", "body") and names_boilerplate(names)):
             kind = "aside"
+        at = len(self.open)
         self.open.append((tag, kind, region))
-        self.links += tag == "a"
+        self.places[tag].append(at)
+        if tag in SCOPE:
+            self.scopes.append(at)
+        if tag in LINK_SCOPE:
+            self.link_scopes.append(at)
+        self.new_link |= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.cut(i)
-                break
+        if self.places[tag]:
+            self.cut(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.part()[0] != "unseen":
             self.text.append(data)
-            if self.links:
-                self.linked += len(data.strip())
+            if self.places["a"] and (size := len(data.strip())):
+                self.linked += size
+                self.links += self.new_link
+                self.new_link = False
 
 
-def _decided(kind: str, text: str, linked: int) -> bool | None:
+def _decided(kind: str, text: str, linked: int, links: int) -> bool | None:
     """True for text, False for boilerplate, None where the neighbours must tell."""
-    if kind == "aside" or linked > LINK_DENSITY * len(text):
+    if kind == "aside" or (linked > LINK_DENSITY * len(text) and (kind != "main" or links > 1)):
         return False
     words = text.lower().split()
     if len(text) >= LONG_CHARS and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
@@ -156,7 +177,7 @@ def main_text(html: str) -> str:
     if not re.match(r"<!--[^>]*$", parser.rawdata):  # An unfinished comment would come out as text.
         parser.close()
     parser.flush()
-    labels = [_decided(kind, text, linked) for kind, _, text, linked in parser.blocks]
+    labels = [_decided(kind, *block) for kind, _, *block in parser.blocks]
     parts = [b[:2] for b in parser.blocks]
     near: list[list[tuple[int, bool]]] = [[] for _ in labels]
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
@@ -175,7 +196,11 @@ def main_text(html: str) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every row of ``pages`` (columns ``page_id``, ``url``, ``html``); null html gives an empty text."""
+    """``page_id, url, text, n_chars`` for every row of ``pages`` (columns ``page_id``, ``url``, ``html``).
+
+    Null html gives an empty text. Repeated rows give repeated results.
+    A block of several links and little else is a menu; within a main region, one that is a single link is text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
