@@ -24,7 +24,7 @@ BITS = 15
 RANK = 96
 PASSAGE_WORDS, STRIDE = 32, 16
 COSINE = 0.5
-COPIED, REWORDED = 0.8, 0.6
+COPIED, REWORDED = 0.65, 0.6
 ANSWER_WORDS = 3
 #: Passages in a row that are left out together where they lack too many words of every benchmark text.
 REGION = 32

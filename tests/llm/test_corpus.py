@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -226,6 +227,16 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert leaks.common_words([1, 2, 3, 4], [9, 1, 3, 9, 4, 2]) == 3
 
 
+def test_leaks_are_found_with_a_quarter_of_all_words_replaced(spark):
+    rng = random.Random(8)
+    items = {i: words(rng, 40) for i in range(40)}
+    docs = [(i, " ".join(words(rng, 80) + [f"n{rng.randrange(999)}" if rng.random() < 0.25 else w for w in t] + words(rng, 80))) for i, t in items.items()]
+    docs += [(i, " ".join(words(rng, 200))) for i in range(100, 160)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found) and len(found) >= 36
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     html = (
         "<html><head><title>T</title><script>var a='<p>';</script></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy the best of it</div>"
@@ -256,9 +267,9 @@ def test_articles_without_common_words_stay():
         "<article><ul><li class=share>Note<ul><li>Note</ul><li>Text</ul></article>",
         "<article><dl><dt class=ad>Note<dd>Text</dl></article>",
         "<article><table><tr class=ad><td>Note<tr><td class=ad>Note<td>Text</table></article>",
-        "<article><p><a href=x>Note, a long link<p>Text</article>",
-        "<article><div><a href=x>Note, a long link</div><a href=x>Note</a><p>Text</article>",
-        "<article><a href=x>Note, a long link<br><a href=x>Note</a><p>Text</article>",
+        "<article><p><a href=x>Note</a> <a href=y>and a long link<p>Text</article>",
+        "<article><div><a href=x>Note</a> <a href=x>and a long link</div><a href=x>Note</a> <a href=x>Note</a><p>Text</article>",
+        "<article><a href=x>Note<a href=x>and a long link</a><p>Text</article>",
         "<head><title>Note</title><body><article>Text</article>",
     ],
 )
@@ -266,6 +277,19 @@ def test_start_tags_end_what_was_left_open(html):
     assert page_text.main_text(html) == "Text"
 
 
+def test_article_paragraphs_stay_whatever_they_are_called():
+    html = "<article><p class='share-price'>It rose.<p><a href=x>Read the whole report</a><p id=related_work>Others did it too.<div class='share-bar top'>Post</div><p class=ad_2>Buy</article>"
+    assert page_text.main_text(html) == "It rose. Read the whole report Others did it too."
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    for nest in ("<div>", "<ul><li>", "<div><p>", "<b>", "<a>", "</p><span>"):
+        assert page_text.main_text("<article>" + nest * 20000 + "Text") == "Text"
+    assert page_text.main_text("<article><ul>" + "<div>" * 20000 + "<li>Text" * 20000).startswith("Text Text")
+    assert time.process_time() - start < 7
+
+
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert near_copies.near_copies(empty).count() == repeats.remove_repeats(empty).count() == 0
     assert spot_signatures.fingerprints_of_edits(empty).count() == spot_signatures.similar_documents(empty).count() == 0
