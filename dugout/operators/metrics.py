@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = ("tn", "fp", "fn", "tp")
@@ -144,3 +144,28 @@ def calibration(
             F.avg(F.col(label).cast("double")).alias("observed_rate"),
         )
     )
+
+
+def brier(probability: str, label: str = "label") -> Column:
+    """The mean squared difference of a stated probability and the label."""
+    return F.avg((F.col(probability) - F.col(label)) * (F.col(probability) - F.col(label)))
+
+
+def area_under_roc(scored: DataFrame, probability: str, by: Sequence[str] = (), slices: int = 1000, label: str = "label") -> DataFrame:
+    """``*by, auc``: the share of pairs of a row with label 1 and one with label 0 in which the former has the greater probability.
+
+    Equal probabilities count half; without pairs the result is null. Rows are
+    counted per probability, then ordered within ``slices`` of the range from 0
+    to 1, so no task orders all of them.
+    """
+    part = F.least(F.floor(F.col(probability) * slices), F.lit(slices - 1)).alias("slice")
+    y = F.col(label) == 1
+    steps = scored.groupBy(*by, part, F.col(probability).alias("p")).agg(F.count_if(y).alias("ones"), F.count_if(~y).alias("zeros"))
+    order = Window.partitionBy(*by).orderBy("slice")
+    parts = steps.groupBy(*by, "slice").agg(F.sum("zeros").alias("all"))
+    parts = parts.select(*by, "slice", (F.sum("all").over(order) - F.col("all")).alias("lower"))
+    within = F.sum("zeros").over(Window.partitionBy(*by, "slice").orderBy("p")) - F.col("zeros")
+    won = (F.col("ones") * (2 * (F.col("lower") + F.col("within")) + F.col("zeros"))).cast("decimal(38,0)")
+    sums = steps.withColumn("within", within).join(parts, [*by, "slice"]).groupBy(*by)
+    sums = sums.agg(F.sum(won).cast("double").alias("won"), (F.sum("ones").cast("double") * F.sum("zeros")).alias("pairs"))
+    return sums.select(*by, F.try_divide(F.col("won"), 2 * F.col("pairs")).alias("auc"))

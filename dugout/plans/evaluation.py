@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +90,36 @@ def season_holdout(
     return Holdout(season, model, train, test, scored)
 
 
+def fit_logistic(train: DataFrame, vocab: DataFrame, scheme: str = "prior", penalty: float = 0.005) -> PipelineModel:
+    """A logistic regression over token counts, its rows weighted by class as those of the tree are.
+
+    It minimises the weighted mean log loss plus ``penalty`` times the sum of squared weights.
+    """
+    tokens = [r["token"] for r in vocab.select("token", "idx").orderBy("idx").collect()]
+    encoder = CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="token_counts")
+    rows = encoder.transform(features.attach_class_weights(train, scheme)).select(F.col("label").cast("double").alias("label"), "weight", "token_counts")
+    solver = LogisticRegression(
+        featuresCol="token_counts", weightCol="weight", probabilityCol="home_win", family="binomial", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
+    )
+    return PipelineModel([encoder, solver.fit(rows)])
+
+
+def compare_classifiers(holdout: Holdout, vocab: DataFrame, scheme: str = "prior") -> DataFrame:
+    """One row per model (``constant``, ``tree``, ``logistic``) with its counts, accuracy, Brier score and AUC on the same test rows."""
+    share = holdout.train.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    logistic = fit_logistic(holdout.train, vocab, scheme).transform(holdout.test)
+    chances = {
+        "constant": holdout.test.select("label", F.lit(share).cast("double").alias("chance")),
+        "tree": holdout.scored.select("label", F.col("probability").alias("chance")),
+        "logistic": logistic.select("label", vector_to_array("home_win").getItem(1).alias("chance")),
+    }
+    scored = cut_lineage(reduce(DataFrame.unionByName, [df.withColumn("model", F.lit(name)) for name, df in chances.items()]))
+    pairs = scored.select("model", F.col("label").cast("double").alias("label"), (F.col("chance") > 0.5).cast("double").alias("prediction"))
+    out = metrics.evaluate(pairs, ["model"]).join(scored.groupBy("model").agg(metrics.brier("chance").alias("brier")), "model")
+    out = out.join(metrics.area_under_roc(scored, "chance", ["model"]), "model")
+    return out.select("model", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"), "tn", "fp", "fn", "tp", "accuracy", "brier", "auc")
+
+
 def backtest(model: OutcomeModel, games: DataFrame, seasons: Sequence[int], train_season: int) -> DataFrame:
     """Score whole seasons with a frozen model; one metrics row per test season."""
     scored = model.predict(games_of(games, *seasons))

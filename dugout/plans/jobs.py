@@ -8,22 +8,21 @@ they wrote, read back.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators import features, forecasts, ingest, metrics, profiles, records, sketches, tables, tree
+from dugout.operators import features, forecasts, form, ingest, metrics, profiles, ratings, records, sketches, tables, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
 from dugout.plans import games as delivered
 from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_of, labelled_games
 from dugout.plans.games import rejected_lines as _rejected
 from dugout.plans.games import season_cleaning_audit as _audit
+from dugout.plans.registry import Register, fingerprint, saved_model
 from dugout.sources import tables as src
-from dugout.sources.sinks import cut_lineage, fresh_dir, path_exists, work_root, write_table
+from dugout.sources.sinks import cut_lineage, fresh_dir, write_table
 
 HOLDOUT_SEASON = 2021
 BACKTEST_SEASONS = (2020, 2019)
@@ -138,6 +137,22 @@ def merge_game_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current
 
 
+def _current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.current_records(records.game_records(_lines(spark, tables_dir)))
+
+
+def pregame_form_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training table of what was known before each game's day, written partitioned by season."""
+    found = form.pregame_features(cut_lineage(_current_records(spark, tables_dir)))
+    out = write_table(found, fresh_dir(spark, "pregame_form"), partition_by=("season",))
+    return spark.read.parquet(out).select(*found.columns)
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's strength and the home advantage, season by season."""
+    return ratings.team_strengths(cut_lineage(_current_records(spark, tables_dir)))
+
+
 def label_changing_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.label_changing_corrections(records.game_records(_lines(spark, tables_dir)))
 
@@ -418,18 +433,55 @@ def train_holdout_model(spark: SparkSession, tables_dir: str) -> str:
     return h.model.save(fresh_dir(spark, "models/holdout_prior"))
 
 
-def frozen_holdout_model(spark: SparkSession, tables_dir: str) -> str:
-    """The folder of the saved 2021 holdout model of these tables; it is trained only where none is saved yet."""
-    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{work_root(spark)}/dugout/frozen/{name}"
-    if not path_exists(spark, f"{path}/sizes/_SUCCESS"):
-        _holdout(spark, tables_dir).model.save(path)
-    return path
+def frozen_holdout_model(games: DataFrame) -> str:
+    """The folder of the saved 2021 holdout model of these games; it is trained only where none is saved yet."""
+    return saved_model("holdout", games_of(games, HOLDOUT_SEASON), lambda own: evaluation.season_holdout(own, HOLDOUT_SEASON).model)
 
 
 def score_season_with_frozen_model(spark: SparkSession, tables_dir: str, season: int = 2024) -> DataFrame:
-    model_path = frozen_holdout_model(spark, tables_dir)
-    return score_with_saved_model(spark, model_path, _games(spark, tables_dir, season), season)
+    """Every game of a season scored by the saved 2021 holdout model; the scores are written."""
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, season)
+    return score_with_saved_model(spark, frozen_holdout_model(games), games, season)
+
+
+def promote_retrained_model(
+    spark: SparkSession, tables_dir: str, train_seasons: tuple[int, ...] = (2022, 2023), test_season: int = 2024
+) -> DataFrame:
+    """The saved 2021 model against one trained on newer seasons, on the same unseen games; the better one is put in force.
+
+    A tie keeps the saved model. Both stay saved, and ``model_in_force(games).undo()``
+    takes a switch back. Running again on the same games changes nothing.
+    """
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, *train_seasons, test_season)
+    paths = {
+        "champion": frozen_holdout_model(games),
+        "challenger": saved_model("retrained", games_of(games, *train_seasons), lambda own: fit_outcome_model(own, features.fit_vocabulary(own))),
+    }
+    test = games_of(games, test_season)
+    scored = [OutcomeModel.load(spark, path).predict(test).select(F.lit(name).alias("model"), "label", "prediction") for name, path in paths.items()]
+    counts = metrics.evaluate(scored[0].unionByName(scored[1]), ["model"])
+    names = spark.createDataFrame([(name,) for name in paths], "model string")
+    counts = cut_lineage(names.join(counts, "model", "left").na.fill(0))
+    right = {r["model"]: r["tn"] + r["tp"] for r in counts.collect()}
+    winner = "challenger" if right["challenger"] > right["champion"] else "champion"
+    register = model_in_force(games)
+    if not register.current():
+        register.publish(paths["champion"])
+    if register.current() != paths[winner]:
+        register.publish(paths[winner])
+    sizes = [(F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"), (F.col("fn") + F.col("tp")).alias("n_test_home_wins")]
+    return counts.select("model", *sizes, "tn", "fp", "fn", "tp", "accuracy", (F.col("model") == winner).alias("is_current"))
+
+
+def model_in_force(games: DataFrame) -> Register:
+    """The register of the model that scores new games, for tables with these 2021 games."""
+    return Register(games.sparkSession, f"in-force/{fingerprint(games_of(games, HOLDOUT_SEASON))}")
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2021 holdout's tree, a logistic regression and a constant guess on the same test games."""
+    games = _games(spark, tables_dir, HOLDOUT_SEASON)
+    return evaluation.compare_classifiers(evaluation.season_holdout(games, HOLDOUT_SEASON), features.fit_vocabulary(games))
 
 
 def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
