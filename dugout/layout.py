@@ -27,6 +27,8 @@ HOME_TEAM_POS = 7
 # Field positions of the two scores.
 VIS_SCORE_POS = 10
 HOME_SCORE_POS = 11
+VIS_LINE_SCORE_POS = 20
+HOME_LINE_SCORE_POS = 21
 
 # Other single fields used by reports.
 VIS_LEAGUE_POS = 5

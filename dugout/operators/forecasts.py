@@ -100,3 +100,26 @@ def model_agreement(standing: DataFrame, scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("agree") & F.col("model_right")).cast("bigint").alias("n_model_right_alone"),
         F.count_if(~F.col("agree") & F.col("source_right")).cast("bigint").alias("n_source_right_alone"),
     )
+
+
+def consensus(forecasts: DataFrame) -> DataFrame:
+    """``game_key, consensus, chances``: the plain mean of the sources' standing chances of a home win, and these by source.
+
+    A source's standing chance is its latest usable one, whatever it picks;
+    null, NaN and values outside 0 to 1 are not usable.
+    """
+    p = F.col("home_win_prob")
+    usable = forecasts.where(p.between(0.0, 1.0) & ~F.isnan(p))
+    standing = usable.groupBy("game_key", "source").agg(F.max_by(p, F.struct("issued_at", "forecast_id")).alias("chance"))
+    games = standing.groupBy("game_key").agg(F.array_sort(F.collect_list(F.struct("source", "chance"))).alias("chances"))
+    total = F.aggregate("chances.chance", F.lit(0.0), lambda a, x: a + x)
+    return games.select("game_key", (total / F.size("chances")).alias("consensus"), "chances")
+
+
+def consensus_errors(blended: DataFrame, games: DataFrame, sources: int = 2) -> DataFrame:
+    """``season, source, n_games, source_brier, consensus_brier`` over labelled games that at least ``sources`` sources forecast."""
+    scored = games.select("game_key", "season", "label").join(blended.where(F.size("chances") >= sources), "game_key")
+    scored = scored.select("season", "label", "consensus", F.inline("chances"))
+    return scored.groupBy(F.col("season").cast("int").alias("season"), "source").agg(
+        F.count("*").alias("n_games"), metrics.brier("chance").alias("source_brier"), metrics.brier("consensus").alias("consensus_brier")
+    )

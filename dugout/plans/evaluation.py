@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators import features, metrics
 from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
-from dugout.operators.tables import split_frames, train_test_split
+from dugout.operators.tables import hash_bucket, split_frames, train_test_split
 from dugout.plans.games import games_of
 from dugout.sources.sinks import cut_lineage
 
@@ -120,6 +120,40 @@ def compare_classifiers(holdout: Holdout, vocab: DataFrame, scheme: str = "prior
     return out.select("model", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"), "tn", "fp", "fn", "tp", "accuracy", "brier", "auc")
 
 
+TREE_SETTINGS = [(depth, rows) for depth in (2, 5, 8) for rows in (10, 100)]
+
+
+def tune_tree(train: DataFrame, test: DataFrame, settings: Sequence[tuple[int, int]] = TREE_SETTINGS, folds: int = 3) -> tuple[OutcomeModel, DataFrame]:
+    """The tree with the setting that predicts unseen training games best, and one row per setting.
+
+    Each setting (``max_depth, min_rows``) is fitted, vocabulary included, on all
+    folds but one and predicts that one. On equal results the smaller depth
+    wins, then the larger ``min_rows``. Only the chosen setting meets the test
+    rows, after a last fit on all training rows.
+    """
+    fold = hash_bucket("game_key", "fold", folds)
+    parts = [(train.where(fold != k), train.where(fold == k)) for k in range(folds)]
+    vocabularies = [features.fit_vocabulary(own) for own, _ in parts]
+
+    @inheritable_thread_target(train.sparkSession)
+    def right(job: tuple[tuple[int, int], int]) -> tuple[int, int]:
+        (depth, rows), k = job
+        model = fit_outcome_model(parts[k][0], vocabularies[k], max_depth=depth, min_leaf=rows)
+        r = model.predict(parts[k][1]).agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("right")).first()
+        return r["n"], r["right"]
+
+    jobs = [(setting, k) for setting in settings for k in range(folds)]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        found = list(zip(jobs, pool.map(right, jobs), strict=True))
+    totals = {s: tuple(sum(r[i] for (own, _), r in found if own == s) for i in (0, 1)) for s in settings}
+    chosen = min(settings, key=lambda s: (-totals[s][1], s[0], -s[1]))
+    model = fit_outcome_model(train, features.fit_vocabulary(train), max_depth=chosen[0], min_leaf=chosen[1])
+    share = model.predict(test).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    rows = [(*s, n, ok, ok / n if n else None, s == chosen, share if s == chosen else None) for s, (n, ok) in totals.items()]
+    schema = "max_depth int, min_rows int, n_scored long, n_correct long, cv_accuracy double, chosen boolean, test_accuracy double"
+    return model, train.sparkSession.createDataFrame(rows, schema)
+
+
 def backtest(model: OutcomeModel, games: DataFrame, seasons: Sequence[int], train_season: int) -> DataFrame:
     """Score whole seasons with a frozen model; one metrics row per test season."""
     scored = model.predict(games_of(games, *seasons))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators import features, forecasts, form, ingest, metrics, profiles, ratings, records, sketches, tables, tree
+from dugout.operators import features, forecasts, form, ingest, lineups, metrics, profiles, ratings, records, sketches, tables, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
 from dugout.plans import games as delivered
@@ -153,6 +153,16 @@ def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.team_strengths(cut_lineage(_current_records(spark, tables_dir)))
 
 
+def teammate_pair_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two players who started together: wins with both and with only one of them."""
+    return lineups.teammate_pairs(cut_lineage(_current_records(spark, tables_dir).select("vis_lineup", "home_lineup", "vis_score", "home_score")))
+
+
+def check_scores_against_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose final score disagrees with their runs per inning."""
+    return records.score_disagreements(_lines(spark, tables_dir))
+
+
 def label_changing_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.label_changing_corrections(records.game_records(_lines(spark, tables_dir)))
 
@@ -484,6 +494,14 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.compare_classifiers(evaluation.season_holdout(games, HOLDOUT_SEASON), features.fit_vocabulary(games))
 
 
+def tune_tree_by_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The depth and smallest leaf that suit the 2021 training games best; the chosen model is saved."""
+    train, test = tables.split_frames(_holdout_games(spark, tables_dir))
+    model, settings = evaluation.tune_tree(train, test)
+    model.save(fresh_dir(spark, "models/tuned"))
+    return settings
+
+
 def text_label_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2021 holdout over raw lines with text-compared labels and a role-swapped report.
 
@@ -569,6 +587,12 @@ def swapped_role_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.swapped_report(_forecast_pairs(spark, tables_dir), ["source"])
 
 
+def consensus_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of each source's forecasts and of their mean on the same games; every game's mean is written to a table."""
+    out = write_table(forecasts.consensus(src.forecasts(spark, tables_dir)), fresh_dir(spark, "consensus"))
+    return forecasts.consensus_errors(spark.read.parquet(out), labelled_games(_lines(spark, tables_dir)))
+
+
 def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     standing = forecasts.latest_forecasts(src.forecasts(spark, tables_dir))
     return forecasts.calibration(standing, labelled_games(_lines(spark, tables_dir)))

@@ -25,7 +25,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        # Short decimals can lie exactly between two roundings; a tiny shift sends both engines' values the same way.
+        return round(v + 1e-13, 9)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.plans import jobs
+from dugout.operators.features import fit_vocabulary
+from dugout.operators.model import fit_outcome_model
+from dugout.operators.tables import split_frames
+from dugout.plans import evaluation, jobs
 from dugout.plans.games import games_of, labelled_games
 from dugout.sources import game_lines
 
@@ -81,3 +85,48 @@ def test_model_calibration_covers_every_game_not_trained_on(spark, tables_dir):
     assert sum(r["n_games"] for r in rows) == n_games - holdout["n_train"]
     assert [r["n_games"] for r in rows if r["season"] == 2021] and sum(r["n_games"] for r in rows if r["season"] == 2021) == holdout["n_test"]
     assert all(0.0 <= r["prob_bucket"] <= 0.9 and 0.0 <= r["observed_rate"] <= 1.0 for r in rows)
+
+
+def test_pooled_training_uses_whole_seasons(spark, tables_dir):
+    r = jobs.pooled_seasons_evaluation(spark, tables_dir).first()
+    games = labelled_games(game_lines(spark, tables_dir))
+    counts = {(x["season"], x["label"]): x["count"] for x in games.groupBy("season", "label").count().collect()}
+    train = games_of(games, 2019, 2020)
+    assert r["n_train"] == sum(n for (season, _), n in counts.items() if season in (2019, 2020))
+    assert (r["tn"] + r["fp"], r["fn"] + r["tp"]) == (counts[2021, 0], counts[2021, 1])
+    assert r["vocabulary_size"] == train.select(F.explode("tokens")).distinct().count()
+    model = fit_outcome_model(train, fit_vocabulary(train))
+    assert model.predict(games_of(games, 2021)).where("label = prediction").count() == r["tn"] + r["tp"]
+
+
+def test_rolling_backtest_trains_on_the_season_before(spark, tables_dir):
+    rows = jobs.rolling_season_backtest(spark, tables_dir).collect()
+    assert [(r["train_season"], r["test_season"]) for r in sorted(rows)] == [(t - 1, t) for t in range(2015, 2025)]
+    games = labelled_games(game_lines(spark, tables_dir))
+    for test in (2016, 2021):
+        r, alone = next(r for r in rows if r["test_season"] == test), evaluation.pooled_evaluation(games, (test - 1,), test).first()
+        assert all(r[c] == alone[c] for c in ("n_train", "n_test", "vocabulary_size", *evaluation.METRIC_COLUMNS))
+
+
+def test_importances_are_shares_of_the_trees_splits(spark, tables_dir):
+    rows = jobs.holdout_feature_importance(spark, tables_dir).collect()
+    splits = [r["token"] for r in jobs.fit_tree(spark, tables_dir).collect() if not r["is_leaf"]]
+    assert {r["token"]: r["n_splits"] for r in rows} == Counter(splits)
+    assert math.isclose(sum(r["importance"] for r in rows), 1) and all(r["importance"] > 0 for r in rows)
+
+
+def test_tuning_picks_the_setting_that_predicts_unseen_games(spark):
+    # Made-up games: the first token decides, and a second one matters only with it.
+    rng = random.Random(2)
+    rows = []
+    for i in range(900):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        rows.append((f"g{i}", int((a and b) != (rng.random() < 0.05)), ["a" if a else "x", "b" if b else "y", f"n{rng.randrange(9)}"]))
+    games = spark.createDataFrame(rows, "game_key string, label int, tokens array<string>")
+    train, test = split_frames(games)
+    model, settings = evaluation.tune_tree(train, test, [(1, 10), (2, 10), (2, 50), (3, 400)])
+    found = {(r["max_depth"], r["min_rows"]): r for r in settings.collect()}
+    assert [s for s, r in found.items() if r["chosen"]] == [(2, 50)]
+    assert all(r["n_scored"] == train.count() and r["cv_accuracy"] == r["n_correct"] / r["n_scored"] for r in found.values())
+    assert found[2, 50]["n_correct"] > found[1, 10]["n_correct"] and found[1, 10]["test_accuracy"] is None
+    assert found[2, 50]["test_accuracy"] == model.predict(test).where("label = prediction").count() / test.count() > 0.9

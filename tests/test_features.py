@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.operators import features, tables
 from dugout.operators.model import fit_outcome_model
@@ -84,3 +85,12 @@ def test_vocabulary_has_the_tokens_spark_ml_keeps(spark, tables_dir):
     # Spark ML breaks ties at the cap arbitrarily; away from the cap's count both agree.
     cap = min(counts[t] for t in ours)
     assert {t for t in ours if counts[t] > cap} == {t for t in theirs if counts[t] > cap}
+
+
+def test_examples_that_do_not_fit_the_schema_stop_the_job(spark):
+    games = spark.createDataFrame([("g1", "1", ["a", "a"]), ("g2", None, None)], "game_key string, label string, tokens array<string>")
+    typed = features.typed_examples(games)
+    assert [(f.name, f.dataType.simpleString()) for f in typed.schema] == [("label", "int"), ("features", "array<string>")]
+    assert [tuple(r) for r in typed.collect()] == [(1, ["a", "a"]), (None, None)]
+    with pytest.raises(Exception, match="label does not fit int"):
+        features.typed_examples(games.withColumn("label", F.lit("home"))).collect()
