@@ -11,6 +11,9 @@ match threshold stay, and these are confirmed on the full sets.
 All classes that meet under the postings of one smallest member are compared
 together, in blocks of bounded size. A block returns a spanning forest of its
 links, never its pairs, so a family of thousands of near copies stays small.
+Where there are several blocks, every class is first compared with the smallest
+member alone. Two classes that are both linked to it are in one component
+whatever they share, so only pairs with a class that isn't are compared further.
 """
 
 from __future__ import annotations
@@ -158,6 +161,37 @@ def in_blocks(met: DataFrame) -> DataFrame:
     return cells.select("hub", "member", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
+def _sized(met: DataFrame) -> DataFrame:
+    """``met`` with the number of blocks that the members of each hub fill."""
+    return met.join(met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "hub")
+
+
+def _with_first(sized: DataFrame) -> DataFrame:
+    """Groups that compare the first member of every hub of several blocks with each other member; columns as ``in_blocks``."""
+    wide = sized.where("blocks > 1")
+    first = wide.where("member = hub").select("hub", "member", F.lit(-1).alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("high"))
+    others = wide.where("member <> hub").withColumn("own", F.pmod(F.xxhash64("member"), "blocks").cast("int")).select("hub", "member", "own", F.col("own").alias("high"))
+    return first.unionByName(others).select("hub", "member", "own", F.lit(-1).alias("low"), "high")
+
+
+def _remaining(sized: DataFrame, linked: DataFrame) -> DataFrame:
+    """Groups for all pairs that ``_with_first`` leaves open, given its links (``a`` the first member, ``b``); columns as ``in_blocks``.
+
+    The members without a link to the first get the lowest blocks, and every
+    group takes one of these. Hubs of one block are one group.
+    """
+    small = sized.where("blocks = 1").select("hub", "member", *[F.lit(0).alias(c) for c in ("own", "low", "high")])
+    known = linked.select(F.col("a").alias("hub"), F.col("b").alias("member"), F.lit(True).alias("known"))
+    wide = sized.where("blocks > 1 and member <> hub").join(known, ["hub", "member"], "left").select("hub", "member", F.col("known").isNotNull().alias("known"))
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    dealt = wide.join(wide.groupBy("hub").agg(blocks(~F.col("known")).alias("open"), blocks(F.col("known")).alias("done")).where("open > 0"), "hub")
+    turn = F.xxhash64("member")
+    own = F.when(F.col("known"), F.col("open") + F.pmod(turn, F.greatest("done", F.lit(1)))).otherwise(F.pmod(turn, F.greatest("open", F.lit(1)))).cast("int")
+    partners = F.when(F.col("known"), F.col("open")).otherwise(F.col("open") + F.col("done"))
+    cells = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return small.unionByName(cells.select("hub", "member", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (columns ``doc_id``, ``text``).
 
@@ -182,10 +216,15 @@ def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     hubs = posts.groupBy("coordinate", "value").agg(F.min("member").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = cut_lineage(posts.join(hubs, ["coordinate", "value"]).select("hub", "member").distinct())
 
-    members = met.select(F.col("member").alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "member long, shingles binary").dropDuplicates(["member"])
-    sets = sets.join(classes.select("member", "signature"), "member")
-    links = in_blocks(met).join(sets, "member").groupBy("hub", "low", "high").applyInPandas(_confirm(similarity), "a long, b long")
+    def compared(cells: DataFrame) -> DataFrame:
+        members = cells.select(F.col("member").alias("doc_id")).distinct()
+        sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "member long, shingles binary").dropDuplicates(["member"])
+        sets = sets.join(classes.select("member", "signature"), "member")
+        return cells.join(sets, "member").groupBy("hub", "low", "high").applyInPandas(_confirm(similarity), "a long, b long")
+
+    sized = _sized(met)
+    with_first = cut_lineage(compared(_with_first(sized)))
+    links = with_first.unionByName(compared(_remaining(sized, with_first)))
 
     found = components(links)
     named = classes.join(found, classes["member"] == found["node"], "left").select("set_key", F.coalesce("component", "member").alias("component_id"))

@@ -76,6 +76,26 @@ def test_blocks_find_the_links_of_a_large_family(spark, monkeypatch):
     assert near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count() == 1
 
 
+def test_families_around_one_hub_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    rng = random.Random(4)
+    base = words(rng, 120)
+    # Copies of copies: many are near the first text, some only near each other.
+    texts = [base]
+    for _ in range(70):
+        texts.append([w if rng.random() > 0.012 else f"n{rng.randrange(9999)}" for w in rng.choice(texts)])
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(len(sets)):
+                if component[a] < component[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    component[b] = component[a]
+    assert 1 < len(set(component)) < 40
+    got = near_copies.near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(component))
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
@@ -215,6 +235,14 @@ def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     assert got[44]["verdict"] == "block"
 
 
+def test_urls_may_share_many_parameters(spark):
+    shared = "&".join(f"key{chr(97 + k // 26)}{chr(97 + k % 26)}=1" for k in range(30))
+    urls = [f"http://h{i}.com/x/{i}?{shared}" for i in range(200)] + [f"http://h{i}.org/news/{i}" for i in range(200)]
+    pages = spark.createDataFrame(list(enumerate([*urls, f"http://new.net/?{shared}", "http://new.net/news/1"])), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, [("allow", "org/"), ("block", "com/x/")]).collect()}
+    assert (got[400], got[401]) == ("block", "allow")
+
+
 def test_leaks_are_found_also_when_reworded(spark):
     rng = random.Random(2)
     items = {i: words(rng, 40) for i in range(20)}
