@@ -74,6 +74,17 @@ TOKEN_SLOTS: tuple[Slot, ...] = tuple(
     + _batters("home", 133, "H")
 )
 
+# Numbers (from 1) of the token slots that tell one kind of fact about a game.
+FEATURE_GROUPS: dict[str, tuple[int, ...]] = {
+    "schedule": (1, 6),
+    "teams": (2, 3, 4, 5),
+    "park": (7,),
+    "umpires": (8, 9, 10, 11),
+    "managers": (12, 13),
+    "pitchers": (14, 15),
+    "batters": tuple(range(16, 34)),
+}
+
 SCORE_SLOTS: tuple[Slot, ...] = (
     Slot("vis_score", VIS_SCORE_POS, ""),
     Slot("home_score", HOME_SCORE_POS, ""),

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from dugout.operators.features import WEIGHT_SCHEMES, token_counts
 from dugout.sources.sinks import write_table
 
+#: Rows that a tree is grown on at most, about as many as Spark ML can hold on a few dozen executors.
+MAX_TRAINING_ROWS = 5_000_000
+
 # Declares both classes, so training rows of one class alone still give a two-class model.
 _LABEL = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
 
@@ -124,19 +127,21 @@ def fit_outcome_model(
     scheme: str = "prior",
     max_depth: int = 5,
     min_leaf: int = 10,
-    max_rows: int | None = None,
+    max_rows: int | None = MAX_TRAINING_ROWS,
 ) -> OutcomeModel:
     """Grow the tree over ``vocab`` with rows weighted by class under ``scheme``.
 
     Tokens found in fewer than ``min_leaf`` training rows can't split a node,
     so they are left out of the vectors. Spark ML holds a value for every row
-    and remaining token; ``max_rows`` bounds the rows used, by a hash of their
-    tokens, where that would be too much. By default every row is used.
+    and remaining token, so of more than ``max_rows`` rows about that many are
+    used, chosen by a hash of their tokens; None uses every row.
     """
     train = train.select(F.col("label").cast("int").alias("label"), "tokens")
-    if max_rows is not None:
-        train = train.orderBy(F.xxhash64("tokens"), "label").limit(max_rows)
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    by_label = lambda rows: {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    counts = by_label(train)
+    if max_rows is not None and sum(counts.values()) > max_rows:
+        train = train.where(F.pmod(F.xxhash64("tokens"), F.lit(1 << 30)) < (max_rows << 30) // sum(counts.values()))
+        counts = by_label(train)
     weights = whole_weights(counts.get(0, 0), counts.get(1, 0), scheme)
     usable = token_counts(train, ()).groupBy("token").count().where(F.col("count") >= min_leaf)
     tokens = [r["token"] for r in vocab.join(usable, "token").select("token", "idx").orderBy("idx").collect()]

@@ -17,9 +17,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dugout import layout
 from dugout.operators import features, metrics
 from dugout.operators.model import OutcomeModel, fit_outcome_model, tree_rules
 from dugout.operators.tables import hash_bucket, split_frames, train_test_split
@@ -90,6 +91,30 @@ def season_holdout(
     return Holdout(season, model, train, test, scored)
 
 
+def feature_group_ablation(games: DataFrame, season: int = 2021) -> DataFrame:
+    """The season holdout without each group of token slots in turn, and once with all of them (``none``).
+
+    Every model has the same training and test rows. ``accuracy_change`` is
+    the difference to the model that has all tokens: the more a group's
+    absence costs, the more the forecasts depend on it.
+    """
+    groups = {"none": (), **layout.FEATURE_GROUPS}
+    season_games = games_of(games, season)
+
+    @inheritable_thread_target(games.sparkSession)
+    def without(slots: tuple[int, ...]) -> Row:
+        kept = F.filter("tokens", lambda _, place: ~(place + 1).isin(*slots)) if slots else F.col("tokens")
+        return season_holdout(season_games.withColumn("tokens", kept), season).report().first()
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        found = dict(zip(groups, pool.map(without, groups.values()), strict=True))
+    columns = ["n_train", "n_test", "vocabulary_size", "tn", "fp", "fn", "tp", "accuracy"]
+    whole = found["none"]["accuracy"]
+    rows = [(name, *[r[c] for c in columns], None if whole is None else r["accuracy"] - whole) for name, r in found.items()]
+    schema = "left_out string, n_train long, n_test long, vocabulary_size int, tn long, fp long, fn long, tp long, accuracy double, accuracy_change double"
+    return games.sparkSession.createDataFrame(rows, schema)
+
+
 def fit_logistic(train: DataFrame, vocab: DataFrame, scheme: str = "prior", penalty: float = 0.005) -> PipelineModel:
     """A logistic regression over token counts, its rows weighted by class as those of the tree are.
 

@@ -386,6 +386,11 @@ def season_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/report")
 
 
+def feature_group_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which facts about a game the 2021 holdout's predictions depend on."""
+    return evaluation.feature_group_ablation(_games(spark, tables_dir, HOLDOUT_SEASON), HOLDOUT_SEASON)
+
+
 def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _holdout(spark, tables_dir)
     h.model.save(fresh_dir(spark, "models/holdout_prior"))

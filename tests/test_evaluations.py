@@ -30,6 +30,26 @@ def test_holdout_cells_add_up(spark, tables_dir, holdout_row):
     assert r["n_train"] + r["n_test"] == n_games
 
 
+def test_models_without_a_feature_group_meet_the_same_games(spark, tables_dir, holdout_row):
+    rows = {r["left_out"]: r for r in jobs.feature_group_ablation(spark, tables_dir).collect()}
+    assert set(rows) == {"none", "schedule", "teams", "park", "umpires", "managers", "pitchers", "batters"}
+    for c in ("n_train", "n_test", "vocabulary_size", "tn", "fp", "fn", "tp"):
+        assert rows["none"][c] == holdout_row[c]
+    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021)
+    kept = games.select(F.explode(F.slice("tokens", 1, 15)).alias("token")).distinct().count()
+    assert rows["batters"]["vocabulary_size"] == kept < holdout_row["vocabulary_size"]
+    for r in rows.values():
+        assert (r["n_train"], r["n_test"], r["fn"] + r["tp"]) == (holdout_row["n_train"], holdout_row["n_test"], holdout_row["n_test_home_wins"])
+        assert r["accuracy_change"] == r["accuracy"] - rows["none"]["accuracy"]
+
+
+def test_training_rows_are_bounded(spark, tables_dir):
+    games = games_of(labelled_games(game_lines(spark, tables_dir)), 2021).cache()
+    n, vocab = games.count(), fit_vocabulary(games)
+    assert fit_outcome_model(games, vocab).n_train == n
+    assert 0.8 * n / 2 < fit_outcome_model(games, vocab, max_rows=n // 2).n_train < 1.2 * n / 2
+
+
 def test_predict_agrees_with_holdout_cells(spark, tables_dir, holdout_row):
     rows = jobs.predict(spark, tables_dir).collect()
     cells = Counter((r["label"], r["prediction"]) for r in rows)
