@@ -48,7 +48,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.binary())], names=["doc_id", "toxic", "features"])
 
 
-def ftrl(examples: list[tuple[np.ndarray, int]], passes: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 8.0, l2: float = 0.1, toxic_weight: float = 4.0) -> np.ndarray:
+def ftrl(examples: list[tuple[np.ndarray, int]], passes: int = 3, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, toxic_weight: float = 1.0) -> np.ndarray:
     """Weights of the features, and the bias last, after ``passes`` over the examples in their order."""
     z, n = np.zeros((1 << BITS) + 1, np.float64), np.zeros((1 << BITS) + 1, np.float64)
     for _ in range(passes):
