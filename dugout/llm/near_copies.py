@@ -216,10 +216,12 @@ def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     hubs = posts.groupBy("coordinate", "value").agg(F.min("member").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = cut_lineage(posts.join(hubs, ["coordinate", "value"]).select("hub", "member").distinct())
 
+    members = met.select(F.col("member").alias("doc_id")).distinct()
+    sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "member long, shingles binary").dropDuplicates(["member"])
+    # Both comparisons read the sets, so the texts are shuffled and cut into shingles once.
+    sets = cut_lineage(sets.join(classes.select("member", "signature"), "member"))
+
     def compared(cells: DataFrame) -> DataFrame:
-        members = cells.select(F.col("member").alias("doc_id")).distinct()
-        sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(_full_sets, "member long, shingles binary").dropDuplicates(["member"])
-        sets = sets.join(classes.select("member", "signature"), "member")
         return cells.join(sets, "member").groupBy("hub", "low", "high").applyInPandas(_confirm(similarity), "a long, b long")
 
     sized = _sized(met)
