@@ -8,18 +8,21 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators import features, forecasts, form, ingest, lineups, metrics, profiles, ratings, records, sketches, tables, tree
+from dugout.operators import features, forecasts, form, history, ingest, lineups, metrics, neighbours, profiles, ratings, records, season_files, sketches, tables, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
 from dugout.plans import games as delivered
 from dugout.plans.games import LABELLED_COLUMNS, chosen_lines, field_of, games_of, labelled_games
 from dugout.plans.games import rejected_lines as _rejected
 from dugout.plans.games import season_cleaning_audit as _audit
+from dugout.plans.kept import KeptTable
 from dugout.plans.registry import Register, fingerprint, saved_model
 from dugout.sources import tables as src
 from dugout.sources.sinks import cut_lineage, fresh_dir, write_table
@@ -137,6 +140,40 @@ def merge_game_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current
 
 
+_HISTORY = """game_key string, season int, file_name string, line_no int, loaded_at timestamp, values array<string>,
+    version int, valid_from timestamp, valid_to timestamp, changed_fields array<int>, year string"""
+
+
+def game_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of every game, from a kept table that each call extends by the deliveries it lacks.
+
+    The table is cut by the year in the game keys; only years with new records
+    are rewritten. If it holds records that were not delivered to
+    ``tables_dir``, the folder has other tables now, and a new history begins.
+    """
+    found = cut_lineage(history.deliveries(_lines(spark, tables_dir)).withColumn("year", F.expr("substr(game_key, -9, 4)")))
+    source, turn = hashlib.sha256(tables_dir.encode()).hexdigest()[:16], 0
+    same = [*records.VERSION_KEY, "loaded_at", "season", F.xxhash64("values").alias("content")]
+    while True:
+        table = KeptTable(spark, f"game-history-{source}-{turn}", _HISTORY, "year")
+        if table.read().select(*same).exceptAll(found.select(*same)).isEmpty():
+            break
+        turn += 1
+    fresh = cut_lineage(history.not_stored(table.read(), found))
+    years = [r["year"] for r in fresh.select("year").distinct().collect()]
+    if years:
+        stored = table.read(*years)
+        table.replace(history.extend_history(stored.drop("year"), fresh).withColumn("year", F.expr("substr(game_key, -9, 4)")))
+    return table.read().select(*history.HISTORY_COLUMNS)
+
+
+def write_season_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current games of every season, written as one clean text file each."""
+    numbered = cut_lineage(season_files.season_lines(_lines(spark, tables_dir)))
+    season_files.write_season_files(numbered, fresh_dir(spark, "season_files"))
+    return numbered
+
+
 def _current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.current_records(records.game_records(_lines(spark, tables_dir)))
 
@@ -493,6 +530,11 @@ def model_in_force(games: DataFrame) -> Register:
     return Register(games.sparkSession, f"in-force/{fingerprint(games_of(games, HOLDOUT_SEASON))}")
 
 
+def similar_game_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test game of the 2021 holdout forecast from the training games most like it, which are named."""
+    return neighbours.similar_games(*tables.split_frames(_holdout_games(spark, tables_dir)))
+
+
 def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2021 holdout's tree, a logistic regression and a constant guess on the same test games."""
     games = _games(spark, tables_dir, HOLDOUT_SEASON)
