@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,3 +170,38 @@ def area_under_roc(scored: DataFrame, probability: str, by: Sequence[str] = (),
     sums = steps.withColumn("within", within).join(parts, [*by, "slice"]).groupBy(*by)
     sums = sums.agg(F.sum(won).cast("double").alias("won"), (F.sum("ones").cast("double") * F.sum("zeros")).alias("pairs"))
     return sums.select(*by, F.try_divide(F.col("won"), 2 * F.col("pairs")).alias("auc"))
+
+
+#: Resamples behind an interval. The share of them beyond a bound is then off by 0.0004 as a rule, 0.0015 at most.
+RESAMPLES = 200_000
+
+
+def resampled_interval(counts: Sequence[int], middle: float = 0.95, resamples: int = RESAMPLES, seed: int = 420) -> dict[str, tuple[float, float]]:
+    """For each metric, the bounds of its middle values over resamples of the scored games (``counts``: tn, fp, fn, tp).
+
+    Drawing games with replacement changes nothing but the four counts, and
+    those follow a multinomial distribution. So counts are drawn, not games,
+    and the work is the same for any number of games.
+    """
+    n = sum(counts)
+    tn, fp, fn, tp = np.random.default_rng(seed).multinomial(n, np.array(counts, float) / n, resamples).T
+
+    def bounds(part: np.ndarray, whole: np.ndarray) -> tuple[float, float]:
+        values = np.divide(part, whole, out=np.zeros(resamples), where=whole > 0)
+        low, high = np.quantile(values, [(1 - middle) / 2, (1 + middle) / 2], method="inverted_cdf")
+        return float(low), float(high)
+
+    return {"precision": bounds(tp, tp + fp), "recall": bounds(tp, tp + fn), "f1": bounds(2 * tp, 2 * tp + fp + fn), "accuracy": bounds(tp + tn, np.full(resamples, n))}
+
+
+def with_intervals(evaluated: DataFrame, name: str) -> DataFrame:
+    """``name, metric, n_test, value, low, high`` from one row of counts and metrics per ``name``; rows without scored games are left out.
+
+    The driver reads one row per evaluation.
+    """
+    rows = []
+    for r in evaluated.select(name, *CELLS, "precision", "recall", "f1", "accuracy").collect():
+        counts = [r[c] for c in CELLS]
+        if sum(counts):
+            rows += [(r[name], metric, sum(counts), r[metric], *own) for metric, own in resampled_interval(counts).items()]
+    return evaluated.sparkSession.createDataFrame(rows, f"{name} string, metric string, n_test long, value double, low double, high double")

@@ -8,14 +8,16 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import layout
 from dugout.functions import fields as fx
-from dugout.operators import features, forecasts, form, history, ingest, lineups, metrics, neighbours, profiles, ratings, records, season_files, sketches, tables, tree
+from dugout.operators import features, forecasts, form, history, ingest, lineups, metrics, neighbours, profiles, ratings, records, season_files, sketches, tables, title_race, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans import evaluation
 from dugout.plans import games as delivered
@@ -190,6 +192,12 @@ def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.team_strengths(cut_lineage(_current_records(spark, tables_dir)))
 
 
+def season_title_odds(spark: SparkSession, tables_dir: str, season: int = HOLDOUT_SEASON, cut_off: dt.date = dt.date(2021, 8, 1)) -> DataFrame:
+    """Expected wins and title chances of every team, from the results before ``cut_off`` and the games that were still to come."""
+    games = cut_lineage(_current_records(spark, tables_dir).where(F.col("season") == season))
+    return title_race.title_odds(games, src.teams(spark, tables_dir), cut_off)
+
+
 def teammate_pair_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every two players who started together: wins with both and with only one of them."""
     return lineups.teammate_pairs(cut_lineage(_current_records(spark, tables_dir).select("vis_lineup", "home_lineup", "vis_score", "home_score")))
@@ -464,6 +472,20 @@ def pooled_seasons_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     return evaluation.pooled_evaluation(games, POOLED_TRAIN, HOLDOUT_SEASON)
 
 
+def metric_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far chance may have moved the metrics of the holdout, both backtests and the pooled evaluation."""
+    games = _games(spark, tables_dir, HOLDOUT_SEASON, *BACKTEST_SEASONS)
+    h = evaluation.season_holdout(games, HOLDOUT_SEASON)
+    past = evaluation.backtest(h.model, games, BACKTEST_SEASONS, HOLDOUT_SEASON)
+    found = {
+        "holdout": h.report(),
+        **{f"backtest_{season}": past.where(F.col("test_season") == season) for season in BACKTEST_SEASONS},
+        "pooled": evaluation.pooled_evaluation(games, POOLED_TRAIN, HOLDOUT_SEASON),
+    }
+    rows = [df.select(F.lit(name).alias("evaluation"), *evaluation.METRIC_COLUMNS) for name, df in found.items()]
+    return metrics.with_intervals(reduce(DataFrame.unionByName, rows), "evaluation")
+
+
 def rolling_season_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.rolling_backtest(_games(spark, tables_dir, *range(2014, 2025)), 2015, 2024)
 
