@@ -6,6 +6,7 @@ space the tree was trained in; callers pass token bags, never vectors.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -15,11 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators.features import WEIGHT_SCHEMES, token_counts
-from dugout.sources.sinks import write_table
-
-#: Rows that a tree is grown on at most, about as many as Spark ML can hold on a few dozen executors.
-MAX_TRAINING_ROWS = 5_000_000
+from dugout.operators.features import WEIGHT_SCHEMES
+from dugout.operators.tree import split_tokens
+from dugout.sources.sinks import cut_lineage, write_table
 
 # Declares both classes, so training rows of one class alone still give a two-class model.
 _LABEL = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
@@ -127,14 +126,13 @@ def fit_outcome_model(
     scheme: str = "prior",
     max_depth: int = 5,
     min_leaf: int = 10,
-    max_rows: int | None = MAX_TRAINING_ROWS,
+    max_rows: int | None = None,
 ) -> OutcomeModel:
     """Grow the tree over ``vocab`` with rows weighted by class under ``scheme``.
 
-    Tokens found in fewer than ``min_leaf`` training rows can't split a node,
-    so they are left out of the vectors. Spark ML holds a value for every row
-    and remaining token, so of more than ``max_rows`` rows about that many are
-    used, chosen by a hash of their tokens; None uses every row.
+    Spark ML holds a value for every row and token, so it gets only the tokens
+    that the tree's splits test; ``split_tokens`` finds them among all. With
+    ``max_rows``, about that many rows are used, chosen by a hash of their tokens.
     """
     train = train.select(F.col("label").cast("int").alias("label"), "tokens")
     by_label = lambda rows: {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -142,19 +140,25 @@ def fit_outcome_model(
     if max_rows is not None and sum(counts.values()) > max_rows:
         train = train.where(F.pmod(F.xxhash64("tokens"), F.lit(1 << 30)) < (max_rows << 30) // sum(counts.values()))
         counts = by_label(train)
+    n_train = sum(counts.values())
     weights = whole_weights(counts.get(0, 0), counts.get(1, 0), scheme)
-    usable = token_counts(train, ()).groupBy("token").count().where(F.col("count") >= min_leaf)
+    vocab = cut_lineage(vocab)
+    # Tokens in fewer than ``min_leaf`` rows can't split a node.
+    usable = train.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count().where(F.col("count") >= min_leaf)
     tokens = [r["token"] for r in vocab.join(usable, "token").select("token", "idx").orderBy("idx").collect()]
-    encoder = CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="token_counts")
-    rows = encoder.transform(train).select(
+    encoder = lambda own: CountVectorizerModel.from_vocabulary(own or [""], inputCol="tokens", outputCol="token_counts")
+    tested = [tokens[i] for i in split_tokens(encoder(tokens).transform(train), weights, max_depth, min_leaf)] if tokens else []
+    rows = encoder(tested).transform(train).select(
         F.col("label").cast("double").alias("label", metadata=_LABEL),
         F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
         "token_counts",
     )
+    # Spark ML looks for thresholds in about the square of ``maxBins`` rows; here, in all of them.
+    bins = max(32, math.isqrt(n_train) + 1)
     grower = DecisionTreeClassifier(
-        featuresCol="token_counts", labelCol="label", weightCol="weight", probabilityCol="home_win", leafCol="leaf_place", maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=420
+        featuresCol="token_counts", labelCol="label", weightCol="weight", probabilityCol="home_win", leafCol="leaf_place", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=bins, seed=420
     )
-    return OutcomeModel(vocab, PipelineModel([encoder, grower.fit(rows)]), vocab.count(), sum(counts.values()))
+    return OutcomeModel(vocab, PipelineModel([encoder(tested), grower.fit(rows)]), vocab.count(), n_train)
 
 
 def tree_rules(model: OutcomeModel, scored: DataFrame) -> DataFrame:

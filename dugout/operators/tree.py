@@ -1,4 +1,8 @@
-"""The split that a tree faces at its root: each token's Gini gain, for inspection."""
+"""Which tokens split training rows best: at the root for inspection, and at every node for growing a tree.
+
+Counts are made per node and token that occur together, so the work grows with
+the tokens of the rows and never with the width of the vocabulary.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _gini(w0: Column, w1: Column) -> Column:
@@ -15,6 +20,15 @@ def _gini(w0: Column, w1: Column) -> Column:
     return F.when(total > 0, F.lit(1.0) - p0 * p0 - p1 * p1).otherwise(F.lit(0.0))
 
 
+def _gain(n0: Column, n1: Column, p0: Column, p1: Column, w0: float, w1: float) -> Column:
+    """The weighted Gini gain of parting ``n0`` and ``n1`` rows of label 0 and 1 from ``p0`` and ``p1`` among them."""
+    pw0, pw1 = p0 * F.lit(w0), p1 * F.lit(w1)
+    aw0, aw1 = (n0 - p0) * F.lit(w0), (n1 - p1) * F.lit(w1)
+    tw0, tw1 = n0 * F.lit(w0), n1 * F.lit(w1)
+    total = tw0 + tw1
+    return _gini(tw0, tw1) - ((aw0 + aw1) / total) * _gini(aw0, aw1) - ((pw0 + pw1) / total) * _gini(pw0, pw1)
+
+
 def presence_split_gains(
     train: DataFrame,
     vocab: DataFrame,
@@ -42,11 +56,7 @@ def presence_split_gains(
         .groupBy("token")
         .agg(F.count_if(F.col("label") == 0).alias("p0"), F.count_if(F.col("label") == 1).alias("p1"))
     )
-    pw0, pw1 = F.col("p0") * F.lit(w0), F.col("p1") * F.lit(w1)
-    aw0, aw1 = (F.lit(n0) - F.col("p0")) * F.lit(w0), (F.lit(n1) - F.col("p1")) * F.lit(w1)
-    tw0, tw1 = F.lit(n0 * w0), F.lit(n1 * w1)
-    total = tw0 + tw1
-    gain = _gini(tw0, tw1) - ((aw0 + aw1) / total) * _gini(aw0, aw1) - ((pw0 + pw1) / total) * _gini(pw0, pw1)
+    gain = _gain(F.lit(n0), F.lit(n1), F.col("p0"), F.col("p1"), w0, w1)
     n_present = F.col("p0") + F.col("p1")
     n_absent = F.lit(n0 + n1) - n_present
     return present.select(
@@ -55,3 +65,45 @@ def presence_split_gains(
         n_absent.cast("bigint").alias("n_absent"),
         gain.cast("double").alias("gain"),
     ).where((F.col("n_present") >= min_leaf) & (F.col("n_absent") >= min_leaf))
+
+
+def split_tokens(rows: DataFrame, class_weights: Mapping[int, float], max_depth: int = 5, min_leaf: int = 10) -> list[int]:
+    """The tokens, by their index, that the best splits of ``rows`` down to ``max_depth`` test.
+
+    ``rows`` has ``label`` (0 or 1) and ``token_counts``, a sparse vector. A
+    split asks whether a row holds a token at least so many times. Each level
+    takes one aggregation, from which one row per node reaches the driver. Of
+    equal gains the lowest index wins, then the lowest count.
+    """
+    w0, w1 = float(class_weights[0]), float(class_weights[1])
+    counts = F.unwrap_udt("token_counts")
+    # A token that a row holds twice is there as (index, 1) and as (index, 2), both packed into one number.
+    times = lambda i, n: F.transform(F.sequence(F.lit(1), n.cast("int")), lambda t: i.cast("bigint") * F.lit(1 << 31) + t)
+    rows = rows.select("label", F.flatten(F.zip_with(counts["indices"], counts["values"], times)).alias("held"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    splits: dict[int, int] = {}
+
+    def node(k: int = 1) -> Column:
+        return F.when(F.array_contains("held", F.lit(splits[k])), node(2 * k + 1)).otherwise(node(2 * k)) if k in splits else F.lit(k)
+
+    by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    level = [(1, by_label.get(0, 0), by_label.get(1, 0))]
+    for _ in range(max_depth):
+        # Rows of one label, or too few for two children, stay together.
+        level = [(k, n0, n1) for k, n0, n1 in level if n0 and n1 and n0 + n1 >= 2 * min_leaf]
+        if not level:
+            break
+        sizes = F.broadcast(rows.sparkSession.createDataFrame(level, "node int, n0 bigint, n1 bigint"))
+        placed = rows.select(node().alias("node"), "label", "held").where(F.col("node").isin([k for k, *_ in level]))
+        present = placed.select("node", "label", F.explode("held").alias("test")).groupBy("node", "test")
+        present = present.agg(F.count_if(F.col("label") == 0).alias("p0"), F.count_if(F.col("label") == 1).alias("p1")).join(sizes, "node")
+        n_present, n = F.col("p0") + F.col("p1"), F.col("n0") + F.col("n1")
+        gain = _gain(F.col("n0"), F.col("n1"), F.col("p0"), F.col("p1"), w0, w1).alias("gain")
+        tried = present.where((n_present >= min_leaf) & (n - n_present >= min_leaf)).select("*", gain).where("gain > 0")
+        best = tried.groupBy("node").agg(F.max(F.struct("gain", -F.col("test"), "n0", "n1", "p0", "p1")).alias("b")).collect()
+        level = []
+        for k, (_, test, n0, n1, p0, p1) in best:
+            splits[k] = -test
+            level += [(2 * k, n0 - p0, n1 - p1), (2 * k + 1, p0, p1)]
+    rows.unpersist()
+    return sorted({test >> 31 for test in splits.values()})

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import functions as F
 
 from dugout.operators import features, tables
 from dugout.operators.model import OutcomeModel, fit_outcome_model
@@ -40,6 +44,23 @@ def test_rare_tokens_never_change_the_tree(split):
     assert model.vocabulary_size > other.vocabulary_size
 
 
+def test_tree_holds_only_tokens_it_tests_and_equals_one_over_all(spark):
+    # Made-up bags: some tokens repeat, two of them in every bag, and the label depends on a few.
+    rng = random.Random(4)
+    bags = [["all", "all"] + [f"t{int(rng.random() ** 2 * 60)}" for _ in range(8)] for _ in range(1500)]
+    rows = [(int(rng.random() < 0.3 + 0.2 * bag.count("t0") + 0.3 * ("t7" in bag)), bag) for bag in bags]
+    df = spark.createDataFrame(rows, "label int, tokens array<string>")
+    vocab = features.fit_vocabulary(df)
+    model = fit_outcome_model(df, vocab, "none", max_depth=4)
+    tokens = [r["token"] for r in vocab.orderBy("idx").collect()]
+    vectors = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol="features").transform(df)
+    whole = DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=10).fit(vectors.withColumn("label", F.col("label").cast("double")))
+    tested = model.pipeline.stages[0].vocabulary
+    assert len(tested) <= 15 and {n.token for n in model.nodes() if n.token} <= set(tested)
+    plain = sorted((r["tokens"], r["prediction"], r["probability"][1]) for r in whole.transform(vectors).collect())
+    assert plain == sorted((r["tokens"], r["prediction"], r["probability"]) for r in model.predict(df).collect())
+
+
 def test_tied_weights_predict_zero(spark):
     for n0, n1 in ((3, 7), (49, 51), (61, 32), (90, 77)):
         rows = [(0, ["same"])] * n0 + [(1, ["same"])] * n1
