@@ -2,9 +2,9 @@
 
 Input everywhere is a game-lines frame (``season, file_name, line_no, value,
 loaded_at``). Rows equal in ``(file_name, line_no)`` are copies of one line
-(a retried load). Operators that return one row per line compute their
-result per row first and drop copies last, so the de-duplicating shuffle
-carries only the output columns, never the raw line.
+(a retried load). Operators that return one row per line drop copies where a
+row is smallest, so the de-duplicating shuffle carries little: most compute
+their few output columns first, while those that return all fields split last.
 """
 
 from __future__ import annotations
@@ -46,20 +46,20 @@ def _kept(df: DataFrame, condition: F.Column, *cols: str) -> DataFrame:
     return once_per_line(df.where(condition).select(*cols))
 
 
+def _split_once(lines: DataFrame, fields: F.Column) -> DataFrame:
+    """Every line's ``fields``. A split line takes several times the room of its text, so copies are dropped before."""
+    split = once_per_line(lines.select("file_name", "line_no", "value")).select("file_name", "line_no", fields.alias("fields"))
+    return split.select("file_name", "line_no", F.size("fields").alias("n_fields"), "fields")
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Each line's fields, split at every comma; quotes and empty fields kept."""
-    out = with_fields(lines).select(
-        "file_name", "line_no", F.size("fields").alias("n_fields"), "fields"
-    )
-    return once_per_line(out)
+    return _split_once(lines, fx.split_line("value"))
 
 
 def split_fields_quoted(lines: DataFrame) -> DataFrame:
     """Each line's fields under double-quote rules, so quoted commas stay inside."""
-    out = lines.select("file_name", "line_no", split_quoted("value").alias("fields")).select(
-        "file_name", "line_no", F.size("fields").alias("n_fields"), "fields"
-    )
-    return once_per_line(out)
+    return _split_once(lines, split_quoted("value"))
 
 
 def long_enough(df: DataFrame, fields: str = "fields") -> DataFrame:

@@ -43,6 +43,23 @@ def test_cleaning_rules_and_their_order(spark):
     assert audit["n_lines"] == audit["n_short"] + audit["n_empty_field"] + audit["n_bad_score"] + audit["n_valid"]
 
 
+def test_fields_of_quotes_and_white_space_are_empty(spark):
+    # Made-up field texts: those in the first list hold nothing, those in the second hold something.
+    empty = ["", '""', "  ", '" "', ' "\t" ', "\n", '"\n"\n']
+    filled = ['"', '"""', '"" ""', '"a"', " a ", "\u2028", '""\u2028', "\u00a0"]
+    rows = ingest.checked_lines(lines_frame(spark, [make_line(1, f78=x) for x in empty + filled])).select("line_no", "check").collect()
+    assert [r["check"] for r in sorted(rows)] == [2] * len(empty) + [0] * len(filled)
+
+
+def test_fields_are_split_after_copies_are_dropped(spark):
+    df = lines_frame(spark, [make_line(1), make_line(2)])
+    for split in (ingest.split_fields, ingest.split_fields_quoted):
+        out = split(df.unionByName(df))
+        assert out.count() == 2
+        shuffled = out._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")
+        assert "split(" not in shuffled[-1] and "regexp_extract_all" not in shuffled[-1]
+
+
 def test_repeated_rows_count_once_per_line(spark):
     df = lines_frame(spark, [make_line(1)])
     twice = df.unionByName(df)
