@@ -143,12 +143,9 @@ def fit_outcome_model(
     n_train = sum(counts.values())
     weights = whole_weights(counts.get(0, 0), counts.get(1, 0), scheme)
     vocab = cut_lineage(vocab)
-    # Tokens in fewer than ``min_leaf`` rows can't split a node.
-    usable = train.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count().where(F.col("count") >= min_leaf)
-    tokens = [r["token"] for r in vocab.join(usable, "token").select("token", "idx").orderBy("idx").collect()]
-    encoder = lambda own: CountVectorizerModel.from_vocabulary(own or [""], inputCol="tokens", outputCol="token_counts")
-    tested = [tokens[i] for i in split_tokens(encoder(tokens).transform(train), weights, max_depth, min_leaf)] if tokens else []
-    rows = encoder(tested).transform(train).select(
+    tested = split_tokens(train, vocab, weights, max_depth, min_leaf)
+    encoder = CountVectorizerModel.from_vocabulary(tested or [""], inputCol="tokens", outputCol="token_counts")
+    rows = encoder.transform(train).select(
         F.col("label").cast("double").alias("label", metadata=_LABEL),
         F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
         "token_counts",
@@ -158,7 +155,7 @@ def fit_outcome_model(
     grower = DecisionTreeClassifier(
         featuresCol="token_counts", labelCol="label", weightCol="weight", probabilityCol="home_win", leafCol="leaf_place", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=bins, seed=420
     )
-    return OutcomeModel(vocab, PipelineModel([encoder(tested), grower.fit(rows)]), vocab.count(), n_train)
+    return OutcomeModel(vocab, PipelineModel([encoder, grower.fit(rows)]), vocab.count(), n_train)
 
 
 def tree_rules(model: OutcomeModel, scored: DataFrame) -> DataFrame:

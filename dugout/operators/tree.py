@@ -67,43 +67,73 @@ def presence_split_gains(
     ).where((F.col("n_present") >= min_leaf) & (F.col("n_absent") >= min_leaf))
 
 
-def split_tokens(rows: DataFrame, class_weights: Mapping[int, float], max_depth: int = 5, min_leaf: int = 10) -> list[int]:
-    """The tokens, by their index, that the best splits of ``rows`` down to ``max_depth`` test.
+def _token_counts(placed: DataFrame) -> DataFrame:
+    """Per ``node``, token and number of times: the rows of label 0 and 1 (``p0, p1``) with that token at least so often."""
+    tokens = placed.select("node", "label", "bag", F.posexplode("bag").alias("place", "token"))
+    times = (F.col("place") + 2 - F.array_position("bag", F.col("token"))).cast("int").alias("times")
+    counts = tokens.select("node", "label", "token", times).groupBy("node", "token", "times")
+    return counts.agg(F.count_if(F.col("label") == 0).alias("p0"), F.count_if(F.col("label") == 1).alias("p1"))
 
-    ``rows`` has ``label`` (0 or 1) and ``token_counts``, a sparse vector. A
-    split asks whether a row holds a token at least so many times. Each level
-    takes one aggregation, from which one row per node reaches the driver. Of
+
+def split_tokens(train: DataFrame, vocab: DataFrame, class_weights: Mapping[int, float], max_depth: int = 5, min_leaf: int = 10) -> list[str]:
+    """The tokens of ``vocab`` that the best splits of ``train`` down to ``max_depth`` test, by their index.
+
+    A split asks whether a row (``label, tokens``) holds a token at least so
+    many times. All rows are counted once, for the root. Of the two children of
+    a node only the smaller one's rows are counted again; the other's counts
+    are what remains of their parent's. One row per node reaches the driver. Of
     equal gains the lowest index wins, then the lowest count.
     """
     w0, w1 = float(class_weights[0]), float(class_weights[1])
-    counts = F.unwrap_udt("token_counts")
-    # A token that a row holds twice is there as (index, 1) and as (index, 2), both packed into one number.
-    times = lambda i, n: F.transform(F.sequence(F.lit(1), n.cast("int")), lambda t: i.cast("bigint") * F.lit(1 << 31) + t)
-    rows = rows.select("label", F.flatten(F.zip_with(counts["indices"], counts["values"], times)).alias("held"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    splits: dict[int, int] = {}
+    session, kept = train.sparkSession, []
+    splits: dict[int, tuple[int, int, str]] = {}
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def divisible(nodes: dict[int, tuple[int, int]]) -> dict[int, tuple[int, int]]:
+        # Rows of one label, or too few for two children, stay together.
+        return {k: (n0, n1) for k, (n0, n1) in nodes.items() if n0 and n1 and n0 + n1 >= 2 * min_leaf}
+
+    def holds(token: str, times: int) -> Column:
+        # Equal tokens stand side by side, so the last of so many is that far from the first.
+        return F.get("bag", (F.array_position("bag", token) + (times - 2)).cast("int")) == token
 
     def node(k: int = 1) -> Column:
-        return F.when(F.array_contains("held", F.lit(splits[k])), node(2 * k + 1)).otherwise(node(2 * k)) if k in splits else F.lit(k)
+        return F.when(holds(splits[k][2], splits[k][1]), node(2 * k + 1)).otherwise(node(2 * k)) if k in splits else F.lit(k)
 
+    n_present, n = F.col("p0") + F.col("p1"), F.col("n0") + F.col("n1")
+    rows = keep(train.select("label", F.array_sort("tokens").alias("bag")))
     by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    level = [(1, by_label.get(0, 0), by_label.get(1, 0))]
-    for _ in range(max_depth):
-        # Rows of one label, or too few for two children, stay together.
-        level = [(k, n0, n1) for k, n0, n1 in level if n0 and n1 and n0 + n1 >= 2 * min_leaf]
+    level = divisible({1: (by_label.get(0, 0), by_label.get(1, 0))})
+    counts = _token_counts(rows.select(F.lit(1).alias("node"), "label", "bag")).where(n_present >= min_leaf)
+    counts = keep(counts.join(vocab.select("token", "idx"), "token").select("node", "token", "times", "idx", "p0", "p1"))
+    for depth in range(max_depth):
         if not level:
             break
-        sizes = F.broadcast(rows.sparkSession.createDataFrame(level, "node int, n0 bigint, n1 bigint"))
-        placed = rows.select(node().alias("node"), "label", "held").where(F.col("node").isin([k for k, *_ in level]))
-        present = placed.select("node", "label", F.explode("held").alias("test")).groupBy("node", "test")
-        present = present.agg(F.count_if(F.col("label") == 0).alias("p0"), F.count_if(F.col("label") == 1).alias("p1")).join(sizes, "node")
-        n_present, n = F.col("p0") + F.col("p1"), F.col("n0") + F.col("n1")
+        sizes = F.broadcast(session.createDataFrame([(k, *v) for k, v in level.items()], "node int, n0 bigint, n1 bigint"))
         gain = _gain(F.col("n0"), F.col("n1"), F.col("p0"), F.col("p1"), w0, w1).alias("gain")
-        tried = present.where((n_present >= min_leaf) & (n - n_present >= min_leaf)).select("*", gain).where("gain > 0")
-        best = tried.groupBy("node").agg(F.max(F.struct("gain", -F.col("test"), "n0", "n1", "p0", "p1")).alias("b")).collect()
-        level = []
-        for k, (_, test, n0, n1, p0, p1) in best:
-            splits[k] = -test
-            level += [(2 * k, n0 - p0, n1 - p1), (2 * k + 1, p0, p1)]
-    rows.unpersist()
-    return sorted({test >> 31 for test in splits.values()})
+        tried = counts.join(sizes, "node").where(n - n_present >= min_leaf).select("*", gain).where("gain > 0")
+        best = tried.groupBy("node").agg(F.max(F.struct("gain", -F.col("idx"), -F.col("times"), "token", "n0", "n1", "p0", "p1")).alias("b")).collect()
+        children, smaller = {}, {}
+        for k, (_, idx, times, token, n0, n1, p0, p1) in best:
+            splits[k] = (-idx, -times, token)
+            children |= {2 * k: (n0 - p0, n1 - p1), 2 * k + 1: (p0, p1)}
+            smaller[k] = min(2 * k, 2 * k + 1, key=lambda c: sum(children[c]))
+        level = divisible(children)
+        if not level or depth + 1 == max_depth:
+            break
+        placed = rows.select(node().alias("node"), "label", "bag").where(F.col("node").isin([*smaller.values()]))
+        own = _token_counts(placed).select(F.col("node").alias("child"), "token", "times", F.col("p0").alias("c0"), F.col("p1").alias("c1"))
+        parents = counts.join(F.broadcast(session.createDataFrame([*smaller.items()], "node int, child int")), "node")
+        c0, c1 = F.coalesce("c0", F.lit(0)), F.coalesce("c1", F.lit(0))
+        both = F.array(
+            F.struct(F.col("child").alias("node"), c0.alias("p0"), c1.alias("p1")),
+            F.struct((4 * F.col("node") + 1 - F.col("child")).alias("node"), (F.col("p0") - c0).alias("p0"), (F.col("p1") - c1).alias("p1")),
+        )
+        parted = parents.join(own, ["child", "token", "times"], "left").select("token", "times", "idx", F.explode(both).alias("c"))
+        counts = keep(parted.select("c.node", "token", "times", "idx", "c.p0", "c.p1").where(F.col("node").isin([*level]) & (n_present >= min_leaf)))
+    for df in kept:
+        df.unpersist()
+    return [token for _, token in sorted({(idx, token) for idx, _, token in splits.values()})]

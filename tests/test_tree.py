@@ -84,3 +84,12 @@ def test_saved_model_scores_the_same(spark, split):
     loaded = OutcomeModel.load(spark, model.save(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"))
     key = lambda m: sorted((r["game_key"], r["leaf"], r["prediction"], r["probability"]) for r in m.predict(test).collect())
     assert key(model) == key(loaded)
+
+
+def test_only_tested_tokens_pass_through_the_driver(spark, split, monkeypatch):
+    vocab, train, _ = split
+    encoded = []
+    build = CountVectorizerModel.from_vocabulary
+    monkeypatch.setattr(CountVectorizerModel, "from_vocabulary", lambda own, *a, **k: encoded.append(len(own)) or build(own, *a, **k))
+    model = fit_outcome_model(train, vocab)
+    assert model.vocabulary_size > 100 and max(encoded) <= 31
