@@ -87,7 +87,9 @@ def tag_by_side(lines: DataFrame) -> DataFrame:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Lines with their fields and the code of the first cleaning rule they fail."""
-    return with_fields(lines).withColumn("check", fx.line_check("fields"))
+    split = lines.select("season", "file_name", "line_no", "loaded_at", "value", fx.split_line("value").alias("fields"))
+    check = F.when(fx.plainly_valid("value"), fx.VALID).otherwise(fx.line_check("fields"))
+    return split.withColumn("check", check).drop("value")
 
 
 def filter_complete(lines: DataFrame, allow_empty: bool = False) -> DataFrame:

@@ -29,18 +29,18 @@ def chosen_lines(lines: DataFrame, seasons: Sequence[int] = (), **extras: Column
 
     Columns: ``game_key, season, label, vis_score, home_score, tokens`` plus
     one column per keyword in ``extras``, each an expression over the split
-    line ``fields`` evaluated before the shuffle. With ``seasons`` only their
-    games are returned: the games seen in those seasons' files are found
-    first, so the lines of other games drop out before the shuffle while every
-    version of the wanted ones still competes.
+    line ``fields`` evaluated before the shuffle. With ``seasons`` only games
+    whose current version stands in those seasons' files are returned. Lines
+    of other files still compete, but only with their place in the order of
+    delivery, so their tokens are neither made nor shuffled.
     """
     valid = labelled_lines(lines).where(F.col("check") == fx.VALID)
-    if seasons:
-        seen = labelled_lines(lines.where(F.col("season").isin(*seasons))).where(F.col("check") == fx.VALID)
-        valid = valid.join(seen.select("game_key").distinct(), "game_key", "left_semi")
     tokens = fx.token_bag("fields").alias("tokens")
-    games = current_games(valid, "season", "label", "vis_score", "home_score", tokens, *[c.alias(name) for name, c in extras.items()])
-    return games_of(games, *seasons) if seasons else games
+    columns = ["season", "label", "vis_score", "home_score", tokens, *[c.alias(name) for name, c in extras.items()]]
+    if not seasons:
+        return current_games(valid, *columns)
+    own = F.when(F.col("season").isin(*seasons), F.struct(*columns)).alias("own")
+    return current_games(valid, own).where(F.col("own").isNotNull()).select("game_key", "own.*")
 
 
 def current_games(valid: DataFrame, *columns: Column | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dugout.functions import fields as fx
 from dugout.operators import ingest
 from dugout.plans.games import labelled_games, season_cleaning_audit
 from tests.lines import lines_frame, make_fields, make_line
@@ -128,3 +129,24 @@ def test_quoted_split_keeps_empty_fields_and_text_after_quotes(spark):
     }
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     assert {r["value"]: r["f"] for r in df.select("value", split_quoted("value").alias("f")).collect()} == cases
+
+
+def test_plainly_valid_lines_pass_every_rule(spark):
+    quoted, blank, tab = make_line(2, vis='"3"'), make_line(3, f78='" "'), make_line(4, f78='\t""')
+    values = [make_line(1), make_line(1) + "\r", quoted, blank, tab, make_line(5, home="x"), ",".join(make_line(6).split(",")[:156]), make_line(7, f157='"'), "", make_line(8, f14="")]
+    df = lines_frame(spark, values).select("line_no", fx.plainly_valid("value").alias("plain"), fx.line_check(fx.split_line("value")).alias("check"))
+    got = {r["line_no"]: (r["plain"], r["check"]) for r in df.collect()}
+    assert [n for n, (plain, _) in got.items() if plain] == [1, 2, 10]
+    assert all(check == fx.VALID for plain, check in got.values() if plain)
+    checked = {r["line_no"]: r["check"] for r in ingest.checked_lines(lines_frame(spark, values)).collect()}
+    assert checked == {n: check for n, (_, check) in got.items()}
+
+
+def test_a_game_corrected_in_another_seasons_file_leaves_its_season(spark):
+    first = lines_frame(spark, [make_line(1), make_line(2)])
+    late = lines_frame(spark, ["", "", make_line(1, "6", "5")], season=2022, file_name="GL2022_TST.TXT")
+    lines = first.unionByName(late)
+    whole = labelled_games(lines)
+    for season in (2021, 2022):
+        assert labelled_games(lines, season).collect() == whole.where(f"season = {season}").collect()
+        assert labelled_games(lines, season).count() == 1

@@ -28,3 +28,8 @@ def test_filters_reach_the_scan(spark, tables_dir):
     df = jobs.scan_seasons(spark, tables_dir)
     plan = _physical(df)
     assert "PushedFilters: [In(season" in plan or "PushedFilters: [IsNotNull(season), In(season" in plan
+
+
+def test_games_of_a_season_are_found_in_one_pass(spark, tables_dir):
+    plan = labelled_games(game_lines(spark, tables_dir), 2021)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Join" not in plan
