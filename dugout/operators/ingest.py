@@ -47,8 +47,13 @@ def _kept(df: DataFrame, condition: F.Column, *cols: str) -> DataFrame:
 
 
 def _split_once(lines: DataFrame, fields: F.Column) -> DataFrame:
-    """Every line's ``fields``. A split line takes several times the room of its text, so copies are dropped before."""
-    split = once_per_line(lines.select("file_name", "line_no", "value")).select("file_name", "line_no", fields.alias("fields"))
+    """Every line's ``fields``. A split line takes several times the room of its text, so copies are dropped before.
+
+    Lines are dealt out by key first. Otherwise every task would sort the texts
+    it reads before the shuffle as well, only to find few copies.
+    """
+    dealt = lines.select("file_name", "line_no", "value").repartition(*LINE_KEY)
+    split = once_per_line(dealt).select("file_name", "line_no", fields.alias("fields"))
     return split.select("file_name", "line_no", F.size("fields").alias("n_fields"), "fields")
 
 

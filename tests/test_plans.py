@@ -33,3 +33,9 @@ def test_filters_reach_the_scan(spark, tables_dir):
 def test_games_of_a_season_are_found_in_one_pass(spark, tables_dir):
     plan = labelled_games(game_lines(spark, tables_dir), 2021)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1 and "Join" not in plan
+
+
+def test_split_fields_sorts_texts_only_after_the_shuffle(spark, tables_dir):
+    for name in ("split_fields", "split_fields_quoted"):
+        plan = _physical(getattr(jobs, name)(spark, tables_dir))
+        assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning"), name
