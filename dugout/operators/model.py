@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dugout.operators.features import WEIGHT_SCHEMES
 from dugout.operators.tree import split_tokens
@@ -149,13 +150,15 @@ def fit_outcome_model(
         F.col("label").cast("double").alias("label", metadata=_LABEL),
         F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
         "token_counts",
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # Spark ML looks for thresholds in about the square of ``maxBins`` rows; here, in all of them.
     bins = max(32, math.isqrt(n_train) + 1)
     grower = DecisionTreeClassifier(
         featuresCol="token_counts", labelCol="label", weightCol="weight", probabilityCol="home_win", leafCol="leaf_place", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=bins, seed=420
     )
-    return OutcomeModel(vocab, PipelineModel([encoder, grower.fit(rows)]), vocab.count(), n_train)
+    grown = grower.fit(rows)
+    rows.unpersist()
+    return OutcomeModel(vocab, PipelineModel([encoder, grown]), vocab.count(), n_train)
 
 
 def tree_rules(model: OutcomeModel, scored: DataFrame) -> DataFrame:

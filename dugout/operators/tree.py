@@ -96,25 +96,34 @@ def split_tokens(train: DataFrame, vocab: DataFrame, class_weights: Mapping[int,
         # Rows of one label, or too few for two children, stay together.
         return {k: (n0, n1) for k, (n0, n1) in nodes.items() if n0 and n1 and n0 + n1 >= 2 * min_leaf}
 
-    def holds(token: str, times: int) -> Column:
-        # Equal tokens stand side by side, so the last of so many is that far from the first.
-        return F.get("bag", (F.array_position("bag", token) + (times - 2)).cast("int")) == token
+    def of_node(values: Mapping[int, object]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("node")]
 
-    def node(k: int = 1) -> Column:
-        return F.when(holds(splits[k][2], splits[k][1]), node(2 * k + 1)).otherwise(node(2 * k)) if k in splits else F.lit(k)
+    def reached(depth: int) -> Column:
+        # The node that a row reaches after so many splits.
+        tests = F.create_map(*[x for k, (_, times, token) in splits.items() for x in (F.lit(k), F.struct(F.lit(token).alias("token"), F.lit(times).alias("times")))])
+
+        def step(k: Column, _: Column) -> Column:
+            token, times = tests[k]["token"], tests[k]["times"]
+            # Equal tokens stand side by side, so the last of so many is that far from the first.
+            holds = F.get("bag", (F.array_position("bag", token) + times - 2).cast("int")) == token
+            return F.when(token.isNull(), k).when(holds, 2 * k + 1).otherwise(2 * k)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1), step)
 
     n_present, n = F.col("p0") + F.col("p1"), F.col("n0") + F.col("n1")
+    tasks = session.sparkContext.defaultParallelism
     rows = keep(train.select("label", F.array_sort("tokens").alias("bag")))
     by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     level = divisible({1: (by_label.get(0, 0), by_label.get(1, 0))})
     counts = _token_counts(rows.select(F.lit(1).alias("node"), "label", "bag")).where(n_present >= min_leaf)
-    counts = keep(counts.join(vocab.select("token", "idx"), "token").select("node", "token", "times", "idx", "p0", "p1"))
+    counts = keep(counts.join(vocab.select("token", "idx"), "token").select("node", "token", "times", "idx", "p0", "p1").coalesce(tasks))
     for depth in range(max_depth):
         if not level:
             break
-        sizes = F.broadcast(session.createDataFrame([(k, *v) for k, v in level.items()], "node int, n0 bigint, n1 bigint"))
+        sizes = [of_node({k: v[i] for k, v in level.items()}).cast("bigint").alias(f"n{i}") for i in (0, 1)]
         gain = _gain(F.col("n0"), F.col("n1"), F.col("p0"), F.col("p1"), w0, w1).alias("gain")
-        tried = counts.join(sizes, "node").where(n - n_present >= min_leaf).select("*", gain).where("gain > 0")
+        tried = counts.select("*", *sizes).where(n - n_present >= min_leaf).select("*", gain).where("gain > 0")
         best = tried.groupBy("node").agg(F.max(F.struct("gain", -F.col("idx"), -F.col("times"), "token", "n0", "n1", "p0", "p1")).alias("b")).collect()
         children, smaller = {}, {}
         for k, (_, idx, times, token, n0, n1, p0, p1) in best:
@@ -124,16 +133,17 @@ def split_tokens(train: DataFrame, vocab: DataFrame, class_weights: Mapping[int,
         level = divisible(children)
         if not level or depth + 1 == max_depth:
             break
-        placed = rows.select(node().alias("node"), "label", "bag").where(F.col("node").isin([*smaller.values()]))
+        placed = rows.select(reached(depth + 1).alias("node"), "label", "bag").where(F.col("node").isin([*smaller.values()]))
         own = _token_counts(placed).select(F.col("node").alias("child"), "token", "times", F.col("p0").alias("c0"), F.col("p1").alias("c1"))
-        parents = counts.join(F.broadcast(session.createDataFrame([*smaller.items()], "node int, child int")), "node")
+        parents = counts.select("*", of_node(smaller).alias("child")).where(F.col("child").isNotNull())
         c0, c1 = F.coalesce("c0", F.lit(0)), F.coalesce("c1", F.lit(0))
         both = F.array(
             F.struct(F.col("child").alias("node"), c0.alias("p0"), c1.alias("p1")),
             F.struct((4 * F.col("node") + 1 - F.col("child")).alias("node"), (F.col("p0") - c0).alias("p0"), (F.col("p1") - c1).alias("p1")),
         )
         parted = parents.join(own, ["child", "token", "times"], "left").select("token", "times", "idx", F.explode(both).alias("c"))
-        counts = keep(parted.select("c.node", "token", "times", "idx", "c.p0", "c.p1").where(F.col("node").isin([*level]) & (n_present >= min_leaf)))
+        parted = parted.select("c.node", "token", "times", "idx", "c.p0", "c.p1").where(F.col("node").isin([*level]) & (n_present >= min_leaf))
+        counts = keep(parted.coalesce(tasks))
     for df in kept:
         df.unpersist()
     return [token for _, token in sorted({(idx, token) for idx, _, token in splits.values()})]

@@ -10,7 +10,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
-from dugout.operators import features, tables
+from dugout.operators import features, tables, tree
 from dugout.operators.model import OutcomeModel, fit_outcome_model
 from dugout.plans.games import labelled_games
 from dugout.sources import game_lines
@@ -93,3 +93,15 @@ def test_only_tested_tokens_pass_through_the_driver(spark, split, monkeypatch):
     monkeypatch.setattr(CountVectorizerModel, "from_vocabulary", lambda own, *a, **k: encoded.append(len(own)) or build(own, *a, **k))
     model = fit_outcome_model(train, vocab)
     assert model.vocabulary_size > 100 and max(encoded) <= 31
+
+
+def test_levels_of_a_tree_send_no_tables_to_the_workers(spark, monkeypatch):
+    # Made-up bags: the label follows two tokens.
+    rows = [(int(i % 5 > 2 or i % 7 == 0), [f"a{i % 5}", f"b{i % 7}"]) for i in range(300)]
+    train = spark.createDataFrame(rows, "label int, tokens array<string>")
+    vocab = features.fit_vocabulary(train).checkpoint()
+    made = []
+    build = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **k: made.append(a) or build(*a, **k))
+    assert len(tree.split_tokens(train, vocab, {0: 1.0, 1: 1.0})) > 1
+    assert not made
