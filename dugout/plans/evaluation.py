@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from dugout.sources.sinks import cut_lineage
 
 #: Models fitted at the same time by the rolling backtest.
 SIDE_BY_SIDE = 5
+#: The count in rows that only widen a token's spread.
+HUGE_COUNT = 1e9
 METRIC_COLUMNS = ["tn", "fp", "fn", "tp", "precision", "recall", "f1", "accuracy"]
 
 
@@ -119,14 +122,27 @@ def fit_logistic(train: DataFrame, vocab: DataFrame, scheme: str = "prior", pena
     """A logistic regression over token counts, its rows weighted by class as those of the tree are.
 
     It minimises the weighted mean log loss plus ``penalty`` times the sum of squared weights.
+
+    Spark ML solves it in columns scaled to equal spread. There the penalty of a
+    rare token is thousands of times that of a common one, which takes hundreds
+    of steps. So every token also gets two rows, one of each label, with a huge
+    count and next to no weight: they widen its spread by what evens out the
+    columns' curvature, and change the loss by less than rounding does.
     """
-    tokens = [r["token"] for r in vocab.select("token", "idx").orderBy("idx").collect()]
-    encoder = CountVectorizerModel.from_vocabulary(tokens or [""], inputCol="tokens", outputCol="token_counts")
-    rows = encoder.transform(features.attach_class_weights(train, scheme)).select(F.col("label").cast("double").alias("label"), "weight", "token_counts")
+    tokens = [r["token"] for r in vocab.select("token", "idx").orderBy("idx").collect()] or [""]
+    encoder = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol="token_counts")
+    weighted = features.attach_class_weights(train, scheme)
+    rows = encoder.transform(weighted).select(F.col("label").cast("double").alias("label"), "weight", "token_counts")
+    totals = {float(r["label"]): r["total"] for r in weighted.groupBy("label").agg(F.sum("weight").alias("total")).collect()}
+    # A column's curvature is a quarter of its variance, plus twice the penalty.
+    weight = 8 * penalty * sum(totals.values()) / (max(1, len(totals)) * HUGE_COUNT**2)
+    single = encoder.transform(vocab.select(F.array("token").alias("tokens"))).withColumnRenamed("token_counts", "one")
+    huge = ElementwiseProduct(scalingVec=Vectors.dense([HUGE_COUNT] * len(tokens)), inputCol="one", outputCol="token_counts").transform(single)
+    spread = huge.select(F.explode(F.array(*map(F.lit, totals)).cast("array<double>")).alias("label"), F.lit(float(weight)).alias("weight"), "token_counts")
     solver = LogisticRegression(
         featuresCol="token_counts", weightCol="weight", probabilityCol="home_win", family="binomial", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
     )
-    return PipelineModel([encoder, solver.fit(rows)])
+    return PipelineModel([encoder, solver.fit(rows.unionByName(spread))])
 
 
 def compare_classifiers(holdout: Holdout, vocab: DataFrame, scheme: str = "prior") -> DataFrame:

@@ -44,6 +44,30 @@ def test_logistic_regression_reaches_the_least_loss(spark):
     assert np.allclose([*solver.coefficients.toArray(), solver.intercept], w, atol=1e-4)
 
 
+def test_rare_tokens_do_not_slow_the_regression_down(spark):
+    rng = random.Random(3)
+    rows = [(f"g{i}", int(rng.random() < 0.6), [rng.choice("ab"), f"once{i}", f"thrice{i // 3}"]) for i in range(1500)]
+    games = spark.createDataFrame(rows, "game_key string, label int, tokens array<string>")
+    vocab = fit_vocabulary(games)
+    solver = evaluation.fit_logistic(games, vocab).stages[1]
+    assert solver.summary.totalIterations < 20
+    place = {r["token"]: r["idx"] for r in vocab.collect()}
+    w, slope = solver.coefficients.toArray(), np.zeros(len(place))
+    y = np.array([r[1] for r in rows], float)
+    weight = np.where(y == 1, y.mean(), 1 - y.mean())
+    for (_, label, tokens), share in zip(rows, weight / weight.sum(), strict=True):
+        at = [place[t] for t in tokens]
+        slope[at] += share * (1 / (1 + np.exp(-w[at].sum() - solver.intercept)) - label)
+    # At the least loss, the penalty's slope is all that is left.
+    assert np.allclose(slope, -0.01 * w, atol=1e-7)
+
+
+def test_regression_on_one_label_is_certain(spark):
+    games = spark.createDataFrame([(f"g{i}", 1, ["a", f"t{i}"]) for i in range(5)], "game_key string, label int, tokens array<string>")
+    chances = evaluation.fit_logistic(games, fit_vocabulary(games)).transform(games).select("home_win").collect()
+    assert {r["home_win"][1] for r in chances} == {1.0}
+
+
 def test_models_are_compared_on_the_holdout(spark, tables_dir):
     rows = {r["model"]: r for r in jobs.compare_classifiers(spark, tables_dir).collect()}
     tree = jobs.season_holdout_evaluation(spark, tables_dir).first()
