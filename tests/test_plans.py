@@ -39,3 +39,9 @@ def test_split_fields_sorts_texts_only_after_the_shuffle(spark, tables_dir):
     for name in ("split_fields", "split_fields_quoted"):
         plan = _physical(getattr(jobs, name)(spark, tables_dir))
         assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning"), name
+
+
+def test_seasons_are_kept_apart_for_later_reads(spark, tables_dir):
+    games = jobs._games(spark, tables_dir, 2019, 2020)
+    assert {r["season"] for r in games.select("season").distinct().collect()} == {2019, 2020}
+    assert "PartitionFilters: [isnotnull(season" in _physical(games.where("season = 2020"))
